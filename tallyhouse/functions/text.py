@@ -21,7 +21,9 @@ def quoted(name: str) -> str:
 
 def strip(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Most texts start and end in visible ASCII, which is much cheaper to see than to trim.
+    is_tight = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_in(text: Column, *placeholders: str) -> Column:

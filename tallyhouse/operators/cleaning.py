@@ -48,6 +48,15 @@ def add_absent_fields(raw: DataFrame) -> DataFrame:
     return raw.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))) if absent else raw
 
 
+def _compiled_apart(value: Column) -> Column:
+    """The same value, but Spark compiles the projection that holds it as a unit of its own.
+
+    Fused into one method, all rules come to more than the 8,000 bytes that the JVM is willing to
+    turn into machine code, and run three times slower. Spark does not fuse around a lambda.
+    """
+    return F.when(F.exists(F.array(F.lit(True)), lambda always: always), value)
+
+
 @functools.cache
 def _projections(rules: CleaningRules) -> tuple[dict[str, Column], ...]:
     """The cleaning rules as three projections, so that no costly expression is repeated."""
@@ -73,8 +82,9 @@ def _projections(rules: CleaningRules) -> tuple[dict[str, Column], ...]:
     lacks_total = F.coalesce("total", F.lit(0)) == 0
     computed_total = F.col("qty") * F.coalesce("unit_price", F.lit(0))
     hashed_name = F.coalesce(null_if_in(F.col("customer_name"), ""), F.lit(UNKNOWN))
+    issue_date = dates.resolve_date(F.col("issue_date"), rules.date_policy, rules.pivot_year)
     complete = {
-        "issue_date": dates.resolve_date(F.col("issue_date"), rules.date_policy, rules.pivot_year),
+        "issue_date": _compiled_apart(issue_date),
         "customer_id": F.coalesce("customer_id", id_from_name(hashed_name)),
         "total": F.when(lacks_total, computed_total).otherwise(F.col("total")).try_cast(AMOUNT),
         "status": F.coalesce("status", F.lit(DEFAULT_STATE)),

@@ -1,6 +1,8 @@
 """Deriving the rows of the star schema from clean sales.
 
 Dimensions only ever gain rows: each ``new_`` function returns what the stored dimension lacks.
+Those that take sales also take their ``position`` in the load, and give each new row the
+position at which it was ``first_seen``.
 """
 
 import datetime
@@ -40,27 +42,31 @@ def absent_from(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame
 
 
 def new_customers(sales: DataFrame, dim_customer: DataFrame, position: Column) -> DataFrame:
-    """The customers not stored yet, each with the name on its sale of lowest ``position``."""
-    first_name = F.min_by("customer_name", position).alias("customer_name")
-    return absent_from(sales.groupBy("customer_id").agg(first_name), dim_customer, "customer_id")
+    """The customers not stored yet, each with the name on its first sale."""
+    offered = sales.groupBy("customer_id").agg(
+        F.min_by("customer_name", position).alias("customer_name"),
+        F.min(position).alias("first_seen"),
+    )
+    return absent_from(offered, dim_customer, "customer_id")
 
 
 def new_products(
     sales: DataFrame, dim_product: DataFrame, position: Column, after: int
 ) -> DataFrame:
-    """The descriptions not stored yet, numbered from ``after + 1`` by their first ``position``."""
+    """The descriptions not stored yet, numbered from ``after + 1`` as they first appear."""
     description = F.coalesce("item_description", F.lit(UNKNOWN)).alias("item_description")
     offered = sales.groupBy(description).agg(F.min(position).alias("first_seen"))
     new = absent_from(offered, product_ids(dim_product), "item_description")
-    numbered = number_rows(new, ["first_seen"], "product_id", after)
-    return numbered.select("product_id", "item_description")
+    return number_rows(new, ["first_seen"], "product_id", after)
 
 
-def new_sale_days(sales: DataFrame, dim_date: DataFrame) -> DataFrame:
+def new_sale_days(sales: DataFrame, dim_date: DataFrame, position: Column) -> DataFrame:
     """The days with sales that are not stored yet, with all calendar attributes."""
     # Dropping nulls by the aggregate keeps Spark from parsing the dates again for a filter.
-    days = sales.groupBy("issue_date").agg(F.count("issue_date").alias("sales")).where("sales > 0")
-    return absent_from(days.select(calendar_attributes(F.col("issue_date"))), dim_date, "date_id")
+    first_seen = F.min(F.when(F.isnotnull("issue_date"), position)).alias("first_seen")
+    days = sales.groupBy("issue_date").agg(first_seen).where("first_seen IS NOT NULL")
+    offered = days.select(*calendar_attributes(F.col("issue_date")), "first_seen")
+    return absent_from(offered, dim_date, "date_id")
 
 
 def new_calendar_days(dim_date: DataFrame, start: datetime.date, end: datetime.date) -> DataFrame:

@@ -21,14 +21,13 @@ def number_rows(
 ) -> DataFrame:
     """Add column ``name``, counting from ``after + 1`` without gaps in the given order.
 
-    The result is a written table, so it is cheap to use several times.
+    Without an order, rows are numbered as they come and nothing is shuffled. The result is a
+    written table, so its numbers are fixed and it is cheap to use several times.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
-        "numbered",
-    )
+    if order:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ids = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(rows.withColumns(ids), "numbered")
     slices = sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
     starts = itertools.accumulate((size for _, _, size in slices), initial=after + 1)
     shifts = {index: start - first_id for (index, first_id, _), start in zip(slices, starts)}

@@ -4,17 +4,13 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans._inputs import dated_sales
 from tallyhouse.plans.outputs import new_warehouse
 from tallyhouse.reports import customers, revenue
 from tallyhouse.sources.tables import read_table, read_tables
 from tallyhouse.warehouse import summaries
 
 
-def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts whose day is known, with that day and its month."""
-    return revenue.dated_sales(*read_tables(spark, data_dir, "fact_sales", "dim_date"))
-
-
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue without gaps, against earlier months, smoothed and year to date."""
     return revenue.monthly_trend(dated_sales(spark, data_dir))

@@ -7,17 +7,13 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.operators import cleaning, dedup
 from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tallyhouse.operators.date_recovery import recover_dates
+from tallyhouse.plans._inputs import cleaned_rows
 from tallyhouse.plans.outputs import output_folder
 from tallyhouse.schemas import INVOICE_FIELDS
 from tallyhouse.sources.exports import export_clean_csv
 from tallyhouse.sources.tables import read_table
 
 
-def cleaned_rows(spark: SparkSession, data_dir: str, *audit: str) -> DataFrame:
-    """Every raw row with its fields cleaned, and the given audit columns."""
-    return cleaning.clean_fields(read_table(spark, data_dir, "raw_invoices"), audit=audit)
-
-
 def clean_sales(
     spark: SparkSession, data_dir: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:

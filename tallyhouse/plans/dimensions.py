@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions, identity
-from tallyhouse.operators.dimensions import load_position
-from tallyhouse.plans.cleaning import clean_sales, cleaned_rows
+from tallyhouse.plans._inputs import cleaned_rows
+from tallyhouse.plans.cleaning import clean_sales
 from tallyhouse.plans.outputs import copied_warehouse
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse import loader
@@ -20,19 +20,17 @@ def _flag_new(stored: DataFrame, added: DataFrame) -> DataFrame:
 
 def merge_dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The customer dimension after adding the export's new customers."""
-    sales = clean_sales(spark, data_dir)
     with copied_warehouse(spark, data_dir, output, "dim_customer").change() as change:
         stored = change.read("dim_customer")
-        added = loader.add_customers(change, sales, load_position(), loader.load_time())
+        added = loader.add_customers(change, clean_sales(spark, data_dir))
     return _flag_new(stored, added)
 
 
 def merge_dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The product dimension after adding the export's new products under the next keys."""
-    sales = clean_sales(spark, data_dir)
     with copied_warehouse(spark, data_dir, output, "dim_product").change() as change:
         stored = change.read("dim_product")
-        added = loader.add_products(change, sales, load_position(), loader.load_time())
+        added = loader.add_products(change, clean_sales(spark, data_dir))
     return _flag_new(stored, added)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.customer_matching import match_customers
 from tallyhouse.operators import identity
-from tallyhouse.plans.cleaning import cleaned_rows
+from tallyhouse.plans._inputs import cleaned_rows
 from tallyhouse.sources.tables import read_table, read_tables
 
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.status import is_unpaid
 from tallyhouse.models.forecast import forecast_revenue
 from tallyhouse.models.payment_risk import PaymentRiskModel
 from tallyhouse.models.segments import segment_customers
-from tallyhouse.plans.analysis import dated_sales
+from tallyhouse.plans._inputs import dated_sales
 from tallyhouse.plans.outputs import output_folder
 
 

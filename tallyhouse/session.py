@@ -5,6 +5,10 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs more than the default hundred pieces of generated code, and repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Adaptive execution sizes shuffles, picks broadcasts by measured size and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -62,16 +62,13 @@ def load_star(
     def load(change: Change, piece: DataFrame) -> None:
         loader.create_star_tables(change)
         change.create("fact_sales", _VERSION)
-        had_facts, stamp = change.was_written("fact_sales"), loader.load_time()
+        had_facts = change.was_written("fact_sales")
         current = change.read("fact_sales").select(*_VERSION.names, "sale_id", "created_at")
-        sales = number_rows(
-            loader.loadable(_superseding(piece, current, rules), "sale_key", "held"),
-            [F.isnotnull("held"), *load_order()],
-            "sale_id",
-            after=loader.last_key(change, "fact_sales", "sale_id"),
-        )
-        loader.extend_dimensions(change, sales, F.col("sale_id"), stamp)
-        new = sales.where("held IS NULL").withColumn("created_at", stamp)
+        versions = loader.loadable(_superseding(piece, current, rules), "sale_key", "held")
+        after = loader.last_key(change, "fact_sales", "sale_id")
+        sales = number_rows(versions, [], "sale_id", after)
+        loader.extend_dimensions(change, loader.new_dimension_rows(change, sales))
+        new = sales.where("held IS NULL")
         change.append("fact_sales", loader.as_facts(change, new, _VERSION.names))
         if had_facts:
             kept = {name: F.col("held")[name] for name in ("sale_id", "created_at")}

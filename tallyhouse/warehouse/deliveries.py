@@ -10,6 +10,7 @@ from tallyhouse.operators.dimensions import load_order
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.warehouse import loader
 from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.workspace import materialize_all
 
 COMPLETE_MARK = "complete_deliveries"
 
@@ -23,12 +24,6 @@ def complete_deliveries(warehouse: Warehouse) -> list[int]:
     return list(warehouse.snapshot().marks.get(COMPLETE_MARK, []))
 
 
-def pending_deliveries(warehouse: Warehouse, raw: DataFrame) -> list[int]:
-    """The deliveries in ``raw`` that are not loaded yet, in ascending order."""
-    delivered = {row.batch_no for row in raw.select("batch_no").distinct().collect()}
-    return sorted(delivered - set(complete_deliveries(warehouse)))
-
-
 def load_deliveries(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -38,36 +33,36 @@ def load_deliveries(
     """Load each pending ``batch_no`` of the raw rows in its own change, and return their numbers.
 
     A delivery's rows and the record that it is complete commit together, so a run can end at any
-    point without losing or doubling a sale. All pending deliveries are cleaned and numbered in
-    one pass; each load then reads only its own range of the result.
+    point without losing or doubling a sale. All pending deliveries are cleaned, numbered and
+    compared with the dimensions in one pass; each load then reads only its own range of that.
 
     Raises:
         LoadStopped: ``should_stop`` said so. It is asked before each delivery's facts are
             written, the longest step, so that a run can keep to a maintenance window.
     """
-    pending = pending_deliveries(warehouse, raw)
     with warehouse.change() as change:
         loader.create_star_tables(change)
         change.create("fact_sales", raw.select("batch_no").schema)
-    if not pending:
-        return []
-    sales = clean_sales(raw.where(F.col("batch_no").isin(pending)), rules, within=["batch_no"])
     start = warehouse.snapshot()
-    numbered = number_rows(
-        loader.loadable(sales, "batch_no"),
+    pending = raw.where(~F.col("batch_no").isin(complete_deliveries(warehouse)))
+    sales = number_rows(
+        loader.loadable(clean_sales(pending, rules, within=["batch_no"]), "batch_no"),
         ["batch_no", *load_order()],
         "sale_id",
         after=loader.last_key(start, "fact_sales", "sale_id"),
     )
-    for version, batch_no in enumerate(pending, start.version + 1):
-        stamp = loader.load_time()
-        delivery = numbered.where(F.col("batch_no") == batch_no).withColumn("created_at", stamp)
+    deliveries = sorted(sales.groupBy("batch_no").agg(F.min("sale_id"), F.max("sale_id")).collect())
+    new_rows = materialize_all(loader.new_dimension_rows(start, sales))
+
+    for version, (batch_no, first, last) in enumerate(deliveries, start.version + 1):
         with warehouse.change() as change:
             if change.version != version:
                 raise LoadStopped("Another job changed the warehouse; start the load again")
-            loader.extend_dimensions(change, delivery, F.col("sale_id"), stamp)
+            is_due = F.col("first_seen").between(first, last)
+            loader.extend_dimensions(change, {d: rows.where(is_due) for d, rows in new_rows.items()})
             if should_stop(batch_no):
                 raise LoadStopped(f"Stopped in delivery {batch_no}")
+            delivery = sales.where(F.col("batch_no") == batch_no)
             change.append("fact_sales", loader.as_facts(change, delivery, ["batch_no"]))
             change.marks.setdefault(COMPLETE_MARK, []).append(batch_no)
-    return pending
+    return [delivery.batch_no for delivery in deliveries]

@@ -29,12 +29,6 @@ class Upserted(NamedTuple):
     updated: DataFrame
 
 
-def load_time() -> Column:
-    """The present moment in UTC as a constant, to stamp everything that one load writes."""
-    now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
-    return F.lit(now.isoformat()).cast("timestamp_ntz")
-
-
 def create_star_tables(change: Change) -> None:
     """Create those of the four tables that are absent."""
     for name, schema in STAR_TABLES.items():
@@ -52,22 +46,21 @@ def last_key(snapshot: Snapshot, table: str, key: str) -> int:
     return dimensions.highest(snapshot.read(table), key) if snapshot.was_written(table) else 0
 
 
-def add_customers(change: Change, sales: DataFrame, position: Column, stamp: Column) -> DataFrame:
-    """Insert the absent customers of the sales, and return them."""
-    new = dimensions.new_customers(sales, change.read("dim_customer"), position)
-    return change.append("dim_customer", new.withColumn("created_at", stamp))
+def add_customers(change: Change, sales: DataFrame) -> DataFrame:
+    """Insert the absent customers of clean sales, and return them."""
+    new = dimensions.new_customers(sales, change.read("dim_customer"), dimensions.load_position())
+    return _insert(change, "dim_customer", new)
 
 
-def add_products(change: Change, sales: DataFrame, position: Column, stamp: Column) -> DataFrame:
-    """Insert the absent products of the sales, and return them."""
-    after = last_key(change, "dim_product", "product_id")
-    new = dimensions.new_products(sales, change.read("dim_product"), position, after)
-    return change.append("dim_product", new.withColumn("created_at", stamp))
+def add_products(change: Change, sales: DataFrame) -> DataFrame:
+    """Insert the absent products of clean sales, and return them."""
+    return _insert(change, "dim_product", _new_products(change, sales, dimensions.load_position()))
 
 
 def add_sale_days(change: Change, sales: DataFrame) -> DataFrame:
-    """Insert the absent days of the sales, and return them."""
-    return change.append("dim_date", dimensions.new_sale_days(sales, change.read("dim_date")))
+    """Insert the absent days of clean sales, and return them."""
+    new = dimensions.new_sale_days(sales, change.read("dim_date"), F.col("row_id"))
+    return _insert(change, "dim_date", new)
 
 
 def add_calendar(
@@ -77,25 +70,32 @@ def add_calendar(
 ) -> DataFrame:
     """Insert the absent days from ``start`` through ``end``, and return them."""
     days = dimensions.new_calendar_days(change.read("dim_date"), start, end)
-    return change.append("dim_date", days)
+    return _insert(change, "dim_date", days)
 
 
-def extend_dimensions(change: Change, sales: DataFrame, position: Column, stamp: Column) -> None:
-    """Insert absent customers, products and days. The sales are read three times."""
-    concurrently(
-        change.spark,
-        partial(add_customers, change, sales, position, stamp),
-        partial(add_products, change, sales, position, stamp),
-        partial(add_sale_days, change, sales),
-    )
+def new_dimension_rows(snapshot: Snapshot, numbered: DataFrame) -> dict[str, DataFrame]:
+    """What each dimension lacks for the sales, with the ``sale_id`` that first needs each row."""
+    position = F.col("sale_id")
+    return {
+        "dim_customer": dimensions.new_customers(numbered, snapshot.read("dim_customer"), position),
+        "dim_product": _new_products(snapshot, numbered, position),
+        "dim_date": dimensions.new_sale_days(numbered, snapshot.read("dim_date"), position),
+    }
 
 
-def as_facts(change: Change, sales: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
-    """Sales that have their ``sale_id`` and ``created_at``, as rows of the fact table.
+def extend_dimensions(change: Change, new_rows: dict[str, DataFrame]) -> None:
+    """Insert ``new_dimension_rows``."""
+    concurrently(change.spark, *(partial(_insert, change, *new) for new in new_rows.items()))
+
+
+def as_facts(change: Change, numbered: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+    """Sales that have their ``sale_id`` as rows of the fact table, keyed by its dimensions.
 
     The ``lineage`` columns, which say where a sale came from, are added to the table.
     """
-    facts = dimensions.with_dimension_keys(sales, change.read("dim_product"))
+    if "created_at" not in numbered.columns:
+        numbered = numbered.withColumn("created_at", _load_time(change))
+    facts = dimensions.with_dimension_keys(numbered, change.read("dim_product"))
     facts = facts.select(*FACT_SALES.names, *lineage)
     change.create("fact_sales", facts.schema)
     return facts
@@ -126,12 +126,14 @@ def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
     updates = (
         stored.join(restatements, "invoice_id")
         .where(values != F.col("restated"))
-        .select("sale_id", "invoice_id", "restated.*", "created_at")
+        .select(*stored.drop(*FACT_VALUES).columns, "restated.*")
     )
-    inserts = as_facts(change, _not_loaded(numbered, stored, after))
-    return Upserted(
-        change.append("fact_sales", inserts), change.upsert("fact_sales", updates, "sale_id")
+    new, updated = concurrently(
+        change.spark,
+        partial(_not_loaded, numbered, stored, after),
+        partial(change.upsert, "fact_sales", updates, "sale_id"),
     )
+    return Upserted(change.append("fact_sales", as_facts(change, new)), updated)
 
 
 def load_strictly(change: Change, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,16 +158,29 @@ def loadable(sales: DataFrame, *more: str) -> DataFrame:
     return sales.select(*dict.fromkeys([*needed, *more]))
 
 
+def _load_time(change: Change) -> Column:
+    return F.lit(change.started_at.isoformat()).cast("timestamp_ntz")
+
+
+def _insert(change: Change, dimension: str, rows: DataFrame) -> DataFrame:
+    stamped = rows.withColumn("created_at", _load_time(change))
+    return change.append(dimension, stamped.select(STAR_TABLES[dimension].names))
+
+
+def _new_products(snapshot: Snapshot, sales: DataFrame, position: Column) -> DataFrame:
+    after = last_key(snapshot, "dim_product", "product_id")
+    return dimensions.new_products(sales, snapshot.read("dim_product"), position, after)
+
+
 def _prepare(
     change: Change, sales: DataFrame, lineage: Sequence[str] = ()
 ) -> tuple[int, DataFrame]:
     """Number the sales after the last stored one, which is returned too, and add dimension rows."""
     create_star_tables(change)
-    stamp = load_time()
     after = last_key(change, "fact_sales", "sale_id")
     numbered = number_rows(loadable(sales, *lineage), dimensions.load_order(), "sale_id", after)
-    extend_dimensions(change, numbered, F.col("sale_id"), stamp)
-    return after, numbered.withColumn("created_at", stamp)
+    extend_dimensions(change, new_dimension_rows(change, numbered))
+    return after, numbered
 
 
 def _not_loaded(numbered: DataFrame, stored: DataFrame, after: int) -> DataFrame:

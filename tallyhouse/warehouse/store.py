@@ -7,6 +7,7 @@ deleted. There must be one writer at a time; a second one is refused when it com
 """
 
 import copy
+import datetime
 import json
 import uuid
 from collections.abc import Iterator
@@ -91,6 +92,10 @@ class Change(Snapshot):
     table's own, such as a flag for the job's report, which readers of the table never see.
     """
 
+    def __init__(self, base: Snapshot) -> None:
+        super().__init__(base.spark, base.root, base.version + 1, copy.deepcopy(base.listing))
+        self.started_at = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+
     def create(self, name: str, schema: StructType) -> None:
         """Create the table if absent, and add the columns that it lacks."""
         empty = {"schema": StructType().jsonValue(), "folders": [], "upserts": [], "key": None}
@@ -178,7 +183,7 @@ class Warehouse:
     def change(self) -> Iterator[Change]:
         """Collect writes, and show them all at once if the block ends without an error."""
         base = self.snapshot()
-        change = Change(self.spark, self.root, base.version + 1, copy.deepcopy(base.listing))
+        change = Change(base)
         yield change
         if change.listing != base.listing:
             self._versions.publish_text(_file_name(change.version), json.dumps(change.listing))

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -45,6 +46,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` several tables side by side, each under its name."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (partial(materialize, rows, name) for name, rows in tables.items())
+    return dict(zip(tables, concurrently(spark, *writes), strict=True))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order.
 
