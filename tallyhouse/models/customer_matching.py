@@ -23,7 +23,7 @@ from tallyhouse.workspace import materialize
 PRIOR_CASES: list[PriorExample] = [
     ((1, 1, 0, 1.0, 1.0), True),  # an account under its usual name
     ((1, 0, 1, 0.9, 0.1), True),  # an account with a slip in its name
-    ((1, 1, 0, 0.2, 0.4), True),  # an account under a new name
+    ((1, 1, 0, 1.0, 0.4), True),  # an account under a new name
     ((1, 0, 0, 1.0, 1.0), True),  # an account with a busier namesake
     ((0, 1, 0, 1.0, 0.0), True),  # the owner of the name, for a missing or wrong id
     ((0, 0, 1, 0.9, 0.0), True),  # the same, with a slip in the name
@@ -37,23 +37,24 @@ PRIOR_CASES: list[PriorExample] = [
 def _features() -> list[Column]:
     """What speaks for a candidate. ``at_home`` counts for the own id and against any other."""
     own, home = F.col("by_id"), F.col("at_home")
-    return [
-        own,
-        F.col("by_name"),
-        F.col("by_near_name"),
-        _similarity(F.col("name_key"), F.col("master_key")),
-        F.when(own, home).otherwise(-home),
-    ]
+    routes = [own, F.col("by_name"), F.col("by_near_name")]
+    return [*routes, _similarity(), F.when(own, home).otherwise(-home)]
 
 
-def _name_key(name: Column) -> Column:
-    """The letters and digits of a name, without case and accents; empty for a placeholder."""
-    return F.when(is_real_name(name), F.regexp_replace(fold(name), r"[^\p{L}\p{N}]+", "")).otherwise("")
+def _similarity() -> Column:
+    """How near a name is, from 0 to 1, to the candidate's name that it matched or its main one."""
+    edits = (
+        F.when(F.col("by_name"), 0)
+        .when(F.col("by_near_name"), 1)
+        .otherwise(F.levenshtein("name_key", "master_key"))
+    )
+    return F.greatest(1 - edits / F.length("name_key"), F.lit(0))
 
 
-def _similarity(one: Column, another: Column) -> Column:
-    longest = F.greatest(F.length(one), F.length(another), F.lit(1))
-    return F.when(one == another, 1.0).otherwise(1 - F.levenshtein(one, another) / longest)
+def _name_key(name: Column) -> Column:
+    """The letters and digits of a name, without case and accents; empty for a placeholder."""
+    letters = F.regexp_replace(fold(name), r"[^\p{L}\p{N}]+", "")
+    return F.when(is_real_name(name), letters).otherwise("")
 
 
 def match_customers(

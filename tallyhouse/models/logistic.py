@@ -27,7 +27,9 @@ def fit_logistic(
     cells = examples.groupBy(rounded.alias("point"), label.alias("label")).count()
     believed = [{"point": [*map(float, point)], "label": y, "count": 1} for point, y in prior]
     beliefs = examples.sparkSession.createDataFrame(pa.Table.from_pylist(believed))
-    training = materialize(cells.unionByName(beliefs).hint("rebalance"), "examples").select(
+    # A fixed order makes the floating-point sums, and so the model, repeatable.
+    ordered = cells.unionByName(beliefs).repartition("point").sortWithinPartitions(cells.columns)
+    training = materialize(ordered, "examples").select(
         array_to_vector("point").alias("features"), F.col("label").cast("double"), "count"
     )
     return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(training)

@@ -15,6 +15,7 @@ def lookup(
     partitions of hot keys, but only if both sides are shuffled for the join itself, and a plain
     join would reuse the shuffle of the aggregation. The null-safe comparison partitions
     differently, so the table, which is the small side, is shuffled anew and hot keys are split.
+    For the same reason, aggregate between two lookups on the same key.
     """
     names = [key] if isinstance(key, str) else list(key)
     theirs = {name: f"_their_{name}" for name in names}

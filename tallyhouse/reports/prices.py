@@ -46,8 +46,9 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
     sizes = priced.groupBy("item_description").agg(F.count("*").alias("priced_rows"))
     medians = (
         lookup(counted, sizes, "item_description", "inner")
-        .where("2 * rows_through >= priced_rows AND 2 * (rows_through - count) < priced_rows")
-        .selectExpr("item_description", "unit_price AS median_price", "priced_rows")
+        .where("2 * rows_through >= priced_rows")
+        .groupBy("item_description")
+        .agg(F.min("unit_price").alias("median_price"), F.max("priced_rows").alias("priced_rows"))
     )
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")

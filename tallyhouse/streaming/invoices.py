@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.amounts import money_sum
 from tallyhouse.functions.status import standard_state
 from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_sales, sale_key
-from tallyhouse.operators.dimensions import load_order
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import AMOUNT, AMOUNT_SUM
@@ -137,23 +136,22 @@ def track_payments(
         if change.has(OUTCOMES_TABLE):
             expired = change.read(OUTCOMES_TABLE).where("outcome = 'open'").where(is_past_deadline)
             affected = affected.union(expired.select("invoice_id"))
-        events = lookup(change.read(EVENTS_TABLE), affected.distinct(), "invoice_id", "left_semi")
         outcome = (
             F.when(F.col("paid_at") <= deadline, "paid_in_time")
             .when(F.isnotnull("paid_at"), "paid_late")
             .when(is_past_deadline, "overdue")
             .otherwise("open")
         )
-        outcomes = _first_payments(events).withColumn("outcome", outcome)
-        change.upsert(OUTCOMES_TABLE, outcomes, "invoice_id")
+        payments = _first_payments(change.read(EVENTS_TABLE), affected.distinct())
+        change.upsert(OUTCOMES_TABLE, payments.withColumn("outcome", outcome), "invoice_id")
 
     return into_warehouse(raw, warehouse, OUTCOMES_TABLE, update)
 
 
-def _first_payments(events: DataFrame) -> DataFrame:
-    """When each invoice first was pending, and its first payment from then on."""
+def _first_payments(events: DataFrame, invoices: DataFrame) -> DataFrame:
+    """When each of the invoices first was pending, and its first payment from then on."""
     starts = (
-        events.where("state = 'pending'")
+        lookup(events.where("state = 'pending'"), invoices, "invoice_id", "left_semi")
         .groupBy("invoice_id")
         .agg(F.min("sent_at").alias("pending_at"))
     )

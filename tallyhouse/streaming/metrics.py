@@ -1,7 +1,7 @@
 """Streams that keep a metric current. Its sums live in Spark's state store.
 
 There are no watermarks: a row counts however late it is, and state grows only with the number
-of months, days or customers.
+of days or customers.
 """
 
 from pyspark.sql import DataFrame
@@ -18,23 +18,15 @@ RANKING_TABLE = "top_customers"
 QUALITY_TABLE = "intake_quality"
 
 
-def _replacing(aggregate: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    def replace(change: Change, result: DataFrame) -> None:
-        change.replace(table, result)
-
-    return into_warehouse(aggregate, warehouse, table, replace, "complete")
-
-
 def track_monthly_sales(
     facts: DataFrame, warehouse: Warehouse, dim_date: DataFrame
 ) -> DataStreamWriter:
     """Keep the table ``sales_by_month`` at the count and total of the facts streamed so far."""
-    months = (
-        facts.join(dim_date, "date_id")
-        .groupBy(F.col("year_no").alias("year"), F.col("month_no").alias("month"))
-        .agg(F.count("*").alias("sales"), F.sum("total").alias("total"))
-    )
-    return _replacing(months, warehouse, MONTHLY_TABLE)
+
+    def publish(change: Change, daily: DataFrame) -> None:
+        change.replace(MONTHLY_TABLE, metrics.days_into_months(daily, dim_date))
+
+    return into_warehouse(metrics.sales_by_day(facts), warehouse, MONTHLY_TABLE, publish, "complete")
 
 
 def track_top_customers(
@@ -59,5 +51,9 @@ def track_top_customers(
 
 def track_intake_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the table ``intake_quality``: the rows sent on each day, and their defects."""
-    days = count_defects(raw, F.col("sent_at").cast("date").alias("sent_day"))
-    return _replacing(days, warehouse, QUALITY_TABLE)
+
+    def publish(change: Change, days: DataFrame) -> None:
+        change.replace(QUALITY_TABLE, days)
+
+    defects = count_defects(raw, F.col("sent_at").cast("date").alias("sent_day"))
+    return into_warehouse(defects, warehouse, QUALITY_TABLE, publish, "complete")

@@ -45,15 +45,17 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self.listing["tables"]
 
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up the table, relative to the root."""
+        return self._table(name)["folders"] + self._table(name)["upserts"]
+
     def was_written(self, name: str) -> bool:
         """Whether anything was ever written to the table. It takes no job to tell."""
-        return self.has(name) and bool(self._table(name)["folders"] or self._table(name)["upserts"])
+        return self.has(name) and bool(self.folders(name))
 
     def size(self, name: str) -> int:
         """The bytes that the table takes."""
-        table = self._table(name)
-        folders = table["folders"] + table["upserts"]
-        return sum(Folder(self.spark, f"{self.root}/{folder}").size() for folder in folders)
+        return sum(Folder(self.spark, f"{self.root}/{f}").size() for f in self.folders(name))
 
     def read(self, name: str) -> DataFrame:
         table = self._table(name)
@@ -165,9 +167,12 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The latest version."""
-        version = self._seen.version
-        while self._versions.has(_file_name(version + 1)):
-            version += 1
+        version, stride = self._seen.version, 1
+        while stride:
+            if self._versions.has(_file_name(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
         if version != self._seen.version:
             listing = json.loads(self._versions.read_text(_file_name(version)))
             self._seen = Snapshot(self.spark, self.root, version, listing)
@@ -179,6 +184,14 @@ class Warehouse:
     def star(self) -> Star:
         return self.snapshot().star()
 
+    def unused_folders(self) -> list[str]:
+        """The folders of older versions and failed changes, safe to delete while no job runs."""
+        snapshot = self.snapshot()
+        tables = snapshot.listing["tables"]
+        used = {folder for name in tables for folder in snapshot.folders(name)}
+        found = (f"{t}/{n}" for t in tables for n in Folder(self.spark, f"{self.root}/{t}").names())
+        return [f"{self.root}/{folder}" for folder in found if folder not in used]
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes, and show them all at once if the block ends without an error."""
