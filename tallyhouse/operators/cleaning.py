@@ -70,7 +70,7 @@ def _projections(rules: CleaningRules) -> tuple[dict[str, Column], ...]:
         "total": amounts.money_text(F.col("total")),
     }
     read = {
-        "issue_date": dates.date_fields(F.col("issue_date")),
+        "issue_date": _compiled_apart(dates.date_fields(F.col("issue_date"))),
         "customer_id": null_if_in(F.col("customer_id"), "", "NAN"),
         "customer_name": F.coalesce(null_if_in(F.col("customer_name"), "nan"), F.lit(UNKNOWN)),
         "item_description": null_if_in(F.col("item_description"), "", "nan"),
@@ -82,9 +82,8 @@ def _projections(rules: CleaningRules) -> tuple[dict[str, Column], ...]:
     lacks_total = F.coalesce("total", F.lit(0)) == 0
     computed_total = F.col("qty") * F.coalesce("unit_price", F.lit(0))
     hashed_name = F.coalesce(null_if_in(F.col("customer_name"), ""), F.lit(UNKNOWN))
-    issue_date = dates.resolve_date(F.col("issue_date"), rules.date_policy, rules.pivot_year)
     complete = {
-        "issue_date": _compiled_apart(issue_date),
+        "issue_date": dates.resolve_date(F.col("issue_date"), rules.date_policy, rules.pivot_year),
         "customer_id": F.coalesce("customer_id", id_from_name(hashed_name)),
         "total": F.when(lacks_total, computed_total).otherwise(F.col("total")).try_cast(AMOUNT),
         "status": F.coalesce("status", F.lit(DEFAULT_STATE)),
@@ -116,34 +115,51 @@ def clean_fields(
     return rows
 
 
+def last_versions(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The raw row with the highest ``row_id`` for each invoice id."""
+    return first_per_key(raw, ["invoice_id", *within], [F.desc("row_id")])
+
+
+def first_copies(
+    raw: DataFrame,
+    rules: CleaningRules = DEFAULT_RULES,
+    within: Sequence[str] = (),
+    order: Sequence[str] = ("row_id",),
+) -> DataFrame:
+    """The first raw row of each set of rows whose content is equal once it is cleaned."""
+    content = [quoted(name) for name in raw.columns if name not in DELIVERY_COLUMNS]
+    cleaned = clean_fields(raw.withColumn("_raw", F.struct("*")), rules)
+    return first_per_key(cleaned, [*content, *within], order).select("_raw.*")
+
+
 def clean_sales(
     raw: DataFrame,
     rules: CleaningRules = DEFAULT_RULES,
     audit: Sequence[str] = (),
     within: Sequence[str] = (),
+    ranged_by: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Clean the fields and keep one row per sale.
+    """Keep one row per sale, and clean its fields.
 
     ``row_id`` is the arrival order: unique, and of any sortable type. An invoice keeps its last
     row. Rows without an invoice id all stay, except that of equal ones only the first does.
-    Rows that differ in a ``within`` column, such as the delivery, never displace each other.
-
-    Invoices are deduplicated before cleaning, so only surviving rows are cleaned, and only the
-    columns that the caller goes on to use are read, shuffled and cleaned.
+    Cleaning comes last, so it is spent only on surviving rows and on columns that are used.
+
+    Args:
+        raw: Rows with ``row_id`` and any of the invoice fields as text.
+        rules: The choices of cleaning.
+        audit: The ``AUDIT_COLUMNS`` to add.
+        within: Columns, such as the delivery, across whose values no row displaces another.
+        ranged_by: The order of uncleaned columns that the caller is going to sort by, if any.
+            Spark samples the input of a sort; given the order, it does so before cleaning.
     """
-
-    def last_versions(rows: DataFrame) -> DataFrame:
-        kept = first_per_key(rows, ["invoice_id", *within], [F.desc("row_id")])
-        return clean_fields(kept, rules, audit)
-
     raw = add_absent_fields(raw)
     if rules.collapse_null_keys:
-        return last_versions(raw)
-    content = [quoted(name) for name in raw.columns if name not in DELIVERY_COLUMNS]
-    unnumbered = clean_fields(raw.where("invoice_id IS NULL"), rules, audit)
-    return last_versions(raw.where("invoice_id IS NOT NULL")).unionByName(
-        first_per_key(unnumbered, [*content, *within], ["row_id"])
-    )
+        kept = last_versions(raw, within)
+    else:
+        invoices = last_versions(raw.where("invoice_id IS NOT NULL"), within)
+        kept = invoices.union(first_copies(raw.where("invoice_id IS NULL"), rules, within))
+    return clean_fields(kept.repartitionByRange(*ranged_by) if ranged_by else kept, rules, audit)
 
 
 def sale_key() -> Column:

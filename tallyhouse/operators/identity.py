@@ -30,17 +30,30 @@ def clusters_by_shared_name(customers: DataFrame) -> DataFrame:
     return lookup(members, sizes, "cluster_id").fillna(1, "cluster_size")
 
 
+def _sharing_a_half(texts: DataFrame, column: str) -> DataFrame:
+    """The texts that may be one edit from another, since that leaves half of the shorter intact."""
+    text, size = F.col(column), F.length(column)
+    halves = [
+        F.xxhash64(shorter, F.lit(side), cut(text, F.floor((shorter + side) / 2).cast("int")))
+        for shorter in (size, size - 1)
+        for side, cut in enumerate((F.left, F.right))
+    ]
+    keyed = texts.withColumn("_half", F.explode(F.array(*halves)))
+    shared = keyed.groupBy("_half").count().where("count > 1")
+    return lookup(keyed, shared, "_half", "left_semi").drop("_half").distinct()
+
+
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     """The pairs of rows, as structs ``a`` and ``b``, whose unique texts are one edit apart.
 
-    Each text yields a signature per character: a hash of the text without it, and its place.
-    Two texts with the same signature differ by a replacement. A text that equals another's
-    remainder differs from it by an insertion. So whatever the joins bring together is a true
-    pair, but for hash collisions, which a last check removes. Only hashes are shuffled once per
-    character, never the texts. The input is read several times.
+    Each text that may have a partner yields a signature per character: a hash of the text without
+    it, and its place. Two texts with the same signature differ by a replacement. A text that
+    equals another's remainder differs from it by an insertion. So whatever the joins bring
+    together is a true pair, but for hash collisions, which a last check removes. Only hashes are
+    shuffled once per character, never the texts. The input is read twice.
     """
     text = F.col(column)
-    rows = texts.select(
+    rows = materialize(_sharing_a_half(texts, column), "texts").select(
         F.unhex(F.md5(text)).alias("id"), text, F.struct(*texts.columns).alias("row")
     )
     remainder = F.overlay(text, F.lit(""), "place", 1)
@@ -49,11 +62,11 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
         .select("id", text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("place"))
         .select("id", "place", F.xxhash64(remainder).alias("rest"))
     )
-    replaced = signatures.join(signatures.withColumnRenamed("id", "other"), ["rest", "place"])
+    replaced = signatures.alias("one").join(signatures.alias("another"), ["rest", "place"])
     wholes = rows.select(F.col("id").alias("other"), F.xxhash64(text).alias("rest"))
     candidates = (
-        replaced.where("id < other")
-        .select("id", "other")
+        replaced.where("one.id < another.id")
+        .selectExpr("one.id", "another.id AS other")
         .union(signatures.join(wholes, "rest").select("id", "other"))
         .distinct()
     )

@@ -25,7 +25,7 @@ def number_rows(
     written table, so its numbers are fixed and it is cheap to use several times.
     """
     if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows = rows.orderBy(*order)
     ids = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     sliced = materialize(rows.withColumns(ids), "numbered")
     slices = sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
@@ -47,7 +47,7 @@ def with_running(
     """Add columns that depend on the earlier rows of each row's group.
 
     Args:
-        rows: The input, which is computed once.
+        rows: The input. What follows its last shuffle runs twice, once for the sample.
         group: The columns that make a group; none for the whole table.
         order: Values that order a group without ties, ascending with nulls first.
         sums: New column names, each with a value to sum through the current row, null as 0.

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.cleaning import clean_fields
+from tallyhouse.operators.cleaning import clean_fields, clean_sales
+from tallyhouse.operators.dimensions import load_order
 from tallyhouse.reports import revenue
 from tallyhouse.sources.tables import read_table, read_tables
 
@@ -12,6 +13,11 @@ def cleaned_rows(spark: SparkSession, data_dir: str, *audit: str) -> DataFrame:
     return clean_fields(read_table(spark, data_dir, "raw_invoices"), audit=audit)
 
 
+def sales_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sales, for a job that goes on to put them in load order."""
+    return clean_sales(read_table(spark, data_dir, "raw_invoices"), ranged_by=load_order())
+
+
 def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts whose day is known, with that day and its month."""
     return revenue.dated_sales(*read_tables(spark, data_dir, "fact_sales", "dim_date"))

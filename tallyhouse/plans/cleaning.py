@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import date_key
 from tallyhouse.operators import cleaning, dedup
 from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules
 from tallyhouse.operators.date_recovery import recover_dates
-from tallyhouse.plans._inputs import cleaned_rows
+from tallyhouse.plans._inputs import cleaned_rows, sales_to_load
 from tallyhouse.plans.outputs import output_folder
 from tallyhouse.schemas import INVOICE_FIELDS
 from tallyhouse.sources.exports import export_clean_csv
@@ -24,7 +24,7 @@ def clean_sales(
 
 def clean_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the clean sales as CSV in place of the last export, and read the files back."""
-    return export_clean_csv(clean_sales(spark, data_dir), f"{output_folder(spark, output)}/clean")
+    return export_clean_csv(sales_to_load(spark, data_dir), f"{output_folder(spark, output)}/clean")
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_fact_defaults
+from tallyhouse.plans._inputs import sales_to_load
 from tallyhouse.plans.cleaning import clean_sales
 from tallyhouse.plans.outputs import copied_warehouse, new_warehouse
 from tallyhouse.schemas import FACT_VALUES
@@ -16,11 +17,16 @@ from tallyhouse.warehouse import deliveries, loader
 log = logging.getLogger(__name__)
 
 
+def _is_among(appended: DataFrame) -> Column:
+    """Whether a fact is one of those appended last, which have the highest keys."""
+    return F.coalesce(F.col("sale_id") >= appended.agg(F.min("sale_id")).scalar(), F.lit(False))
+
+
 def load_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the clean sales into an empty warehouse, and return its labelled facts."""
     warehouse = new_warehouse(spark, output)
     with warehouse.change() as change:
-        loader.load_sales(change, clean_sales(spark, data_dir))
+        loader.load_sales(change, sales_to_load(spark, data_dir))
     return warehouse.star().flatten().select(*LABELLED_SALE)
 
 
@@ -30,16 +36,15 @@ def load_star_incremental(
     """Append the clean sales to the stored star, and return all facts, the new ones flagged."""
     warehouse = copied_warehouse(spark, data_dir, output)
     with warehouse.change() as change:
-        appended = loader.load_sales(change, clean_sales(spark, data_dir))
-    first_new = appended.agg(F.min("sale_id")).scalar()
-    is_new = F.coalesce(F.col("sale_id") >= first_new, F.lit(False)).alias("is_new")
+        appended = loader.load_sales(change, sales_to_load(spark, data_dir))
+    is_new = _is_among(appended).alias("is_new")
     return warehouse.star().flatten().select(*LABELLED_SALE, is_new)
 
 
 def load_skip_loaded(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append only the invoices that the stored star lacks, and return their facts."""
     with copied_warehouse(spark, data_dir, output).change() as change:
-        appended = loader.load_sales(change, clean_sales(spark, data_dir), skip_loaded=True)
+        appended = loader.load_sales(change, sales_to_load(spark, data_dir), skip_loaded=True)
     return appended.drop("created_at")
 
 
@@ -47,15 +52,12 @@ def upsert_facts(spark: SparkSession, data_dir: str, output: str | None = None)
     """Merge the clean sales into the stored facts, and return each fact with its outcome."""
     warehouse = copied_warehouse(spark, data_dir, output)
     with warehouse.change() as change:
-        inserted, updated = loader.upsert_sales(change, clean_sales(spark, data_dir))
-    outcomes = inserted.selectExpr("sale_id", "'inserted' AS outcome").union(
-        updated.selectExpr("sale_id", "'updated'")
-    )
+        inserted, updated = loader.upsert_sales(change, sales_to_load(spark, data_dir))
+    outcome = F.when(_is_among(inserted), "inserted").when(F.col("is_updated"), "updated")
     return (
         warehouse.read("fact_sales")
-        .join(outcomes, "sale_id", "left")
-        .select("sale_id", "invoice_id", *FACT_VALUES, "outcome")
-        .fillna("unchanged", "outcome")
+        .join(updated.selectExpr("sale_id", "true AS is_updated"), "sale_id", "left")
+        .select("sale_id", "invoice_id", *FACT_VALUES, outcome.otherwise("unchanged").alias("outcome"))
     )
 
 

@@ -6,11 +6,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import money_sum, or_zero
 from tallyhouse.functions.status import standard_state
 from tallyhouse.functions.text import strip
-from tallyhouse.operators.cleaning import AUDIT_COLUMNS, clean_fields, clean_sales
+from tallyhouse.operators.cleaning import (
+    AUDIT_COLUMNS,
+    clean_fields,
+    clean_sales,
+    first_copies,
+    last_versions,
+)
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.schemas import INVOICE_FIELDS
+from tallyhouse.workspace import materialize
 
 # The cleaned fields whose changes a version history names.
 TRACKED_FIELDS = tuple(name for name in INVOICE_FIELDS if name not in ("invoice_id", "remarks"))
@@ -107,13 +114,11 @@ def reconcile(sales: DataFrame, facts: DataFrame) -> DataFrame:
 
 def version_history(raw: DataFrame) -> DataFrame:
     """Every version of each repeated invoice, with the cleaned fields that it changed."""
-    repeated = (
-        raw.groupBy("invoice_id").agg(F.count("*").alias("versions")).where("versions > 1")
-    )
+    repeated = raw.groupBy("invoice_id").agg(F.count("*").alias("versions")).where("versions > 1")
     fields = F.struct(*TRACKED_FIELDS)
     versions = clean_fields(lookup(raw, repeated, "invoice_id", "inner"))
     history = with_running(
-        versions.select("row_id", "invoice_id", "versions", *TRACKED_FIELDS),
+        materialize(versions.select("row_id", "invoice_id", "versions", *TRACKED_FIELDS), "versions"),
         ["invoice_id"],
         ["row_id"],
         sums={"version_no": F.lit(1)},
@@ -169,14 +174,16 @@ def restatements(raw: DataFrame) -> DataFrame:
         total.alias("revenue"),
         F.when(F.col("status") != "paid", total).otherwise(0).alias("pending"),
     )
-    versions = clean_sales(raw, within=["batch_no"]).select(
+    invoices = last_versions(raw.where("invoice_id IS NOT NULL"), within=["batch_no"])
+    unnumbered = first_copies(raw.where("invoice_id IS NULL"), order=["batch_no", "row_id"])
+    versions = clean_fields(invoices.union(unnumbered)).select(
         "invoice_id",
-        F.when(F.isnull("invoice_id"), F.struct(*INVOICE_FIELDS)).alias("content"),
+        F.when(F.isnull("invoice_id"), F.col("row_id")).alias("own_row"),
         "batch_no",
         F.struct("row_id", entry.alias("entry")).alias("version"),
     )
     deliveries_before = (
-        Window.partitionBy("invoice_id", "content")
+        Window.partitionBy(F.xxhash64("invoice_id"), "invoice_id", "own_row")
         .orderBy("batch_no")
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -42,17 +42,21 @@ class Folder:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, or else raise ``FileExistsError``."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self._path.toString()}/{new_name} exists already")
+
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, by writing a hidden draft and renaming it.
 
         Raises:
             FileExistsError: The name is taken.
         """
-        draft = self._child(f".{uuid.uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = f".{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        self.move(draft, name)
 
     def new_temporary_child(self, label: str) -> str:
         """Make a folder under a name never used before. It goes when the application ends."""

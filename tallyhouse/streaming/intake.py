@@ -1,7 +1,5 @@
 """Streams that pass raw invoice rows on: cleaned and routed, or rid of resends."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +11,6 @@ from tallyhouse.schemas import INVOICE_FIELDS
 from tallyhouse.streaming.runner import into_warehouse
 from tallyhouse.warehouse.loader import QUARANTINE_TABLE
 from tallyhouse.warehouse.store import Change, Warehouse
-from tallyhouse.workspace import concurrently
 
 CLEAN_TABLE = "clean_rows"
 MESSAGES_TABLE = "messages"
@@ -27,15 +24,9 @@ def clean_and_route(
     """Append each cleaned row to ``clean_rows`` or, if it breaks a rule, to ``quarantine``."""
 
     def route(change: Change, piece: DataFrame) -> None:
-        piece.persist()
-        try:
-            concurrently(
-                change.spark,
-                partial(change.append, CLEAN_TABLE, piece.where("reasons = ''").drop("reasons")),
-                partial(change.append, QUARANTINE_TABLE, piece.where("reasons <> ''")),
-            )
-        finally:
-            piece.unpersist()
+        table = F.when(F.col("reasons") == "", CLEAN_TABLE).otherwise(QUARANTINE_TABLE)
+        routed = piece.withColumn("route", table)
+        change.append_routed(routed, "route", [CLEAN_TABLE, QUARANTINE_TABLE])
 
     checked = with_rejection_reasons(clean_fields(raw, rules))
     return into_warehouse(checked, warehouse, CLEAN_TABLE, route)

@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and applying each piece to a warehouse exactly once."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.warehouse.store import Change, Warehouse
-from tallyhouse.workspace import scratch_folder
+from tallyhouse.workspace import concurrently, scratch_folder
 
 REPLAY_PIECES = 3
+FEWEST_FILE_ROWS = 10_000
 
 
 def read_inbox(
@@ -70,16 +73,25 @@ def replay(
 ) -> None:
     """Feed a stored table to a streaming job, as for a backfill.
 
-    The rows are delivered as files in about equal pieces, in the order of the non-null integer
+    The rows are delivered as files in about equal pieces, in the order of the non-null numeric
     column ``arrival``. The job is started for each delivery and stopped after it.
     """
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    writer = job(read_inbox(spark, inbox, rows.schema))
-    shares = [piece / pieces for piece in range(1, pieces)]
-    cuts = sorted({int(cut) for cut in rows.approxQuantile(arrival, shares, 0.01)})
-    for start, end in pairwise([None, *cuts, None]):
+    folder = scratch_folder(spark, "replay")
+    shares = [piece / pieces for piece in range(1, pieces + 1)]
+    count, ends = rows.agg(F.count("*"), F.percentile_approx(arrival, shares, 100)).first()
+    cuts = sorted(set(ends[:-1] if ends else []))
+    # A file per core lets the job work on a piece with all of them.
+    file_rows = max(count // (pieces * spark.sparkContext.defaultParallelism), FEWEST_FILE_ROWS)
+
+    def write(number: int, start: float | None, end: float | None) -> None:
         piece = rows if start is None else rows.where(F.col(arrival) > start)
         piece = piece if end is None else piece.where(F.col(arrival) <= end)
-        piece.write.mode("append").parquet(inbox)
+        piece.write.option("maxRecordsPerFile", file_rows).parquet(f"{folder}/waiting-{number}")
+
+    spans = list(pairwise([None, *cuts, None]))
+    concurrently(spark, *(partial(write, number, *span) for number, span in enumerate(spans)))
+    writer = job(read_inbox(spark, f"{folder}/arrived-*", rows.schema))
+    for number in range(len(spans)):
+        Folder(spark, folder).move(f"waiting-{number}", f"arrived-{number}")
         catch_up(writer)

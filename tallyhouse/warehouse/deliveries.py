@@ -45,12 +45,10 @@ def load_deliveries(
         change.create("fact_sales", raw.select("batch_no").schema)
     start = warehouse.snapshot()
     pending = raw.where(~F.col("batch_no").isin(complete_deliveries(warehouse)))
-    sales = number_rows(
-        loader.loadable(clean_sales(pending, rules, within=["batch_no"]), "batch_no"),
-        ["batch_no", *load_order()],
-        "sale_id",
-        after=loader.last_key(start, "fact_sales", "sale_id"),
-    )
+    order = ["batch_no", *load_order()]
+    cleaned = clean_sales(pending, rules, within=["batch_no"], ranged_by=order)
+    after = loader.last_key(start, "fact_sales", "sale_id")
+    sales = number_rows(loader.loadable(cleaned, "batch_no"), order, "sale_id", after)
     deliveries = sorted(sales.groupBy("batch_no").agg(F.min("sale_id"), F.max("sale_id")).collect())
     new_rows = materialize_all(loader.new_dimension_rows(start, sales))
 

@@ -18,6 +18,7 @@ from tallyhouse.workspace import concurrently, materialize
 
 REFUSED_REKEYS_TABLE = "refused_rekeys"
 TARGET_FILE_BYTES = 256 * 2**20
+SMALLEST_FILE_BYTES = 2**20
 
 
 class Rekeyed(NamedTuple):
@@ -151,7 +152,10 @@ def compact_facts(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYT
     """
     with warehouse.change() as change:
         facts = change.read("fact_sales")
-        files = max(1, math.ceil(change.size("fact_sales") / target_file_bytes))
+        size, cores = change.size("fact_sales"), warehouse.spark.sparkContext.defaultParallelism
+        # A table too small for a full file per core gets smaller files, down to a limit.
+        for_speed = min(cores, size // SMALLEST_FILE_BYTES, len(facts.inputFiles()) // 2)
+        files = max(1, for_speed, math.ceil(size / target_file_bytes))
         # With the key last, a day that outgrows one file is cut into several.
         layout = ["date_id", "status", "sale_id"]
         clustered = facts.repartitionByRange(files, *layout).sortWithinPartitions(*layout)

@@ -10,7 +10,7 @@ import copy
 import datetime
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -111,6 +111,15 @@ class Change(Snapshot):
         self._table(name)["folders"].append(folder)
         return written
 
+    def append_routed(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
+        """Add each row to the one of the tables that its ``column`` names, in a single pass."""
+        folder = self._new_folder("routed")
+        rows.write.partitionBy(column).parquet(f"{self.root}/{folder}")
+        for name in names:
+            self.create(name, rows.drop(column).schema)
+            if Folder(self.spark, f"{self.root}/{folder}").has(f"{column}={name}"):
+                self._table(name)["folders"].append(f"{folder}/{column}={name}")
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content. They may be derived from the table itself."""
         folder, written = self._write(name, rows)
@@ -140,6 +149,9 @@ class Change(Snapshot):
         table.update(upserts=[*table["upserts"], folder], key=key)
         return written.drop("_turn", "_removed")
 
+    def _new_folder(self, parent: str) -> str:
+        return f"{parent}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         if not self.has(name):
             self.create(name, rows.schema)
@@ -151,7 +163,7 @@ class Change(Snapshot):
         }
         if casts:
             rows = rows.withColumns(casts)
-        folder = f"{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self.root}/{folder}")
         return folder, self._scan([folder], rows.schema)
 

@@ -45,7 +45,7 @@ def test_files_read_like_the_csv_module_wherever_they_are_split(spark, tmp_path,
         expected += [(name, number, header, fields) for number, fields in enumerate(records, 1)]
     with split_every(spark, split_bytes):
         records = read_exports(spark, str(tmp_path)).records
-    assert rows_of(records, "file_name", "data_no", "header", "fields") == expected
+    assert rows_of(records, "file_name", "data_no", "header", "values") == expected
 
 
 def test_columns_are_matched_by_each_files_header(spark, tmp_path):
@@ -74,7 +74,7 @@ def test_a_single_file_is_read_and_a_missing_one_is_an_error(spark, tmp_path):
 def test_a_quote_cannot_swallow_a_large_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('qty\n"7\n' + "12345678\n" * 1000)
     with split_every(spark, 1000), pytest.raises(PySparkException, match="never closed in a.csv"):
-        read_records(spark, str(tmp_path), max_record_bytes=3000)
+        read_records(spark, str(tmp_path), max_record_bytes=3000).collect()
 
 
 def test_a_file_restored_in_parts_keeps_its_order_and_inner_marks(spark, many_tasks, tmp_path):
@@ -82,7 +82,7 @@ def test_a_file_restored_in_parts_keeps_its_order_and_inner_marks(spark, many_ta
     records = [("a.csv", n, f"{mark}{n}") for n in range(200)]
     write_records(frame(spark, INVOICE_CSV, reversed(records)), f"{tmp_path}/files")
     assert len(list(tmp_path.glob("files/*/part-*"))) > 1
-    _, restored = read_records(spark, f"{tmp_path}/files")
+    restored = read_records(spark, f"{tmp_path}/files").where("record_no >= 0")
     assert rows_of(restored) == [("a.csv", 0, "0"), *records[1:]]
 
 

@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.status import PAID_WORDS
 from tallyhouse.models.forecast import forecast_revenue
