@@ -92,6 +92,13 @@ def date_key(day: Column) -> Column:
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("bigint")
 
 
+def keyed_day(date_id: Column) -> Column:
+    """The day whose ``date_key`` this is, or null if it is no day's."""
+    is_eight_digits = date_id.between(10_000_000, 99_999_999)
+    year, month = (date_id / 10000).cast("int"), (date_id / 100).cast("int") % 100
+    return F.when(is_eight_digits, try_make_date(year, month, (date_id % 100).cast("int")))
+
+
 def month_index(day: Column) -> Column:
     """A number that grows by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.customers import UNKNOWN, id_from_name
-from tallyhouse.functions.dates import calendar_attributes, date_key
+from tallyhouse.functions.dates import calendar_attributes, date_key, keyed_day
 from tallyhouse.functions.status import DEFAULT_STATE
 from tallyhouse.functions.text import fold, null_if_in, strip
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.schemas import DIM_DATE
 
 CALENDAR_START = datetime.date(2023, 1, 1)
 CALENDAR_END = datetime.date(2026, 12, 31)
@@ -76,6 +77,29 @@ def new_calendar_days(dim_date: DataFrame, start: datetime.date, end: datetime.d
     return absent_from(offsets.select(calendar_attributes(day)), dim_date, "date_id")
 
 
+def completed_days(dim_date: DataFrame) -> DataFrame:
+    """The days with each null attribute derived from their date, or else from their key."""
+    day = F.coalesce("full_date", keyed_day(F.col("date_id")))
+    derived = dim_date.withColumn("day", day).withColumn(
+        "derived", F.struct(calendar_attributes(F.col("day")))
+    )
+    return derived.select([F.coalesce(c, f"derived.{c}").alias(c) for c in DIM_DATE.names])
+
+
+def placeholder_rows(facts: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """A dimension row for each key that facts use and the dimension lacks.
+
+    Products are named after their id, so that they are not later merged as duplicates.
+    """
+    keys = absent_from(facts.select(key).dropna().distinct(), stored, key)
+    if key == "customer_id":
+        return keys.withColumn("customer_name", F.lit(UNKNOWN))
+    if key == "product_id":
+        return keys.withColumn("item_description", F.format_string(f"{UNKNOWN} %d", key))
+    _, *attributes = calendar_attributes(keyed_day(F.col(key)))
+    return keys.select(key, *attributes)
+
+
 def customers_from_names(raw: DataFrame) -> DataFrame:
     """A customer dimension from uncleaned names alone, for exports without ids.
 

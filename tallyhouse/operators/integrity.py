@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import money_sum
 from tallyhouse.schemas import FACT_VALUES, FOREIGN_KEYS
 from tallyhouse.star import Star
 
@@ -54,6 +55,26 @@ def orphan_keys(star: Star) -> DataFrame:
     return keys.where("key_value IS NOT NULL")
 
 
+def dimension_coverage(star: Star) -> DataFrame:
+    """The sales and revenue whose key is ``matched``, ``missing`` or ``unknown``, per key.
+
+    Reports by customer, product or month count only matched sales, so their totals differ.
+    """
+
+    def measure(key: str) -> DataFrame:
+        parents = getattr(star, FOREIGN_KEYS[key]).select(key, F.lit("matched").alias("found"))
+        coverage = F.coalesce("found", F.when(F.isnull(key), "missing"), F.lit("unknown"))
+        return (
+            star.fact_sales.groupBy(key)
+            .agg(F.count("*").alias("sales"), F.sum("total").alias("revenue"))
+            .join(parents, key, "left")
+            .groupBy(F.lit(key).alias("key_column"), coverage.alias("coverage"))
+            .agg(F.sum("sales").alias("sales"), money_sum("revenue").alias("revenue"))
+        )
+
+    return reduce(DataFrame.union, map(measure, FOREIGN_KEYS))
+
+
 def uniqueness(star: Star) -> DataFrame:
     """How far each of the ``UNIQUE_COLUMNS`` is from being unique. Nulls are ignored."""
 

@@ -62,6 +62,16 @@ def decide_rekeys(edits: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     return judged.select("old_key", "new_key", refusal.alias("refusal"))
 
 
+def refused_rekeys(decided: DataFrame, key: str) -> DataFrame:
+    """The refused among the results of ``decide_rekeys``, in one layout for all dimensions."""
+    return decided.where("refusal IS NOT NULL").select(
+        F.lit(key.removesuffix("_id")).alias("dimension"),
+        F.col("old_key").cast("string"),
+        F.col("new_key").cast("string"),
+        "refusal",
+    )
+
+
 def remap_key(rows: DataFrame, key: str, mapping: DataFrame) -> DataFrame:
     """Replace each ``old_key`` of the mapping by its ``new_key``.
 

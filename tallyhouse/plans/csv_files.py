@@ -48,6 +48,11 @@ def profile_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_files(read_exports(spark, _restored_files(spark, data_dir)))
 
 
+def repeated_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were delivered a second time under another name."""
+    return profiling.repeated_files(read_exports(spark, _restored_files(spark, data_dir)))
+
+
 def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile, clean, export and load all files, and return the warehouse's labelled facts."""
     files = _restored_files(spark, data_dir)

@@ -18,28 +18,26 @@ def _flag_new(stored: DataFrame, added: DataFrame) -> DataFrame:
     return old.unionByName(new).drop("created_at")
 
 
+def _merged(spark: SparkSession, data_dir: str, output: str | None, dimension: str) -> DataFrame:
+    with copied_warehouse(spark, data_dir, output, dimension).change() as change:
+        stored = change.read(dimension)
+        added = loader.extend_dimension(change, dimension, clean_sales(spark, data_dir))
+    return _flag_new(stored, added)
+
+
 def merge_dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The customer dimension after adding the export's new customers."""
-    with copied_warehouse(spark, data_dir, output, "dim_customer").change() as change:
-        stored = change.read("dim_customer")
-        added = loader.add_customers(change, clean_sales(spark, data_dir))
-    return _flag_new(stored, added)
+    return _merged(spark, data_dir, output, "dim_customer")
 
 
 def merge_dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The product dimension after adding the export's new products under the next keys."""
-    with copied_warehouse(spark, data_dir, output, "dim_product").change() as change:
-        stored = change.read("dim_product")
-        added = loader.add_products(change, clean_sales(spark, data_dir))
-    return _flag_new(stored, added)
+    return _merged(spark, data_dir, output, "dim_product")
 
 
 def merge_dim_date(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The date dimension after adding the days on which the export has sales."""
-    with copied_warehouse(spark, data_dir, output, "dim_date").change() as change:
-        stored = change.read("dim_date")
-        added = loader.add_sale_days(change, clean_sales(spark, data_dir))
-    return _flag_new(stored, added)
+    return _merged(spark, data_dir, output, "dim_date")
 
 
 def populate_calendar(

@@ -24,3 +24,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of values that are missing, too wide or too large, per column and rule."""
     return integrity.rule_violations(read_star(spark, data_dir))
+
+
+def dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that reports by customer, product or month leave out for want of a key."""
+    return integrity.dimension_coverage(read_star(spark, data_dir))

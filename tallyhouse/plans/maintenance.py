@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import key_edits
 from tallyhouse.plans.outputs import copied_warehouse
+from tallyhouse.schemas import FOREIGN_KEYS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.warehouse import maintenance
 
@@ -33,6 +34,17 @@ def cascade_key_update(spark: SparkSession, data_dir: str, output: str | None =
     return facts.select("sale_id", "customer_id", "product_id", "total", "was_changed")
 
 
+def refused_rekey_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The renumberings that would be refused, and why, without changing any table."""
+
+    def refused(key: str, edits: DataFrame) -> DataFrame:
+        dimension = read_table(spark, data_dir, FOREIGN_KEYS[key])
+        return key_edits.refused_rekeys(key_edits.decide_rekeys(edits, dimension, key), key)
+
+    customers, products = (refused(*requests) for requests in _requests(spark, data_dir).items())
+    return customers.union(products)
+
+
 def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final id of each renumbered customer, or that its renumberings go round in a loop."""
     return key_edits.resolve_chains(read_table(spark, data_dir, "customer_edits"), "customer_id")
@@ -51,3 +63,15 @@ def merge_duplicate_products(
     """Collapse products stored several times, and return the survivors with their facts."""
     warehouse = copied_warehouse(spark, data_dir, output, "dim_product", "fact_sales")
     return maintenance.merge_duplicate_products(warehouse)
+
+
+def adopt_orphan_facts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Add placeholder customers, products and days for facts without a parent; list their keys."""
+    return maintenance.adopt_orphans(copied_warehouse(spark, data_dir, output))
+
+
+def complete_stored_days(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The date dimension after filling in the calendar attributes that its stored days lack."""
+    return maintenance.complete_calendar(copied_warehouse(spark, data_dir, output, "dim_date"))

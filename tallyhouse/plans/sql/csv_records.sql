@@ -7,7 +7,7 @@ WITH trimmed AS (
                '\r$', '') AS text
     FROM invoice_csv
 ), split AS (
-    SELECT file_name,
+    SELECT file_name, text,
            row_number() OVER (PARTITION BY file_name ORDER BY record_no) - 1 AS data_no,
            list_transform(
                regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,]*),', 1),

@@ -114,3 +114,4 @@ INPUT_TABLES = {
 
 # The dimension that each foreign key of the facts refers to.
 FOREIGN_KEYS = {"customer_id": "dim_customer", "product_id": "dim_product", "date_id": "dim_date"}
+DIMENSIONS = tuple(FOREIGN_KEYS.values())

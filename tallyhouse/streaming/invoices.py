@@ -66,7 +66,7 @@ def load_star(
         versions = loader.loadable(_superseding(piece, current, rules), "sale_key", "held")
         after = loader.last_key(change, "fact_sales", "sale_id")
         sales = number_rows(versions, [], "sale_id", after)
-        loader.extend_dimensions(change, loader.new_dimension_rows(change, sales))
+        loader.extend_dimensions(change, sales)
         new = sales.where("held IS NULL")
         change.append("fact_sales", loader.as_facts(change, new, _VERSION.names))
         if had_facts:

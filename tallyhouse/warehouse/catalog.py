@@ -2,7 +2,7 @@
 
 import datetime
 from decimal import Decimal
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from tallyhouse.operators.dimensions import CALENDAR_END, CALENDAR_START, new_ca
 from tallyhouse.reports.views import VIEWS, view_sql
 from tallyhouse.schemas import STAR_TABLES
 from tallyhouse.star import Star
-from tallyhouse.workspace import concurrently
+from tallyhouse.workspace import for_each
 
 TABLE_COMMENTS = {
     "dim_customer": "One row per customer",
@@ -101,8 +101,8 @@ class SalesDatabase:
         self.spark.sql(f"INSERT INTO {self.full_name(table)} BY NAME TABLE {{rows}}", rows=rows)
 
     def insert_star(self, star: Star) -> None:
-        inserts = (partial(self.insert, *table) for table in star.tables().items())
-        concurrently(self.spark, *inserts)
+        """Append the rows of all four tables."""
+        for_each(self.spark, STAR_TABLES, lambda table: self.insert(table, getattr(star, table)))
 
     def inventory(self) -> DataFrame:
         """Each table and view with the number of rows that a query on it returns."""
@@ -119,7 +119,7 @@ class SalesDatabase:
 
     def refresh_statistics(self) -> DataFrame:
         """Store fresh statistics in the catalog, in one scan per table, and report them."""
-        tables = concurrently(self.spark, *(partial(self._analyze, t) for t in STAR_TABLES))
+        tables = for_each(self.spark, STAR_TABLES, self._analyze).values()
         columns = [column for table in tables for column in table]
         return self.spark.createDataFrame(pa.Table.from_pylist(columns, STATISTICS))
 

@@ -2,15 +2,16 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
 from tallyhouse.operators.dimensions import load_order
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.schemas import DIMENSIONS
 from tallyhouse.warehouse import loader
-from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.workspace import materialize_all
+from tallyhouse.warehouse.store import Change, Warehouse
+from tallyhouse.workspace import for_each, materialize
 
 COMPLETE_MARK = "complete_deliveries"
 
@@ -50,17 +51,24 @@ def load_deliveries(
     after = loader.last_key(start, "fact_sales", "sale_id")
     sales = number_rows(loader.loadable(cleaned, "batch_no"), order, "sale_id", after)
     deliveries = sorted(sales.groupBy("batch_no").agg(F.min("sale_id"), F.max("sale_id")).collect())
-    new_rows = materialize_all(loader.new_dimension_rows(start, sales))
 
+    def stage(dimension: str) -> DataFrame:
+        return materialize(loader.new_rows(start, dimension, sales, F.col("sale_id")), dimension)
+
+    new_rows = for_each(warehouse.spark, DIMENSIONS, stage)
     for version, (batch_no, first, last) in enumerate(deliveries, start.version + 1):
         with warehouse.change() as change:
             if change.version != version:
                 raise LoadStopped("Another job changed the warehouse; start the load again")
-            is_due = F.col("first_seen").between(first, last)
-            loader.extend_dimensions(change, {d: rows.where(is_due) for d, rows in new_rows.items()})
+            _insert_due(change, new_rows, F.col("first_seen").between(first, last))
             if should_stop(batch_no):
                 raise LoadStopped(f"Stopped in delivery {batch_no}")
             delivery = sales.where(F.col("batch_no") == batch_no)
             change.append("fact_sales", loader.as_facts(change, delivery, ["batch_no"]))
             change.marks.setdefault(COMPLETE_MARK, []).append(batch_no)
     return [delivery.batch_no for delivery in deliveries]
+
+
+def _insert_due(change: Change, new_rows: dict[str, DataFrame], is_due: Column) -> None:
+    due = {dimension: rows.where(is_due) for dimension, rows in new_rows.items()}
+    for_each(change.spark, due, lambda dimension: loader.insert(change, dimension, due[dimension]))

@@ -15,9 +15,9 @@ from tallyhouse.operators import dimensions
 from tallyhouse.operators.integrity import with_rejection_reasons
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.schemas import FACT_SALES, FACT_VALUES, STAR_TABLES
+from tallyhouse.schemas import DIMENSIONS, FACT_SALES, FACT_VALUES, STAR_TABLES
 from tallyhouse.warehouse.store import Change, Snapshot
-from tallyhouse.workspace import concurrently, materialize
+from tallyhouse.workspace import concurrently, for_each, materialize
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -46,21 +46,32 @@ def last_key(snapshot: Snapshot, table: str, key: str) -> int:
     return dimensions.highest(snapshot.read(table), key) if snapshot.was_written(table) else 0
 
 
-def add_customers(change: Change, sales: DataFrame) -> DataFrame:
-    """Insert the absent customers of clean sales, and return them."""
-    new = dimensions.new_customers(sales, change.read("dim_customer"), dimensions.load_position())
-    return _insert(change, "dim_customer", new)
+def new_rows(snapshot: Snapshot, dimension: str, sales: DataFrame, position: Column) -> DataFrame:
+    """What a dimension lacks for the sales, with the ``position`` where each is ``first_seen``."""
+    stored = snapshot.read(dimension)
+    if dimension == "dim_customer":
+        return dimensions.new_customers(sales, stored, position)
+    if dimension == "dim_date":
+        return dimensions.new_sale_days(sales, stored, position)
+    after = last_key(snapshot, dimension, "product_id")
+    return dimensions.new_products(sales, stored, position, after)
 
 
-def add_products(change: Change, sales: DataFrame) -> DataFrame:
-    """Insert the absent products of clean sales, and return them."""
-    return _insert(change, "dim_product", _new_products(change, sales, dimensions.load_position()))
+def insert(change: Change, dimension: str, rows: DataFrame) -> DataFrame:
+    """Append rows to a dimension with the time of the change, and return them."""
+    stamped = rows.withColumn("created_at", _load_time(change))
+    return change.append(dimension, stamped.select(STAR_TABLES[dimension].names))
+
+
+def extend_dimension(change: Change, dimension: str, sales: DataFrame) -> DataFrame:
+    """Insert what one dimension lacks for clean sales, numbered or not, and return it."""
+    position = F.col("sale_id") if "sale_id" in sales.columns else dimensions.load_position()
+    return insert(change, dimension, new_rows(change, dimension, sales, position))
 
 
-def add_sale_days(change: Change, sales: DataFrame) -> DataFrame:
-    """Insert the absent days of clean sales, and return them."""
-    new = dimensions.new_sale_days(sales, change.read("dim_date"), F.col("row_id"))
-    return _insert(change, "dim_date", new)
+def extend_dimensions(change: Change, sales: DataFrame) -> None:
+    """Insert the absent customers, products and days. The sales are read three times."""
+    for_each(change.spark, DIMENSIONS, lambda name: extend_dimension(change, name, sales))
 
 
 def add_calendar(
@@ -70,22 +81,7 @@ def add_calendar(
 ) -> DataFrame:
     """Insert the absent days from ``start`` through ``end``, and return them."""
     days = dimensions.new_calendar_days(change.read("dim_date"), start, end)
-    return _insert(change, "dim_date", days)
-
-
-def new_dimension_rows(snapshot: Snapshot, numbered: DataFrame) -> dict[str, DataFrame]:
-    """What each dimension lacks for the sales, with the ``sale_id`` that first needs each row."""
-    position = F.col("sale_id")
-    return {
-        "dim_customer": dimensions.new_customers(numbered, snapshot.read("dim_customer"), position),
-        "dim_product": _new_products(snapshot, numbered, position),
-        "dim_date": dimensions.new_sale_days(numbered, snapshot.read("dim_date"), position),
-    }
-
-
-def extend_dimensions(change: Change, new_rows: dict[str, DataFrame]) -> None:
-    """Insert ``new_dimension_rows``."""
-    concurrently(change.spark, *(partial(_insert, change, *new) for new in new_rows.items()))
+    return insert(change, "dim_date", days)
 
 
 def as_facts(change: Change, numbered: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
@@ -162,16 +158,6 @@ def _load_time(change: Change) -> Column:
     return F.lit(change.started_at.isoformat()).cast("timestamp_ntz")
 
 
-def _insert(change: Change, dimension: str, rows: DataFrame) -> DataFrame:
-    stamped = rows.withColumn("created_at", _load_time(change))
-    return change.append(dimension, stamped.select(STAR_TABLES[dimension].names))
-
-
-def _new_products(snapshot: Snapshot, sales: DataFrame, position: Column) -> DataFrame:
-    after = last_key(snapshot, "dim_product", "product_id")
-    return dimensions.new_products(sales, snapshot.read("dim_product"), position, after)
-
-
 def _prepare(
     change: Change, sales: DataFrame, lineage: Sequence[str] = ()
 ) -> tuple[int, DataFrame]:
@@ -179,7 +165,7 @@ def _prepare(
     create_star_tables(change)
     after = last_key(change, "fact_sales", "sale_id")
     numbered = number_rows(loadable(sales, *lineage), dimensions.load_order(), "sale_id", after)
-    extend_dimensions(change, new_dimension_rows(change, numbered))
+    extend_dimensions(change, numbered)
     return after, numbered
 
 

@@ -1,7 +1,7 @@
 """Edits and repairs of a loaded warehouse. Each is one change: it applies whole or not at all."""
 
 import math
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import money_sum, or_zero
 from tallyhouse.operators import key_edits
-from tallyhouse.operators.dimensions import product_ids
+from tallyhouse.operators.dimensions import completed_days, placeholder_rows, product_ids
 from tallyhouse.operators.integrity import fingerprint
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import FACT_VALUES, FOREIGN_KEYS
+from tallyhouse.warehouse.loader import insert
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.workspace import concurrently, materialize
+from tallyhouse.workspace import concurrently, for_each, materialize
 
 REFUSED_REKEYS_TABLE = "refused_rekeys"
 TARGET_FILE_BYTES = 256 * 2**20
@@ -49,8 +50,8 @@ def delete_unused(warehouse: Warehouse, edits: dict[str, DataFrame]) -> DataFram
                 "outcome",
             )
 
-        reports = concurrently(warehouse.spark, *(partial(delete, key) for key in edits))
-    return reduce(DataFrame.union, reports)
+        reports = for_each(warehouse.spark, edits, delete)
+    return reduce(DataFrame.union, reports.values())
 
 
 def rekey(warehouse: Warehouse, edits: dict[str, DataFrame]) -> Rekeyed:
@@ -65,21 +66,14 @@ def rekey(warehouse: Warehouse, edits: dict[str, DataFrame]) -> Rekeyed:
             decided = key_edits.decide_rekeys(edits[key], change.read(FOREIGN_KEYS[key]), key)
             return materialize(decided, "rekeys")
 
-        decisions = concurrently(warehouse.spark, *(partial(decide, key) for key in edits))
+        decisions = for_each(warehouse.spark, edits, decide)
         facts, dimensions, refusals = change.read("fact_sales"), {}, []
-        for key, decided in zip(edits, decisions, strict=True):
+        for key, decided in decisions.items():
             accepted = decided.where("refusal IS NULL")
             facts = key_edits.remap_key(facts, key, accepted)
             name = FOREIGN_KEYS[key]
             dimensions[name] = key_edits.remap_key(change.read(name), key, accepted)
-            refusals.append(
-                decided.where("refusal IS NOT NULL").select(
-                    F.lit(key.removesuffix("_id")).alias("dimension"),
-                    F.col("old_key").cast("string"),
-                    F.col("new_key").cast("string"),
-                    "refusal",
-                )
-            )
+            refusals.append(key_edits.refused_rekeys(decided, key))
         refused = reduce(DataFrame.union, refusals)
         tables = {"fact_sales": facts, REFUSED_REKEYS_TABLE: refused, **dimensions}
         written = change.replace_all(tables)
@@ -145,6 +139,30 @@ def merge_duplicate_products(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def adopt_orphans(warehouse: Warehouse) -> DataFrame:
+    """Give every fact key without a parent a placeholder row, so that reports count its sales.
+
+    Returns the ``key_column`` and ``key_value`` of each added row.
+    """
+    with warehouse.change() as change:
+
+        def adopt(key: str) -> DataFrame:
+            dimension = FOREIGN_KEYS[key]
+            rows = placeholder_rows(change.read("fact_sales"), change.read(dimension), key)
+            return insert(change, dimension, rows).select(
+                F.lit(key).alias("key_column"), F.col(key).cast("string").alias("key_value")
+            )
+
+        added = for_each(warehouse.spark, FOREIGN_KEYS, adopt)
+    return reduce(DataFrame.union, added.values())
+
+
+def complete_calendar(warehouse: Warehouse) -> DataFrame:
+    """Fill in the attributes that stored days lack, which loads never do. Returns the days."""
+    with warehouse.change() as change:
+        return change.replace("dim_date", completed_days(change.read("dim_date")))
+
+
 def compact_facts(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the facts into files of about the target size, clustered by date and status.
 

@@ -12,7 +12,6 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,7 @@ from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.schemas import STAR_TABLES
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.star import Star
-from tallyhouse.workspace import concurrently
+from tallyhouse.workspace import for_each
 
 # Readers apply upserts on the fly; beyond this many, the table is rewritten with them applied.
 MAX_PENDING_UPSERTS = 32
@@ -128,8 +127,7 @@ class Change(Snapshot):
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
-        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
-        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
+        return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
     def upsert(
         self, name: str, rows: DataFrame, key: str, remove: Column | None = None

@@ -1,7 +1,7 @@
 """Room for intermediate results, on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
@@ -46,13 +46,6 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """``materialize`` several tables side by side, each under its name."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = (partial(materialize, rows, name) for name, rows in tables.items())
-    return dict(zip(tables, concurrently(spark, *writes), strict=True))
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, and return their results in order.
 
@@ -61,3 +54,11 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps) or 1) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
+
+
+def for_each(
+    spark: SparkSession, names: Collection[str], step: Callable[[str], Any]
+) -> dict[str, Any]:
+    """Run a step for each name ``concurrently``, and return the results by name."""
+    results = concurrently(spark, *(partial(step, name) for name in names))
+    return dict(zip(names, results, strict=True))

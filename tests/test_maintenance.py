@@ -99,3 +99,10 @@ def test_a_refresh_merges_only_new_facts_and_can_be_repeated(spark, warehouse):
     assert refresh(*old) == [(january, 10, 0), (march, 10, 0)]
     assert refresh(*old, (1, 2)) == refresh(*old, (1, 2)) == [(january, 20, 1), (march, 10, 0)]
     assert refresh((3, 3)) == [(january, 20, 0), (march, 20, 1)]
+
+
+def test_adopted_facts_have_parents_and_stay_apart(spark, odd_dir, tmp_path, warehouse):
+    jobs.adopt_orphan_facts(spark, odd_dir, output=str(tmp_path))
+    assert integrity.orphan_keys(warehouse.star()).isEmpty()
+    products = maintenance.merge_duplicate_products(warehouse)
+    assert (1000, "unknown 1000") in tuples(products, "product_id", "item_description")

@@ -40,6 +40,8 @@ def test_a_reader_keeps_its_version_during_a_rewrite(spark, warehouse):
     assert rows_of(before) == [("a", 1)]
     assert rows_of(written) == [("a", 2, True)]
     assert rows_of(warehouse.read("stock")) == [("a", 2)]
+    (unused,) = warehouse.unused_folders()
+    assert all(unused in path for path in before.inputFiles())
 
 
 def test_the_later_of_two_writers_is_refused(spark, warehouse):
