@@ -54,7 +54,7 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
         skip_loaded=args.skip_loaded,
         keep_extra_columns=args.keep_extra_columns,
     )
-    run.profile.show(SHOWN_ROWS, truncate=False)
+    run.profile.orderBy("column_name").show(SHOWN_ROWS, truncate=False)
     print(f"Loaded {run.facts.count()} sales; rejected {run.rejected.count()} records.")
     if args.db:
         Database(args.db).publish(Warehouse(spark, args.warehouse).star())
@@ -110,7 +110,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
-    return Database(args.db).read_star(spark) if args.db else Warehouse(spark, args.warehouse).star()
+    if args.db:
+        return Database(args.db).read_star(spark)
+    return Warehouse(spark, args.warehouse).star()
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

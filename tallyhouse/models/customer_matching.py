@@ -75,7 +75,8 @@ def match_customers(
     spelling = ["customer_id", "name_key"]
     scored = candidates.withColumn("confidence", probability(model, _features()))
     likely = scored.where(F.col("confidence") >= threshold)
-    chosen = materialize(first_per_key(likely, spelling, [F.desc("confidence"), "master_id"]), "best")
+    best = first_per_key(likely, spelling, [F.desc("confidence"), "master_id"])
+    chosen = materialize(best, "customer-matches")
     # An id whose main name was matched elsewhere takes along the records that chose it.
     moved = chosen.where("is_main_name AND NOT by_id")
     ends = follow_links(moved.selectExpr("customer_id AS node", "master_id AS target"))

@@ -87,7 +87,7 @@ def remap_key(rows: DataFrame, key: str, mapping: DataFrame) -> DataFrame:
 
 
 def resolve_chains(edits: DataFrame, key: str) -> DataFrame:
-    """Where each renumbered key ends up, after how many ``hops``, or whether its chain ``loops``."""
+    """Where each renumbered key ends up and after how many ``hops``, unless its chain ``loops``."""
     ends = follow_links(latest_rekeys(edits, key).toDF("node", "target"))
     return ends.select(
         F.col("node").alias(key),

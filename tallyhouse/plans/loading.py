@@ -57,7 +57,8 @@ def upsert_facts(spark: SparkSession, data_dir: str, output: str | None = None)
     return (
         warehouse.read("fact_sales")
         .join(updated.selectExpr("sale_id", "true AS is_updated"), "sale_id", "left")
-        .select("sale_id", "invoice_id", *FACT_VALUES, outcome.otherwise("unchanged").alias("outcome"))
+        .withColumn("outcome", outcome.otherwise("unchanged"))
+        .select("sale_id", "invoice_id", *FACT_VALUES, "outcome")
     )
 
 

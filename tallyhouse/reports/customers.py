@@ -77,7 +77,8 @@ def statements(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
     lines = (
         facts.where("customer_id IS NOT NULL")
         .join(dim_date, "date_id", "left")
-        .select("sale_id", "customer_id", "full_date", total, is_unpaid(F.col("status")).alias("due"))
+        .withColumn("due", is_unpaid(F.col("status")))
+        .select("sale_id", "customer_id", "full_date", "total", "due")
     )
     running = with_running(
         lines,

@@ -118,7 +118,7 @@ def version_history(raw: DataFrame) -> DataFrame:
     fields = F.struct(*TRACKED_FIELDS)
     versions = clean_fields(lookup(raw, repeated, "invoice_id", "inner"))
     history = with_running(
-        materialize(versions.select("row_id", "invoice_id", "versions", *TRACKED_FIELDS), "versions"),
+        materialize(versions.drop("batch_no", "sent_at", "remarks"), "versions"),
         ["invoice_id"],
         ["row_id"],
         sums={"version_no": F.lit(1)},

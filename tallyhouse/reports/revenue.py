@@ -166,7 +166,8 @@ def product_trends(sales: DataFrame, min_months: int = 3) -> DataFrame:
     return (
         products.withColumn("months", last_month - F.col("first_month") + 1)
         .where(n >= max(min_months, 2))
-        .select("product_id", "months", "revenue", slope.alias("slope"), intercept.alias("intercept"))
+        .withColumns({"slope": slope, "intercept": intercept})
+        .select("product_id", "months", "revenue", "slope", "intercept")
     )
 
 

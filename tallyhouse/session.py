@@ -16,7 +16,9 @@ SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """The active session or a new one. Without ``master``, ``spark-submit`` decides where."""
     builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -58,9 +58,17 @@ class Folder:
             stream.write(bytearray(text.encode()))
         self.move(draft, name)
 
-    def new_temporary_child(self, label: str) -> str:
-        """Make a folder under a name never used before. It goes when the application ends."""
-        child = self._child(f"{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(Folder):
+    """A folder made here, under a name never used before. It lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+        self.location: str = self._path.toString()
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)

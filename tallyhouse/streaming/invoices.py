@@ -72,7 +72,8 @@ def load_star(
         if had_facts:
             kept = {name: F.col("held")[name] for name in ("sale_id", "created_at")}
             restated = sales.where("held IS NOT NULL").withColumns(kept)
-            change.upsert("fact_sales", loader.as_facts(change, restated, _VERSION.names), "sale_id")
+            facts = loader.as_facts(change, restated, _VERSION.names)
+            change.upsert("fact_sales", facts, "sale_id")
 
     return into_warehouse(raw, warehouse, "fact_sales", load)
 

@@ -26,7 +26,8 @@ def track_monthly_sales(
     def publish(change: Change, daily: DataFrame) -> None:
         change.replace(MONTHLY_TABLE, metrics.days_into_months(daily, dim_date))
 
-    return into_warehouse(metrics.sales_by_day(facts), warehouse, MONTHLY_TABLE, publish, "complete")
+    by_day = metrics.sales_by_day(facts)
+    return into_warehouse(by_day, warehouse, MONTHLY_TABLE, publish, "complete")
 
 
 def track_top_customers(
@@ -53,7 +54,7 @@ def track_intake_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     """Keep the table ``intake_quality``: the rows sent on each day, and their defects."""
 
     def publish(change: Change, days: DataFrame) -> None:
-        change.replace(QUALITY_TABLE, days)
+        change.replace(QUALITY_TABLE, days.repartition(F.year("sent_day")))
 
     defects = count_defects(raw, F.col("sent_at").cast("date").alias("sent_day"))
     return into_warehouse(defects, warehouse, QUALITY_TABLE, publish, "complete")

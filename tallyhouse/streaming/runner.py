@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.warehouse.store import Change, Warehouse
-from tallyhouse.workspace import concurrently, scratch_folder
+from tallyhouse.workspace import concurrently, scratch_folder, scratch_scope
 
 REPLAY_PIECES = 3
 FEWEST_FILE_ROWS = 10_000
@@ -41,7 +41,7 @@ def into_warehouse(
     mark = f"last_piece_of_{name}"
 
     def apply_once(piece: DataFrame, number: int) -> None:
-        with warehouse.change() as change:
+        with scratch_scope(), warehouse.change() as change:
             if number > change.marks.get(mark, -1):
                 apply(change, piece)
                 change.marks[mark] = number

@@ -1,18 +1,22 @@
 """Room for intermediate results, on storage that outlives any executor."""
 
 import tempfile
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -32,7 +36,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder, kept until the application ends."""
-    return Folder(spark, shared_folder(spark)).new_temporary_child(label)
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    return folder.location
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as long-lived jobs should."""
+    made: list[TemporaryFolder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -52,7 +72,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     All steps have ended by the time this returns or raises the first one's error.
     """
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [step.result() for step in started]
 
 

@@ -12,12 +12,10 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = start_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Tests run many short jobs, for which the JVM's quick compiler is enough.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )

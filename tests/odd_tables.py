@@ -25,7 +25,8 @@ DATES += ["2024-01-05", "2024/3/9 10:30", "20240212", "20.01.2024", "Jan-05-2024
 IDS = [None, "", " nan ", "c-1", "C-2", "C-3 ", "C-4", "c-5", "0006", "K" * 51]
 NAMES = [None, "", " ", "NaN", "Unknown", "Ana", f"{NBSP}ANA\t", "Anna", "José", f"Jose{ACUTE}"]
 NAMES += ["Жук", "📦 sa", "n" * 201, 'El "Sol", S.A.', "back\\slash"]
-ITEMS = [None, " ", "nan", "NAN", "unknown", "Caño", "caño", "CANO", ' Tubo 2", largo ', "a\nb", "N/A"]
+ITEMS = [None, " ", "nan", "NAN", "unknown", "Caño", "caño", "CANO"]
+ITEMS += [' Tubo 2", largo ', "a\nb", "N/A"]
 QUANTITIES = [None, "1", "2", "2.9", "-3", "dos", "1e1", "7790001234567", " 4 ", "0", "2000000000"]
 AMOUNTS = [None, "0", "$5", "5.00", "USD 50", "12,50", "0.125", "-7.5", "1e2", "(5)", "0.4"]
 AMOUNTS += ["9999999999.995", "99999999999.99", "2000000000000015", "5.01"]
@@ -86,7 +87,8 @@ def _fields(rng: random.Random) -> tuple:
 
 
 def _raw_invoices(rng: random.Random) -> list[tuple]:
-    messages = [(START + datetime.timedelta(days=rng.randrange(0, 90, 5)), *_fields(rng)) for _ in range(400)]
+    times = (START + datetime.timedelta(days=rng.randrange(0, 90, 5)) for _ in range(400))
+    messages = [(sent_at, *_fields(rng)) for sent_at in times]
     messages += rng.choices(messages, k=150)
     row_ids = rng.sample(range(-1000, 2**40), len(messages))
     return [(n, rng.choice([1, 2, 5]), *message) for n, message in zip(row_ids, messages)]
@@ -97,7 +99,10 @@ def _invoice_csv(rng: random.Random) -> list[tuple]:
         texts = [field or "" for field in fields]
         must_quote = [text.startswith('"') or "," in text or "\n" in text for text in texts]
         quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
-        return ",".join(q if m or rng.random() < 0.2 else t for t, q, m in zip(texts, quoted, must_quote))
+        return ",".join(
+            safe if must or rng.random() < 0.2 else text
+            for text, safe, must in zip(texts, quoted, must_quote)
+        )
 
     def data(count: int, width: int) -> list[str]:
         widths = rng.choices([width, width - 2, width + 1], [10, 1, 1], k=count)

@@ -52,9 +52,9 @@ def test_known_date_formats(spark):
 
 
 def test_dates_agree_with_the_plain_rules(spark):
-    fields = ["0", "1", "02", "12", "13", "29", "31", "32", "76", "024", "0024", "2024", "feb", "AUGUST", "sept", ""]
+    fields = ["", *"0 1 02 12 13 29 31 32 76 024 0024 2024 feb AUGUST sept".split()]
     texts = {sep.join(three) for three in itertools.product(fields, repeat=3) for sep in ("-", "")}
-    texts |= scrambles(["1", "12", "2024", "-", "/", ".", "T", " ", "\t", "Oct", "٣", "1/2/3"], 9000, 7)
+    texts |= scrambles([*"1-/.T \t٣", "12", "2024", "Oct", "1/2/3"], 9000, 7)
     expected = {t: (plain_rules.read_date(t), plain_rules.read_date(t, legacy=True)) for t in texts}
     assert cleaned(spark, "issue_date", texts, "issue_date", "legacy_date") == expected
 

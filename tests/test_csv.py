@@ -16,7 +16,10 @@ from tests.support import frame, in_order, rows_of, settings
 
 
 def split_every(spark, size):
-    limits = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "0"}
+    limits = {
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.files.openCostInBytes": "0",
+    }
     return settings(spark, limits)
 
 
@@ -28,7 +31,8 @@ def random_csv(rng, records):
     def field():
         if rng.random() < 0.5:
             return "x" + random_text(rng, 'añ"\\ ', 4)
-        return '"x' + random_text(rng, ["a", ",", '""', "\n", "\n", "\r\n"], rng.choice([6, 90])) + '"'
+        inner = random_text(rng, ["a", ",", '""', "\n", "\n", "\r\n"], rng.choice([6, 90]))
+        return f'"x{inner}"'
 
     endings = ["\n", "\r\n", "\n\n"]
     return "".join(f"{field()},{field()},{field()}{rng.choice(endings)}" for _ in range(records))

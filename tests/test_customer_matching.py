@@ -30,14 +30,16 @@ def test_each_kind_of_record_finds_its_firm_without_any_training_invoices(spark)
     ]
     rows = [(given, name) for given, name, count, _ in cases for _ in range(count)]
     exported = clean_fields(frame(spark, "customer_id string, customer_name string", rows))
-    matches = match_customers(exported, frame(spark, DIM_CUSTOMER, stored), frame(spark, FACT_SALES, []))
+    no_facts = frame(spark, FACT_SALES, [])
+    matches = match_customers(exported, frame(spark, DIM_CUSTOMER, stored), no_facts)
     assert sorted(tuples(matches, "customer_id", "customer_name", "master_id")) == sorted(
         (given or derived_id(name), name, master) for given, name, _, master in cases
     )
 
 
 def test_held_out_invoices_are_matched_to_the_customers_of_their_facts(spark, large_dir):
-    raw, customers, facts = read_tables(spark, large_dir, "raw_invoices", "dim_customer", "fact_sales")
+    tables = ("raw_invoices", "dim_customer", "fact_sales")
+    raw, customers, facts = read_tables(spark, large_dir, *tables)
     exported = clean_fields(raw)
     is_held_out = F.xxhash64("invoice_id") > 0
     visible = facts.withColumn("invoice_id", F.when(~is_held_out, F.col("invoice_id")))
@@ -53,6 +55,5 @@ def test_held_out_invoices_are_matched_to_the_customers_of_their_facts(spark, la
     rows, wrong_before, wrong_after = judged.selectExpr(
         "count(*)", "count_if(customer_id <> true_id)", "count_if(master_id <> true_id)"
     ).first()
-    print(rows, wrong_before, wrong_after)
     assert rows > 1000
     assert wrong_after < 0.03 * rows and wrong_after < 0.2 * wrong_before

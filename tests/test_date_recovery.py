@@ -25,7 +25,9 @@ def test_each_method(spark):
         "45292.75": ("2024-01-01", "spreadsheet_day"),
         "2024-02-30": ("2024-02-29", "month_end"),
         "31/04/2024": ("2024-04-30", "month_end"),
-        **dict.fromkeys(["sin fecha", "0000-00-00", "99999", "9" * 30, "?"], (None, "unrecoverable")),
+        **dict.fromkeys(
+            ["sin fecha", "0000-00-00", "99999", "9" * 30, "?"], (None, "unrecoverable")
+        ),
     }
     assert recovered(spark, [*expected, None, " ", "2024-01-05"]) == expected
 

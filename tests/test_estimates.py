@@ -23,7 +23,8 @@ def about(count):
 
 def test_distinct_values(spark, data_dir):
     query = """
-        SELECT column_name, coalesce(CAST(batch_no AS TEXT), 'all'), count(value), count(DISTINCT value)
+        SELECT column_name, coalesce(CAST(batch_no AS TEXT), 'all'),
+               count(value), count(DISTINCT value)
         FROM source GROUP BY column_name, ROLLUP (batch_no)"""
     expected = [(*row[:3], about(row[3])) for row in sorted(exact(data_dir, query, "raw_cells"))]
     assert sorted(tuples(profiling.profile_distinct_approx(spark, data_dir))) == expected
@@ -43,7 +44,9 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_ticket_percentiles(spark, data_dir):
-    query = "SELECT month_start, list(total ORDER BY total) FROM source WHERE total NOTNULL GROUP BY 1"
+    query = """
+        SELECT month_start, list(total ORDER BY total)
+        FROM source WHERE total IS NOT NULL GROUP BY month_start"""
     months = dict(exact(data_dir, query, "dated_sales"))
     found = tuples(analysis.ticket_percentiles_approx(spark, data_dir))
     assert {row[:2] for row in found} == {(month, len(totals)) for month, totals in months.items()}
@@ -57,8 +60,10 @@ def test_buyers_and_debtors(spark, data_dir):
     query = """
         SELECT period, sum(if(unpaid, amount, 0)), count(DISTINCT customer_id),
                count(DISTINCT customer_id) FILTER (unpaid)
-        FROM (SELECT *, lower(status) NOT IN ('paid', 'pagado', 'completado', 'completed') AS unpaid,
-                     unnest([strftime(full_date, '%Y-%m'), strftime(full_date, '%Y'), 'all']) AS period
+        FROM (SELECT *,
+                     lower(status) NOT IN ('paid', 'pagado', 'completado', 'completed') AS unpaid,
+                     strftime(full_date, '%Y-%m') AS month,
+                     unnest([month, month[1:4], 'all']) AS period
               FROM source)
         GROUP BY period ORDER BY period"""
     expected = [(*row[:2], *map(about, row[2:])) for row in exact(data_dir, query, "dated_sales")]

@@ -45,7 +45,8 @@ def test_one_edit_pairs_equal_those_found_by_comparing_all(spark):
     rng = random.Random(6)
     texts = {"".join(rng.choices("ab ñ📦", k=rng.randint(1, 5))) for _ in range(400)}
     long = "".join(rng.choices("abc", k=700))
-    texts |= {long, *(long[:n] + edit + long[n + 1 :] for n in (0, 63, 64, 350, 699) for edit in ("", "z", "zz"))}
+    for place, edit in itertools.product([0, 63, 64, 349, 350, 699], ["", "z", "zz"]):
+        texts |= {long, long[:place] + edit + long[place + 1 :]}
     texts |= {"a" * n for n in range(60, 70)}
 
     def one_apart(a, b):

@@ -50,7 +50,8 @@ def test_a_second_load_continues_the_keys_and_keeps_stored_names(warehouse, load
         (4, "R-11", "third", 4, 20260201),
         (5, "R-2", "first name", 2, 20260102),
     ]
-    assert (3, "unknown") in rows_of(warehouse.read("dim_product"), "product_id", "item_description")
+    products = rows_of(warehouse.read("dim_product"), "product_id", "item_description")
+    assert (3, "unknown") in products
 
 
 def test_everything_in_a_load_has_one_time(warehouse, load):

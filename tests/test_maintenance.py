@@ -36,7 +36,9 @@ def test_exactly_the_deleted_keys_are_gone(spark, odd_dir, tmp_path, warehouse,
     assert orphans(warehouse.star()) == orphans(stored)
 
 
-def test_renumbering_keeps_keys_unique_and_parents_known(spark, odd_dir, tmp_path, warehouse, stored):
+def test_renumbering_keeps_keys_unique_and_parents_known(
+    spark, odd_dir, tmp_path, warehouse, stored
+):
     facts = jobs.cascade_key_update(spark, odd_dir, output=str(tmp_path))
     assert not facts.where("was_changed").isEmpty()
     assert len(keys(warehouse.star())) == len(keys(stored))
@@ -68,7 +70,8 @@ def test_compaction_leaves_few_files_with_separate_dates(fragmented, stored):
     third = fragmented.snapshot().size("fact_sales") // 3 + 1
     facts = maintenance.compact_facts(fragmented, target_file_bytes=third)
     assert rows_of(facts) == rows_of(stored.fact_sales)
-    files = [pq.read_table(path, columns=["date_id", "status"]) for path in sorted(facts.inputFiles())]
+    paths = sorted(facts.inputFiles())
+    files = [pq.read_table(path, columns=["date_id", "status"]) for path in paths]
     layout = [tuple(row.values()) for row in itertools.chain(*(f.to_pylist() for f in files))]
     assert len(files) == 3 and layout == in_order(layout)
 
@@ -89,7 +92,11 @@ def test_a_refresh_merges_only_new_facts_and_can_be_repeated(spark, warehouse):
 
     def refresh(*facts):
         rows = [
-            {"date_id": day, "total": Decimal(10), "created_at": night and datetime.datetime(2025, 4, night)}
+            {
+                "date_id": day,
+                "total": Decimal(10),
+                "created_at": night and datetime.datetime(2025, 4, night),
+            }
             for day, night in facts
         ]
         summary = refresh_monthly_summary(warehouse, frame(spark, FACT_SALES, rows), days)

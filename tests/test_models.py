@@ -47,7 +47,8 @@ def test_the_forecast_learns_the_week_and_ignores_outliers_and_later_sales(spark
     later = [("a", CUTOFF + datetime.timedelta(3), Decimal(77777))]
 
     def forecast(sales):
-        return rows_of(forecast_revenue(frame(spark, SALES, sales), CUTOFF), "full_date", "forecast")
+        result = forecast_revenue(frame(spark, SALES, sales), CUTOFF)
+        return rows_of(result, "full_date", "forecast")
 
     predicted = forecast(history)
     assert all(value == pytest.approx(usual(day), rel=0.05, abs=1) for day, value in predicted)

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -32,11 +33,29 @@ def test_numbers_without_an_order_are_still_consecutive(entries):
     assert rows_of(numbered, "number") == list(zip(range(-4, 596)))
 
 
+def test_numbers_are_whole_when_every_writing_task_fails_once(entries):
+    @F.udf("boolean")
+    def is_retry(moment):
+        attempt = TaskContext.get().attemptNumber()
+        if attempt == 0 and moment % 50 == 49:
+            raise OSError("executor lost")
+        return attempt > 0
+
+    flaky = entries.repartitionByRange("moment").withColumn("retried", is_retry("moment"))
+    numbered = number_rows(flaky, ["moment"], "number")
+    expected = [(moment, moment + 1, True) for moment in range(600)]
+    assert rows_of(numbered, "moment", "number", "retried") == expected
+
+
 @pytest.mark.parametrize("group", [["account"], []])
 def test_running_values_equal_those_of_a_plain_window(entries, group):
     amount = F.col("amount")
     running = with_running(
-        entries, group, ["moment"], sums={"line": F.lit(1), "sum": amount}, previous={"last": amount}
+        entries,
+        group,
+        ["moment"],
+        sums={"line": F.lit(1), "sum": amount},
+        previous={"last": amount},
     )
     window = Window.partitionBy(*group).orderBy("moment")
     plain = entries.select(

@@ -93,7 +93,7 @@ def test_the_length_of_the_ranking_is_a_parameter(spark, odd_dir):
 def test_the_feed_replaces_its_json_records(spark, odd_dir, empty_dir, tmp_path):
     publishing.report_feed(spark, odd_dir, output=str(tmp_path))
     publishing.report_feed(spark, empty_dir, output=str(tmp_path))
-    lines = [line for part in tmp_path.glob("*/part-*.json") for line in part.read_text().splitlines()]
+    lines = "".join(part.read_text() for part in tmp_path.glob("*/part-*.json")).splitlines()
     assert list(map(json.loads, lines)) == [{"pending_total": 0, "debtors": 0}]
 
 

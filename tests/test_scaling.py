@@ -74,7 +74,8 @@ def test_versions_of_an_invoice_are_dropped_before_the_shuffle(spark, small_dir,
 
 
 def test_only_the_needed_columns_are_read(spark, small_dir, explain):
-    assert "struct<date_id:bigint,total:decimal(12,2)>" in explain(metrics.sales_by_month(spark, small_dir))
+    monthly = explain(metrics.sales_by_month(spark, small_dir))
+    assert "struct<date_id:bigint,total:decimal(12,2)>" in monthly
     dates = explain(cleaning.clean_sales(spark, small_dir).select("issue_date"))
     assert "struct<row_id:bigint,invoice_id:string,issue_date:string>" in dates
 

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import workspace
+from tallyhouse.sources.filesystem import Folder
 from tallyhouse.warehouse import store
 from tallyhouse.warehouse.store import Warehouse
 from tests.support import frame, rows_of, settings
@@ -63,6 +64,17 @@ def test_upserts_behave_like_a_dict_before_and_after_they_are_folded(spark, ware
         assert rows_of(warehouse.read("stock")) == sorted(expected.items())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    def new_folder():
+        return Folder(spark, workspace.scratch_folder(spark, "test"))
+
+    outer = new_folder()
+    with workspace.scratch_scope():
+        inner = [new_folder(), *workspace.concurrently(spark, new_folder)]
+        assert all(folder.exists() for folder in inner)
+    assert outer.exists() and not any(folder.exists() for folder in inner)
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     lenient = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, lenient), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -66,7 +66,8 @@ def test_each_message_passes_once(spark, odd_dir, rough_replay):
 def test_the_streamed_star_holds_the_clean_sales(spark, odd_dir, rough_replay, tmp_path, warehouse):
     facts = streams.stream_load_star(spark, odd_dir, output=str(tmp_path))
     fixed = ["row_id", "invoice_id", "customer_id", "item_description", "qty", "total", "status"]
-    clean = f"SELECT {', '.join(fixed)}, issue_date AS full_date FROM ({expected_sql('clean_sales')})"
+    sales = expected_sql("clean_sales")
+    clean = f"SELECT {', '.join(fixed)}, issue_date AS full_date FROM ({sales})"
     assert_matches_sql(facts.select(*fixed, "full_date"), clean, odd_dir)
 
     star = warehouse.star()
