@@ -76,9 +76,13 @@ def resolve_date(fields: Column, policy: DatePolicy = "iso", pivot: int = PIVOT_
     if policy == "legacy":
         swapped = year_first & numeric & (c <= 12)
         month, day = F.when(swapped, c).otherwise(month), F.when(swapped, b).otherwise(day)
+    return try_make_date(full_year(year, pivot), month, day)
+
+
+def full_year(year: Column, pivot: int = PIVOT_YEAR) -> Column:
+    """The year with its century, if it lacks one: from 50 years before the pivot to 49 after."""
     earliest = pivot - 50
-    full_year = F.when(year < 100, F.pmod(year - earliest, 100) + earliest).otherwise(year)
-    return try_make_date(full_year, month, day)
+    return F.when(year < 100, F.pmod(year - earliest, 100) + earliest).otherwise(year)
 
 
 def try_make_date(year: Column, month: Column, day: Column) -> Column:

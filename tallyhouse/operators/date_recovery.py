@@ -1,12 +1,12 @@
 """A second reading of the issue dates that cleaning rejects.
 
-These readings are proposals for review, so they stay apart from cleaning and name their method.
+These readings are proposals, so they stay apart from cleaning and name their method.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import ENGLISH_MONTHS, try_make_date
+from tallyhouse.functions.dates import ENGLISH_MONTHS, full_year, try_make_date
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.cleaning import clean_fields
 
@@ -34,37 +34,41 @@ _FILLER = (
 )
 
 
-def _reading(words: Column) -> Column:
+def _reading(words: Column, sent_on: Column) -> Column:
     """The first ``method`` by which a text's words and numbers make a date, with that ``day``."""
     months = F.create_map(*(F.lit(item) for pair in MONTH_NUMBERS.items() for item in pair))
-    count = F.size(words)
+    one, two, three = (F.size(words) == count for count in (1, 2, 3))
 
     def number(place: int, digits: str) -> Column:
         word = F.get(words, place)
         return F.when(word.rlike(f"^{digits}$"), word.cast("int"))
 
+    def last_by_sending(month: Column, day: Column) -> Column:
+        this_year, year_before = (try_make_date(F.year(sent_on) - n, month, day) for n in (0, 1))
+        return F.when(this_year <= sent_on, this_year).otherwise(year_before)
+
     year = [number(place, r"[12]\d{3}") for place in range(3)]
     small = [number(place, r"\d\d?") for place in range(3)]
     name = [F.try_element_at(months, F.get(words, place)) for place in range(2)]
     month = [F.coalesce(name[place], small[place]) for place in range(2)]
-    serial, first = number(0, r"\d{5}"), F.lit(1)
-    is_serial = serial.between(*SPREADSHEET_DAYS) & ((count == 1) | F.get(words, 1).rlike(r"^\d"))
+    last_as_year, first = F.coalesce(year[2], full_year(small[2])), F.lit(1)
+    serial = number(0, r"\d{5}")
+    is_serial = serial.between(*SPREADSHEET_DAYS) & (one | two & F.get(words, 1).rlike(r"^\d"))
 
     readings = [
-        ("spelled_out", count == 3, try_make_date(year[2], name[1], small[0])),
-        ("spelled_out", count == 3, try_make_date(year[2], name[0], small[1])),
-        ("spelled_out", count == 3, try_make_date(year[0], name[1], small[2])),
-        ("loose_separators", count == 3, try_make_date(year[0], small[1], small[2])),
-        ("loose_separators", count == 3, try_make_date(year[2], small[1], small[0])),
-        ("loose_separators", count == 3, try_make_date(year[2], small[0], small[1])),
-        ("day_before_month", count == 3, try_make_date(year[0], small[2], small[1])),
-        ("month_only", count == 2, try_make_date(year[0], month[1], first)),
-        ("month_only", count == 2, try_make_date(year[1], month[0], first)),
-        ("spreadsheet_day", (count <= 2) & is_serial, F.date_add(F.lit(SPREADSHEET_EPOCH), serial)),
+        ("spelled_out", three, try_make_date(last_as_year, name[1], small[0])),
+        ("spelled_out", three, try_make_date(last_as_year, name[0], small[1])),
+        ("spelled_out", three, try_make_date(year[0], name[1], small[2])),
+        ("loose_separators", three, try_make_date(year[0], small[1], small[2])),
+        ("loose_separators", three, try_make_date(year[2], small[1], small[0])),
+        ("loose_separators", three, try_make_date(year[2], small[0], small[1])),
+        ("day_before_month", three, try_make_date(year[0], small[2], small[1])),
+        ("spreadsheet_day", is_serial, F.date_add(F.lit(SPREADSHEET_EPOCH), serial)),
+        ("day_missing", two, try_make_date(year[0], month[1], first)),
+        ("day_missing", two, try_make_date(year[1], month[0], first)),
+        ("year_missing", two, last_by_sending(month[1], small[0])),
+        ("year_missing", two, last_by_sending(month[0], small[1])),
     ]
-    for year_at, day_at in ((0, 2), (2, 0)):
-        month_end = F.last_day(try_make_date(year[year_at], month[1], first))
-        readings.append(("month_end", (count == 3) & small[day_at].between(29, 31), month_end))
     candidates = [
         F.struct(F.lit(method).alias("method"), F.when(applies, day).alias("day"))
         for method, applies, day in readings
@@ -75,27 +79,30 @@ def _reading(words: Column) -> Column:
 def recover_dates(raw: DataFrame) -> DataFrame:
     """One row per raw row that has a date text which cleaning cannot read.
 
-    ``recovered_date`` is null where the ``method`` is ``unrecoverable``. ``is_exact`` is false
-    where the day is a guess: the first for ``month_only``, and the last for ``month_end``, a day
-    such as 30 February. ``days_before_sent`` lets a reader judge whether the date is plausible.
+    ``recovered_date`` is null where the ``method`` is ``unrecoverable``, as for 30 February.
+    ``is_exact`` is false where a part is assumed: the first of the month for ``day_missing``, and
+    for ``year_missing`` the last such day by the time of sending. ``days_before_sent`` lets a
+    reader judge whether the date is plausible.
     """
     written = F.col("written_date")
+    # Behind a generator, the filter uses the cleaned date instead of parsing it again.
     rejected = (
         clean_fields(raw.withColumn("written_date", F.col("issue_date")))
         .select("row_id", "sent_at", written, F.explode_outer(F.array("issue_date")).alias("read"))
         .where(F.isnull("read") & (strip(written) != ""))
     )
     text = F.regexp_replace(F.lower(written), _FILLER, " ")
+    sent_on = F.col("sent_at").cast("date")
     found, method = F.col("found.day"), F.col("found.method")
     return (
         rejected.withColumn("words", F.regexp_extract_all(text, F.lit(r"\d+|\p{L}+"), 0))
-        .withColumn("found", _reading(F.col("words")))
+        .withColumn("found", _reading(F.col("words"), sent_on))
         .select(
             "row_id",
             written,
             found.alias("recovered_date"),
             F.coalesce(method, F.lit("unrecoverable")).alias("method"),
-            (~method.isin("month_only", "month_end")).alias("is_exact"),
-            F.datediff(F.col("sent_at").cast("date"), found).alias("days_before_sent"),
+            (~method.isin("day_missing", "year_missing")).alias("is_exact"),
+            F.datediff(sent_on, found).alias("days_before_sent"),
         )
     )

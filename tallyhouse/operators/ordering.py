@@ -28,6 +28,7 @@ def number_rows(
         rows = rows.orderBy(*order)
     ids = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     sliced = materialize(rows.withColumns(ids), "numbered")
+    # One row per written partition is collected, whatever the number of rows.
     slices = sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect())
     starts = itertools.accumulate((size for _, _, size in slices), initial=after + 1)
     shifts = {index: start - first_id for (index, first_id, _), start in zip(slices, starts)}

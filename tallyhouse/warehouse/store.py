@@ -57,6 +57,7 @@ class Snapshot:
         return sum(Folder(self.spark, f"{self.root}/{f}").size() for f in self.folders(name))
 
     def read(self, name: str) -> DataFrame:
+        """The table's rows, with its upserts applied."""
         table = self._table(name)
         rows = self._scan(table["folders"], self._schema(name))
         if not table["upserts"]:
@@ -69,11 +70,12 @@ class Snapshot:
         return latest.drop("_turn", "_removed").unionByName(untouched)
 
     def star(self) -> Star:
+        """The four star tables, all of this version."""
         return Star(*map(self.read, STAR_TABLES))
 
     def _table(self, name: str) -> dict:
         if not self.has(name):
-            raise LookupError(f"There is no table {name} in {self.root}")
+            raise FileNotFoundError(f"There is no table {name} in {self.root}")
         return self.listing["tables"][name]
 
     def _schema(self, name: str) -> StructType:
@@ -153,14 +155,10 @@ class Change(Snapshot):
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         if not self.has(name):
             self.create(name, rows.schema)
-        given = {field.name: field.dataType for field in rows.schema}
-        casts = {
-            field.name: F.col(field.name).cast(field.dataType)
-            for field in self._schema(name)
-            if given.get(field.name, field.dataType).simpleString() != field.dataType.simpleString()
-        }
-        if casts:
-            rows = rows.withColumns(casts)
+        given = dict(rows.dtypes)
+        for field in self._schema(name):
+            if field.name in given and given[field.name] != field.dataType.simpleString():
+                rows = rows.withColumn(field.name, F.col(field.name).cast(field.dataType))
         folder = self._new_folder(name)
         rows.write.parquet(f"{self.root}/{folder}")
         return folder, self._scan([folder], rows.schema)

@@ -27,7 +27,10 @@ def arrow_table(schema: StructType, rows: Iterable) -> pa.Table:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in the order in which they come."""
-    table = (rows.select(*columns) if columns else rows).toArrow()
+    return _table_rows((rows.select(*columns) if columns else rows).toArrow())
+
+
+def _table_rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
@@ -64,11 +67,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     with duck(data_dir) as connection:
         expected = connection.sql(sql)
-        assert result.columns == expected.columns
-        assert_same_rows(tuples(result), expected.fetchall())
+        assert table.column_names == expected.columns
+        assert_same_rows(_table_rows(table), expected.fetchall())
 
 
 @contextmanager

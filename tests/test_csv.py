@@ -121,7 +121,7 @@ def test_any_text_survives_the_clean_export(spark, many_tasks, tmp_path):
 
 
 def test_an_export_does_not_replace_other_files(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+    (tmp_path / "part-00000.csv").write_text("keep")
+    with pytest.raises(FileExistsError, match="not an earlier export"):
         export_clean_csv(frame(spark, "row_id long, invoice_id string", []), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert (tmp_path / "part-00000.csv").read_text() == "keep"

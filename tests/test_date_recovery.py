@@ -7,7 +7,8 @@ from tests.support import frame, tuples
 
 
 def recovered(spark, texts):
-    raw = frame(spark, RAW_INVOICES, [{"issue_date": text} for text in texts])
+    sent_at = datetime.datetime(2026, 3, 10, 12)
+    raw = frame(spark, RAW_INVOICES, [{"issue_date": text, "sent_at": sent_at} for text in texts])
     rows = tuples(recover_dates(raw), "written_date", "recovered_date", "method")
     return {text: (day and day.isoformat(), method) for text, day, method in rows}
 
@@ -20,13 +21,15 @@ def test_each_method(spark):
         "2024 01 05": ("2024-01-05", "loose_separators"),
         "5 / 1 / 2024": ("2024-01-05", "loose_separators"),
         "2024-13-01": ("2024-01-13", "day_before_month"),
-        "2024-07": ("2024-07-01", "month_only"),
-        "julio 2024": ("2024-07-01", "month_only"),
+        "2024-07": ("2024-07-01", "day_missing"),
+        "julio 2024": ("2024-07-01", "day_missing"),
         "45292.75": ("2024-01-01", "spreadsheet_day"),
-        "2024-02-30": ("2024-02-29", "month_end"),
-        "31/04/2024": ("2024-04-30", "month_end"),
+        "5 Jan 24": ("2024-01-05", "spelled_out"),
+        "10/03": ("2026-03-10", "year_missing"),
+        "March 11": ("2025-03-11", "year_missing"),
         **dict.fromkeys(
-            ["sin fecha", "0000-00-00", "99999", "9" * 30, "?"], (None, "unrecoverable")
+            ["sin fecha", "0000-00-00", "2024-02-30", "99999", "9" * 30, "?"],
+            (None, "unrecoverable"),
         ),
     }
     assert recovered(spark, [*expected, None, " ", "2024-01-05"]) == expected

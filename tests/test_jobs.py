@@ -1,5 +1,6 @@
 """Every ready-made job against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tallyhouse import plans
 from tallyhouse.cli import jobs
 from tallyhouse.plans.expected import expected_sql
-from tests.support import assert_matches_sql, settings, tuples
+from tests.support import assert_matches_sql
 
 JOBS = jobs()
 WITH_SQL = [name for name in JOBS if (resources.files(plans) / "sql" / f"{name}.sql").is_file()]
@@ -28,17 +29,40 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def run_job(request, spark):
+    """Give a test its job's result. The jobs of one test function run side by side, for speed."""
+    pool, started = ThreadPoolExecutor(4), {}
+
+    def run(test, data_dir, settings=None):
+        if test not in started:
+            session = spark.newSession()
+            for setting in (settings or {}).items():
+                session.conf.set(*setting)
+            for item in request.session.items:
+                if item.function is test.function:
+                    job = JOBS[item.callspec.params["name"]]
+                    started[item] = pool.submit(lambda job=job: job(session, data_dir).toArrow())
+        return started[test].result()
+
+    yield run
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), expected_sql(name), small_dir)
+def test_sample_tables(request, run_job, small_dir, name):
+    assert_matches_sql(run_job(request.node, small_dir), expected_sql(name), small_dir)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_odd_tables_in_many_tasks_and_another_time_zone(spark, many_tasks, odd_dir, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(JOBS[name](spark, odd_dir), expected_sql(name), odd_dir)
+def test_odd_tables_in_many_tasks_and_another_time_zone(request, run_job, odd_dir, name):
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    assert_matches_sql(run_job(request.node, odd_dir, settings), expected_sql(name), odd_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(tuples(JOBS[name](spark, empty_dir))) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables(request, run_job, empty_dir, name):
+    assert len(run_job(request.node, empty_dir)) == ROWS_WITHOUT_INPUT.get(name, 0)
