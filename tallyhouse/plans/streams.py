@@ -15,7 +15,7 @@ from tallyhouse.schemas import INVOICE_FIELDS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.star import LABELLED_SALE
 from tallyhouse.streaming import intake, invoices, metrics
-from tallyhouse.streaming.runner import replay
+from tallyhouse.streaming.runner import replay, stateful_session
 from tallyhouse.warehouse.loader import QUARANTINE_TABLE
 from tallyhouse.warehouse.store import Warehouse
 
@@ -62,6 +62,7 @@ def stream_sales_by_month(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the count and total of each month's sales current while facts arrive."""
+    spark = stateful_session(spark)
     days = read_table(spark, data_dir, "dim_date")
     warehouse = _replayed(spark, data_dir, output, "fact_sales", metrics.track_monthly_sales, days)
     return warehouse.read(metrics.MONTHLY_TABLE)
@@ -71,6 +72,7 @@ def stream_top_customers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the ranking of the five top customers current while facts arrive."""
+    spark = stateful_session(spark)
     names = read_table(spark, data_dir, "dim_customer")
     warehouse = _replayed(spark, data_dir, output, "fact_sales", metrics.track_top_customers, names)
     return warehouse.read(metrics.RANKING_TABLE)
@@ -88,6 +90,7 @@ def stream_intake_quality(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep daily counts of arriving rows and of their defects."""
+    spark = stateful_session(spark)
     warehouse = _replayed(spark, data_dir, output, "raw_invoices", metrics.track_intake_quality)
     return warehouse.read(metrics.QUALITY_TABLE).select(
         "sent_day", "rows_in", "bad_dates", "imputed_totals", "derived_ids", "defaulted_statuses"

@@ -1,7 +1,7 @@
 """Streams that keep a metric current. Its sums live in Spark's state store.
 
 There are no watermarks: a row counts however late it is, and state grows only with the number
-of days or customers.
+of days or customers. Read their input in a ``runner.stateful_session``.
 """
 
 from pyspark.sql import DataFrame

@@ -17,6 +17,20 @@ REPLAY_PIECES = 3
 FEWEST_FILE_ROWS = 10_000
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session like the given one for a stream with state, which gets one partition per core.
+
+    Spark keeps a state store for each shuffle partition and saves every one after every piece,
+    so the thousands of partitions that suit a batch load would mostly save empty stores.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return session
+
+
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
