@@ -20,11 +20,11 @@ ENGLISH_MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
 
-_MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in ENGLISH_MONTHS) + ")"
+_WORD = "[A-Za-z]++"
 _NUMBER = r"(?:[1-9]\d{3}|\d{1,2})"
-_SEPARATED = rf"(?:{_NUMBER}[-/.](?:{_NUMBER}|{_MONTH})|{_MONTH}[-/.]{_NUMBER})[-/.]{_NUMBER}"
+_SEPARATED = rf"(?:{_NUMBER}[-/.](?:{_NUMBER}|{_WORD})|{_WORD}[-/.]{_NUMBER})[-/.]{_NUMBER}"
 _PACKED = r"[1-9]\d{7}|\d{6}"
-_DATE = rf"^{SPACES_PATTERN}((?i:{_SEPARATED}|{_PACKED}))(?: |T\d|{SPACES_PATTERN}\z)"
+_DATE = rf"^{SPACES_PATTERN}({_SEPARATED}|{_PACKED})(?: |T\d|{SPACES_PATTERN}\z)"
 
 
 def date_token(text: Column) -> Column:
@@ -36,15 +36,15 @@ def date_token(text: Column) -> Column:
 def date_fields(token: Column) -> Column:
     """The numbers ``a, b, c`` of a token, and ``named``: which of them was a month name, or 0.
 
-    An empty token gives zeros, which make no date.
+    An empty token, like a word that is no month, gives zeros, which make no date.
     """
-    abbreviations = F.lit(",".join(name[:3] for name in ENGLISH_MONTHS))
+    month_names = F.lit(",".join(f"{name[:3]},{name}" for name in ENGLISH_MONTHS))
 
     def field(if_separated: Column, if_packed: Column) -> Column:
         return F.when(token.contains("-"), if_separated).otherwise(if_packed)
 
     def number(text: Column) -> Column:
-        month = F.find_in_set(F.lower(F.substring(text, 1, 3)), abbreviations)
+        month = F.shiftright(F.find_in_set(F.lower(text), month_names) + 1, 1)
         starts_with_digit = text.between("0", ":")
         return F.coalesce(F.when(starts_with_digit, text.cast("int")), month)
 

@@ -81,8 +81,8 @@ def recover_dates(raw: DataFrame) -> DataFrame:
 
     ``recovered_date`` is null where the ``method`` is ``unrecoverable``, as for 30 February.
     ``is_exact`` is false where a part is assumed: the first of the month for ``day_missing``, and
-    for ``year_missing`` the last such day by the time of sending. ``days_before_sent`` lets a
-    reader judge whether the date is plausible.
+    for ``year_missing`` the last such day by the time of sending. ``days_before_sent`` shows
+    whether the date is plausible.
     """
     written = F.col("written_date")
     # Behind a generator, the filter uses the cleaned date instead of parsing it again.

@@ -1,7 +1,8 @@
 """Keeping one row per key.
 
 Every function here reduces each key to one row per task before the shuffle, so a key that holds
-much of the table costs no more than any other.
+much of the table costs no more than any other. Where Spark sorts to do so, a hash of the key goes
+first: ids share long prefixes, and the sort then seldom has to compare them.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,6 @@ def first_per_key(
     rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
 ) -> DataFrame:
     """The first row of each key in the given order, whole. Null is a key like any other."""
-    # Ids share long prefixes; with a hash in front, the sort seldom has to compare them.
     place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
@@ -28,7 +28,7 @@ def keep_last(rows: DataFrame, key: str = "invoice_id", order: str = "row_id") -
     """
     keyless_row = F.when(F.col(key).isNull(), F.col(order))
     return (
-        rows.groupBy(key, keyless_row)
+        rows.groupBy(F.xxhash64(key), key, keyless_row)
         .agg(
             F.max_by(F.struct(*map(quoted, rows.columns)), order).alias("last"),
             F.count("*").alias("versions"),

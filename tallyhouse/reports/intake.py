@@ -137,27 +137,39 @@ def version_history(raw: DataFrame) -> DataFrame:
 
 
 def number_gaps(invoice_ids: DataFrame) -> DataFrame:
-    """The ranges of numbers missing from each series of ids such as ``FA-0001-00000042``."""
-    text = F.col("text")
+    """The ranges of numbers missing from each series of ids such as ``FA-0001-00000042``.
+
+    Every 64 consecutive numbers are reduced to the bits of one integer before the shuffle.
+    """
+    text, number = F.col("text"), F.col("number")
     digits = F.substring_index(text, "-", -1)
-    numbers = (
+    blocks = (
         invoice_ids.select(F.upper(strip(F.col("invoice_id"))).alias("text"))
-        .where(text.rlike(r"(?s)^.+-\d{1,18}\z"))
         .select(
             F.left(text, F.length(text) - F.length(digits) - 1).alias("series"),
-            digits.cast("bigint").alias("number"),
+            F.when(digits.rlike(r"^\d{1,18}\z"), digits.cast("bigint")).alias("number"),
+        )
+        .groupBy(
+            F.when(number.isNotNull(), F.col("series")).alias("series"),
+            (number - number % 64).alias("start"),
         )
-        .distinct()
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(number % 64 AS INT)))").alias("bits"))
+        .where("bits IS NOT NULL")
+    )
+    present = F.expr("filter(sequence(start, start + 63), n -> getbit(bits, n - start) = 1)")
+    highest = F.expr("start + length(bin(bits)) - 1")
+    between_neighbours = F.zip_with(
+        F.array_prepend("present", F.col("before")),
+        "present",
+        lambda a, b: F.struct((a + 1).alias("first_missing"), (b - 1).alias("last_missing")),
     )
     return (
-        with_running(numbers, ["series"], ["number"], previous={"before": F.col("number")})
-        .where("number - before > 1")
-        .selectExpr(
-            "series",
-            "before + 1 AS first_missing",
-            "number - 1 AS last_missing",
-            "number - before - 1 AS missing_count",
-        )
+        with_running(blocks, ["series"], ["start"], previous={"before": highest})
+        .where("series <> ''")
+        .withColumn("present", present)
+        .select("series", F.inline_outer(between_neighbours))
+        .withColumn("missing_count", F.expr("last_missing - first_missing + 1"))
+        .where("missing_count > 0")
     )
 
 

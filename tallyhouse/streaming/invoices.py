@@ -64,15 +64,13 @@ def load_star(
         had_facts = change.was_written("fact_sales")
         current = change.read("fact_sales").select(*_VERSION.names, "sale_id", "created_at")
         versions = loader.loadable(_superseding(piece, current, rules), "sale_key", "held")
-        after = loader.last_key(change, "fact_sales", "sale_id")
-        sales = number_rows(versions, [], "sale_id", after)
+        sales = number_rows(versions, [], "sale_id", loader.last_sale_id(change))
         loader.extend_dimensions(change, sales)
         new = sales.where("held IS NULL")
         change.append("fact_sales", loader.as_facts(change, new, _VERSION.names))
         if had_facts:
-            kept = {name: F.col("held")[name] for name in ("sale_id", "created_at")}
-            restated = sales.where("held IS NOT NULL").withColumns(kept)
-            facts = loader.as_facts(change, restated, _VERSION.names)
+            restated = sales.where("held IS NOT NULL").withColumn("sale_id", F.col("held.sale_id"))
+            facts = loader.as_facts(change, restated, _VERSION.names, F.col("held.created_at"))
             change.upsert("fact_sales", facts, "sale_id")
 
     return into_warehouse(raw, warehouse, "fact_sales", load)

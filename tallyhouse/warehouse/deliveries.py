@@ -48,7 +48,7 @@ def load_deliveries(
     pending = raw.where(~F.col("batch_no").isin(complete_deliveries(warehouse)))
     order = ["batch_no", *load_order()]
     cleaned = clean_sales(pending, rules, within=["batch_no"], ranged_by=order)
-    after = loader.last_key(start, "fact_sales", "sale_id")
+    after = loader.last_sale_id(start)
     sales = number_rows(loader.loadable(cleaned, "batch_no"), order, "sale_id", after)
     deliveries = sorted(sales.groupBy("batch_no").agg(F.min("sale_id"), F.max("sale_id")).collect())
 

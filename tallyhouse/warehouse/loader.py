@@ -41,9 +41,9 @@ def import_tables(change: Change, tables: dict[str, DataFrame]) -> None:
     change.replace_all(tables)
 
 
-def last_key(snapshot: Snapshot, table: str, key: str) -> int:
-    """The surrogate key after which the table's new rows are numbered."""
-    return dimensions.highest(snapshot.read(table), key) if snapshot.was_written(table) else 0
+def last_sale_id(snapshot: Snapshot) -> int:
+    """The key after which new facts are numbered."""
+    return _last_key(snapshot, "fact_sales", "sale_id")
 
 
 def new_rows(snapshot: Snapshot, dimension: str, sales: DataFrame, position: Column) -> DataFrame:
@@ -53,7 +53,7 @@ def new_rows(snapshot: Snapshot, dimension: str, sales: DataFrame, position: Col
         return dimensions.new_customers(sales, stored, position)
     if dimension == "dim_date":
         return dimensions.new_sale_days(sales, stored, position)
-    after = last_key(snapshot, dimension, "product_id")
+    after = _last_key(snapshot, dimension, "product_id")
     return dimensions.new_products(sales, stored, position, after)
 
 
@@ -84,19 +84,42 @@ def add_calendar(
     return insert(change, "dim_date", days)
 
 
-def as_facts(change: Change, numbered: DataFrame, lineage: Sequence[str] = ()) -> DataFrame:
+def as_facts(
+    change: Change,
+    numbered: DataFrame,
+    lineage: Sequence[str] = (),
+    created_at: Column | None = None,
+) -> DataFrame:
     """Sales that have their ``sale_id`` as rows of the fact table, keyed by its dimensions.
 
-    The ``lineage`` columns, which say where a sale came from, are added to the table.
+    The ``lineage`` columns, which say where a sale came from, are added to the table. The facts
+    get the time of the change, unless ``created_at`` says otherwise.
     """
-    if "created_at" not in numbered.columns:
-        numbered = numbered.withColumn("created_at", _load_time(change))
-    facts = dimensions.with_dimension_keys(numbered, change.read("dim_product"))
-    facts = facts.select(*FACT_SALES.names, *lineage)
+    facts = (
+        dimensions.with_dimension_keys(numbered, change.read("dim_product"))
+        .withColumn("created_at", _load_time(change) if created_at is None else created_at)
+        .select(*FACT_SALES.names, *lineage)
+    )
     change.create("fact_sales", facts.schema)
     return facts
 
 
+def number_sales(change: Change, sales: DataFrame) -> DataFrame:
+    """The clean sales as a written table, with the next free ``sale_id`` values in load order."""
+    create_star_tables(change)
+    return number_rows(sales, dimensions.load_order(), "sale_id", last_sale_id(change))
+
+
+def load_numbered(
+    change: Change, numbered: DataFrame, *, skip_loaded: bool = False, lineage: Sequence[str] = ()
+) -> DataFrame:
+    """``load_sales`` for the result of ``number_sales``, when the caller has other uses for it."""
+    extend_dimensions(change, numbered)
+    if skip_loaded:
+        numbered = _not_loaded(loadable(numbered, "sale_id", *lineage), change.read("fact_sales"))
+    return change.append("fact_sales", as_facts(change, numbered, lineage))
+
+
 def load_sales(
     change: Change, sales: DataFrame, *, skip_loaded: bool = False, lineage: Sequence[str] = ()
 ) -> DataFrame:
@@ -104,10 +127,8 @@ def load_sales(
 
     With ``skip_loaded``, invoices that the warehouse already holds yield no fact.
     """
-    after, numbered = _prepare(change, sales, lineage)
-    if skip_loaded:
-        numbered = _not_loaded(numbered, change.read("fact_sales"), after)
-    return change.append("fact_sales", as_facts(change, numbered, lineage))
+    numbered = number_sales(change, loadable(sales, *lineage))
+    return load_numbered(change, numbered, skip_loaded=skip_loaded, lineage=lineage)
 
 
 def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
@@ -115,7 +136,8 @@ def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
 
     A restated fact keeps its ``sale_id`` and ``created_at``. Only facts that change are written.
     """
-    after, numbered = _prepare(change, sales)
+    numbered = number_sales(change, loadable(sales))
+    extend_dimensions(change, numbered)
     stored = change.read("fact_sales")
     values = F.struct(*FACT_VALUES)
     restatements = as_facts(change, numbered).select("invoice_id", values.alias("restated"))
@@ -126,7 +148,7 @@ def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
     )
     new, updated = concurrently(
         change.spark,
-        partial(_not_loaded, numbered, stored, after),
+        partial(_not_loaded, numbered, stored),
         partial(change.upsert, "fact_sales", updates, "sale_id"),
     )
     return Upserted(change.append("fact_sales", as_facts(change, new)), updated)
@@ -154,22 +176,15 @@ def loadable(sales: DataFrame, *more: str) -> DataFrame:
     return sales.select(*dict.fromkeys([*needed, *more]))
 
 
-def _load_time(change: Change) -> Column:
-    return F.lit(change.started_at.isoformat()).cast("timestamp_ntz")
+def _last_key(snapshot: Snapshot, table: str, key: str) -> int:
+    return dimensions.highest(snapshot.read(table), key) if snapshot.was_written(table) else 0
 
 
-def _prepare(
-    change: Change, sales: DataFrame, lineage: Sequence[str] = ()
-) -> tuple[int, DataFrame]:
-    """Number the sales after the last stored one, which is returned too, and add dimension rows."""
-    create_star_tables(change)
-    after = last_key(change, "fact_sales", "sale_id")
-    numbered = number_rows(loadable(sales, *lineage), dimensions.load_order(), "sale_id", after)
-    extend_dimensions(change, numbered)
-    return after, numbered
+def _load_time(change: Change) -> Column:
+    return F.lit(change.started_at.isoformat()).cast("timestamp_ntz")
 
 
-def _not_loaded(numbered: DataFrame, stored: DataFrame, after: int) -> DataFrame:
+def _not_loaded(numbered: DataFrame, stored: DataFrame) -> DataFrame:
     """The sales whose invoice is not stored, numbered again so that they leave no gaps."""
     new = lookup(numbered, stored.select("invoice_id").distinct(), "invoice_id", "left_anti")
-    return number_rows(new, ["sale_id"], "sale_id", after)
+    return number_rows(new, ["sale_id"], "sale_id", dimensions.highest(stored, "sale_id"))
