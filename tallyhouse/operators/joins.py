@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that was aggregated by ``key``. Null keys match nothing.
+    """Join ``rows`` to a ``table`` that has one row per ``key``. Null keys match nothing.
 
     Spark broadcasts the table if it turns out small. Otherwise adaptive execution splits the
-    partitions of hot keys, but only if both sides are shuffled for the join itself, and a plain
-    join would reuse the shuffle of the aggregation. The null-safe comparison partitions
-    differently, so the table, which is the small side, is shuffled anew and hot keys are split.
-    For the same reason, aggregate between two lookups on the same key.
+    partitions of hot keys, but not in a join that shares its shuffle with an aggregation on the
+    same key, before or after it. Use this function for such joins: its null-safe comparison
+    partitions differently from any aggregation, so hot keys are split. For the same reason,
+    aggregate between two lookups on the same key.
     """
     names = [key] if isinstance(key, str) else list(key)
     theirs = {name: f"_their_{name}" for name in names}

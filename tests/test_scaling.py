@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running
+from tallyhouse.operators.profiling import check_headers
 from tallyhouse.plans import analysis, audits, cleaning, dimensions, identity, metrics
+from tallyhouse.sources.legacy_csv import read_exports
 from tests.support import settings
 
 # Small thresholds make a small table behave like one that is too large to broadcast.
@@ -47,6 +49,14 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, many_tasks, skewed, how):
         assert largest_share(lookup(skewed, skewed.groupBy("key").count(), "key", how)) < 0.1
 
 
+def test_a_large_csv_file_meets_its_header_in_many_tasks(spark, explain, tmp_path):
+    (tmp_path / "large.csv").write_text("\n".join(map(str, range(50_000))))
+    with settings(spark, LIKE_A_LARGE_JOIN | {"spark.sql.files.maxPartitionBytes": "20k"}):
+        headers = check_headers(read_exports(spark, str(tmp_path)))
+        assert [file.accepted_records for file in headers.collect()] == [49_999]
+        assert "skew=true" in explain(headers)
+
+
 def test_running_sums_spread_a_hot_group_over_tasks(spark, many_tasks, skewed):
     with settings(spark, LIKE_A_LARGE_JOIN):
         assert largest_share(with_running(skewed, ["key"], ["id"], sums={"line": F.lit(1)})) < 0.2
