@@ -49,7 +49,7 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, many_tasks, skewed, how):
         assert largest_share(lookup(skewed, skewed.groupBy("key").count(), "key", how)) < 0.1
 
 
-def test_a_large_csv_file_meets_its_header_in_many_tasks(spark, explain, tmp_path):
+def test_a_large_csv_file_meets_its_header_in_many_tasks(spark, many_tasks, explain, tmp_path):
     (tmp_path / "large.csv").write_text("\n".join(map(str, range(50_000))))
     with settings(spark, LIKE_A_LARGE_JOIN | {"spark.sql.files.maxPartitionBytes": "20k"}):
         headers = check_headers(read_exports(spark, str(tmp_path)))
