@@ -19,6 +19,9 @@ from tallyhouse.operators.identity import one_edit_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
 
+# A name other than its main one is at home in an account from this share of its sales.
+HOME_SHARE = 0.25
+
 # Typical cases by the values of `_features`, which decide until there are invoices to learn from.
 PRIOR_CASES: list[PriorExample] = [
     ((1, 1, 0, 1.0, 1.0), True),  # an account under its usual name
@@ -146,7 +149,7 @@ def _candidates(records: DataFrame, masters: DataFrame) -> DataFrame:
         ),
         "name-uses",
     )
-    strength = F.struct((F.col("at_home") > 0.25).alias("home"), "sales", "customer_id")
+    strength = F.struct((F.col("at_home") > HOME_SHARE).alias("home"), "sales", "customer_id")
     owners = materialize(uses.groupBy("name_key").agg(F.max(strength).alias("owner")), "owners")
     near_owners = one_edit_pairs(owners, "name_key").selectExpr(
         "if(a.owner < b.owner, a.name_key, b.name_key) AS name_key",

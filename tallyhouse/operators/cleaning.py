@@ -160,9 +160,3 @@ def clean_sales(
         invoices = last_versions(raw.where("invoice_id IS NOT NULL"), within)
         kept = invoices.union(first_copies(raw.where("invoice_id IS NULL"), rules, within))
     return clean_fields(kept.repartitionByRange(*ranged_by) if ranged_by else kept, rules, audit)
-
-
-def sale_key() -> Column:
-    """A text that the cleaned versions of one sale share: its invoice id, or else a digest."""
-    digest = F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256)
-    return F.coalesce(F.concat(F.lit("#"), "invoice_id"), digest)

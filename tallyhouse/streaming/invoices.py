@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.amounts import money_sum
 from tallyhouse.functions.status import standard_state
-from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_sales, sale_key
+from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.schemas import AMOUNT, AMOUNT_SUM
+from tallyhouse.schemas import AMOUNT, AMOUNT_SUM, INVOICE_FIELDS
 from tallyhouse.streaming.runner import into_warehouse
 from tallyhouse.warehouse import loader
 from tallyhouse.warehouse.store import Change, Warehouse
@@ -40,11 +40,21 @@ _BALANCE = (
 
 
 def _superseding(piece: DataFrame, current: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The piece's clean sales that are new or displace a ``current`` row, given as ``held``."""
-    held = current.select("sale_key", F.struct(*current.drop("sale_key").columns).alias("held"))
+    """The piece's clean sales that are new or displace a ``current`` row, given as ``held``.
+
+    The versions of a sale share its ``sale_key``: the invoice id, or else a digest of its fields.
+    """
+    by_invoice = F.concat(F.lit("#"), "invoice_id")
+    by_content = F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256)
+    # Spark broadcasts the ids of a small piece, so most of a large table is never shuffled.
+    sent = piece.select(F.coalesce(by_invoice, F.lit("")).alias("sent")).distinct()
+    may_be_sent = F.expr("sent = if(startswith(sale_key, '#'), sale_key, '')")
+    held = current.join(sent, may_be_sent, "left_semi").select(
+        "sale_key", F.struct(*current.drop("sale_key").columns).alias("held")
+    )
     return (
         clean_sales(piece, rules)
-        .withColumn("sale_key", sale_key())
+        .withColumn("sale_key", F.coalesce(by_invoice, by_content))
         .join(held, "sale_key", "left")
         .where("held IS NULL OR if(invoice_id IS NULL, row_id < held.row_id, row_id > held.row_id)")
     )

@@ -1,4 +1,5 @@
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -81,3 +82,10 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
         table = workspace.materialize(stock(spark, ("a", 1)), "stock")
     assert all(str(tmp_path) in path for path in table.inputFiles())
     assert rows_of(table) == [("a", 1)]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

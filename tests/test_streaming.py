@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.operators import integrity
 from tallyhouse.plans import streams
 from tallyhouse.plans.expected import expected_sql
+from tallyhouse.schemas import RAW_INVOICES
 from tallyhouse.sources.filesystem import Folder
+from tallyhouse.streaming.invoices import load_star
 from tallyhouse.streaming.runner import catch_up, read_inbox
 from tests.support import assert_matches_sql, duck, frame, rows_of, tuples
 
@@ -76,3 +78,18 @@ def test_the_streamed_star_holds_the_clean_sales(spark, odd_dir, rough_replay, t
     sent = f"SELECT customer_id, customer_name FROM ({expected_sql('normalize_customers')})"
     names = set(tuples(facts, "customer_id", "customer_name"))
     assert names <= set(duck(odd_dir).sql(sent).fetchall())
+
+
+def test_a_restated_fact_keeps_its_key_and_time_and_ignores_older_versions(
+    spark, warehouse, tmp_path
+):
+    inbox = f"{tmp_path}/inbox"
+
+    def deliver(row_id, status):
+        row = {"row_id": row_id, "invoice_id": "A-1", "status": status}
+        frame(spark, RAW_INVOICES, [row]).write.mode("append").parquet(inbox)
+        catch_up(load_star(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
+        return tuples(warehouse.read("fact_sales"), "sale_id", "created_at", "status")
+
+    [(sale_id, created_at, _)] = deliver(5, "pending")
+    assert deliver(9, "paid") == deliver(7, "cancelled") == [(sale_id, created_at, "paid")]
