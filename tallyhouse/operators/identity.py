@@ -56,14 +56,17 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     rows = materialize(_sharing_a_half(texts, column), "texts").select(
         F.unhex(F.md5(text)).alias("id"), text, F.struct(*texts.columns).alias("row")
     )
-    remainder = F.overlay(text, F.lit(""), "place", 1)
+    # With four bytes for every character, cutting one out takes no search.
+    fixed_width = F.encode(text, "UTF-32")
+    remainder = F.overlay("encoded", F.lit(b""), F.col("place") * 4 - 3, 4)
     signatures = (
         rows.where(text != "")
-        .select("id", text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("place"))
+        .select("id", fixed_width.alias("encoded"), F.length(text).alias("size"))
+        .select("id", "encoded", F.explode(F.sequence(F.lit(1), "size")).alias("place"))
         .select("id", "place", F.xxhash64(remainder).alias("rest"))
     )
     replaced = signatures.alias("one").join(signatures.alias("another"), ["rest", "place"])
-    wholes = rows.select(F.col("id").alias("other"), F.xxhash64(text).alias("rest"))
+    wholes = rows.select(F.col("id").alias("other"), F.xxhash64(fixed_width).alias("rest"))
     candidates = (
         replaced.where("one.id < another.id")
         .selectExpr("one.id", "another.id AS other")
