@@ -1,13 +1,14 @@
 """Following links between keys, in a number of passes that grows with the log of a path's length.
 
 Each pass is written to the shared folder, which cuts the lineage and survives lost executors.
+Only the latest pass is kept.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, release
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def follow_links(links: DataFrame) -> DataFrame:
                 "coalesce(onward.ended, true) AS ended",
             )
         )
-        paths = materialize(jumped.union(paths.where("ended")).hint("rebalance"), "paths")
+        paths = _next_pass(paths, jumped.union(paths.where("ended")).hint("rebalance"))
         open_before, still_open = still_open, paths.where("NOT ended").count()
     return paths.selectExpr(
         "node", "if(ended, target, NULL) AS target", "if(ended, hops, NULL) AS hops"
@@ -50,10 +51,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downhill = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(downhill.where("node <> root").distinct(), "links")
     while not _is_settled(links):
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
+        links = _next_pass(links, _small_star(_large_star(links)).distinct())
     return links
 
 
+def _next_pass(finished: DataFrame, rows: DataFrame) -> DataFrame:
+    table = materialize(rows, "pass")
+    release(finished)
+    return table
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -1,5 +1,8 @@
 """Starting Spark with the settings that the jobs are tuned for."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -17,8 +20,24 @@ SETTINGS = {
 
 
 def start_session(
-    master: str | None = None, settings: dict[str, str] | None = None
+    master: str | None = None, overrides: dict[str, str] | None = None
 ) -> SparkSession:
     """The active session or a new one. Without ``master``, ``spark-submit`` decides where."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | (overrides or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tallyhouse.sources.filesystem import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def runs_locally(spark: SparkSession) -> bool:
@@ -36,10 +38,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder, kept until the application ends."""
+    return _new_folder(spark, label).location
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), label)
     if (scope := _scope.get()) is not None:
         scope.append(folder)
-    return folder.location
+    return folder
 
 
 @contextmanager
@@ -55,15 +61,23 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **parquet_options: str) -> DataFrame:
     """Compute the rows once into a scratch table, and return that table.
 
     Unlike a cache, it survives the loss of executors, and gives later joins its true size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark, label)
+    rows.write.mode("append").options(**parquet_options).parquet(folder.location)
+    table = spark.read.schema(rows.schema).parquet(folder.location)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).discard()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -3,10 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import start_session
+from tallyhouse.session import settings, start_session
 from tallyhouse.warehouse.store import Warehouse
 from tests import odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

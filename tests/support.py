@@ -1,8 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -73,19 +72,3 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
         expected = connection.sql(sql)
         assert table.column_names == expected.columns
         assert_same_rows(_table_rows(table), expected.fetchall())
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -9,10 +9,11 @@ from pyspark.errors import PySparkException
 
 from tallyhouse.plans.csv_files import csv_ingest, csv_malformed_records
 from tallyhouse.schemas import INVOICE_CSV
+from tallyhouse.session import settings
 from tallyhouse.sources.csv_records import read_records, write_records
 from tallyhouse.sources.exports import export_clean_csv
 from tallyhouse.sources.legacy_csv import read_exports
-from tests.support import frame, in_order, rows_of, settings
+from tests.support import frame, in_order, rows_of
 
 
 def split_every(spark, size):

@@ -9,8 +9,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.operators.profiling import check_headers
 from tallyhouse.plans import analysis, audits, cleaning, dimensions, identity, metrics
+from tallyhouse.session import settings
 from tallyhouse.sources.legacy_csv import read_exports
-from tests.support import settings
 
 # Small thresholds make a small table behave like one that is too large to broadcast.
 LIKE_A_LARGE_JOIN = {

@@ -6,10 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse import workspace
+from tallyhouse.session import settings
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.warehouse import store
 from tallyhouse.warehouse.store import Warehouse
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 
 
 def stock(spark, *rows):
