@@ -14,6 +14,7 @@ class Folder:
         path = self._path_type(location)
         self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(path)
+        self.location: str = self._path.toString()
 
     def _child(self, name: str):
         return self._path_type(self._path, name)
@@ -42,12 +43,22 @@ class Folder:
         with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def new_subfolder(self, label: str) -> str:
+        """Make an empty folder in this one under a name never used before, and return the name."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        return name
+
     def move(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken, or else raise ``FileExistsError``."""
         if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self._path.toString()}/{new_name} exists already")
 
     def publish_text(self, name: str, text: str) -> None:
+        """``publish`` a text in UTF-8."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole, by writing a hidden draft and renaming it.
 
         Raises:
@@ -55,7 +66,7 @@ class Folder:
         """
         draft = f".{uuid.uuid4().hex}.draft"
         with closing(self._fs.create(self._child(draft), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         self.move(draft, name)
 
 
@@ -66,7 +77,6 @@ class TemporaryFolder(Folder):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
-        self.location: str = self._path.toString()
 
     def discard(self) -> None:
         """Remove the folder now."""

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.schemas import INPUT_TABLES
-
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> DataFrame:
     """A DataFrame of tuples, or of dicts in which absent columns are null."""
@@ -47,8 +46,8 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
