@@ -99,13 +99,13 @@ class ByteCodec:
         """The ids of each pre-token, as 32-bit numbers in a byte string."""
         guesses = self._id_in_slot[self._hash.slots(_keys(pre_tokens))]
         is_miss = pc.not_equal(self._token_of_id.take(guesses), pre_tokens)
-        merged = self._merged.resolve(
-            pre_tokens.filter(is_miss).to_pylist(),
-            lambda misses: [array("i", merge_bytes(miss, self._ranks)).tobytes() for miss in misses],
-        )
+        merged = self._merged.resolve(pre_tokens.filter(is_miss).to_pylist(), self._merge)
         whole = Texts(guesses.tobytes(), 4 * np.arange(len(guesses) + 1)).to_arrow()
         return pc.replace_with_mask(whole, is_miss, pa.array(merged, pa.large_binary()))
 
+    def _merge(self, misses: list[bytes]) -> list[bytes]:
+        return [array("i", merge_bytes(miss, self._ranks)).tobytes() for miss in misses]
+
 
 def _keys(strings: pa.Array) -> np.ndarray:
     texts = Texts.of(strings)

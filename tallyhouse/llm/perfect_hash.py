@@ -35,7 +35,7 @@ class PerfectHash:
         return (keys % np.uint64(self._size)).astype(np.int64)
 
     def _displace(self, buckets: np.ndarray, taken: np.ndarray) -> None:
-        """Try each seed on all waiting buckets, which are rows of keys, and place those that fit."""
+        """Try each seed on all waiting buckets, each a row of keys, and place those that fit."""
         for seed in itertools.count():
             slots = self._bucket(combine(buckets, seed))
             claims = np.bincount(slots.ravel(), minlength=self._size) + taken

@@ -143,7 +143,8 @@ def assign_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Add each document's ``size``, ``virtual_slot`` and ``shard``, without a shuffle."""
     slot = slot_map.slot_of(F.xxhash64(text_bytes()), doc_rank()).cast("int")
     shard = _numbers(slot_map.shards)[F.col("virtual_slot")].cast("int")
-    return docs.withColumns({"size": record_size(), "virtual_slot": slot}).withColumn("shard", shard)
+    slotted = docs.withColumns({"size": record_size(), "virtual_slot": slot})
+    return slotted.withColumn("shard", shard)
 
 
 def number_within_shards(assigned: DataFrame) -> DataFrame:

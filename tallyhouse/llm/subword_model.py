@@ -11,7 +11,7 @@ from tallyhouse.llm.texts import Texts, distinct
 BUCKETS = 1 << 19
 DIMENSIONS = 8
 GRAM_LENGTHS = (3, 4, 5)
-# A repeated pair counts about as often as a word with all its n-grams, so that they cannot drown it.
+# A repeated pair counts about as often as a word with its n-grams, which would else drown it.
 REPEAT_WEIGHT = 12
 
 # A document's distinct features, and the share of all its features that each makes up.
@@ -123,7 +123,7 @@ class SubwordModel:
 
 @dataclass(frozen=True)
 class Scorer:
-    """A model with its weights multiplied in: as averaging is linear, a logit per bucket will do."""
+    """A model with its weights multiplied in. Averaging is linear, so buckets can hold logits."""
 
     logits: np.ndarray
     biases: np.ndarray

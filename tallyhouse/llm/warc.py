@@ -140,8 +140,8 @@ def _shard_bounds(index: DataFrame, shard_bytes: int) -> np.ndarray:
 
 def _shard_of(bounds: np.ndarray) -> Column:
     def search(page_ids: pa.Array) -> pa.Array:
-        lowest = np.iinfo(np.int64).min
-        return pa.array(bounds.searchsorted(page_ids.fill_null(lowest).to_numpy(), "right"), "int32")
+        nulls_first = page_ids.fill_null(np.iinfo(np.int64).min).to_numpy()
+        return pa.array(bounds.searchsorted(nulls_first, "right"), "int32")
 
     return F.arrow_udf(search, "int")("page_id")
 

@@ -48,7 +48,7 @@ def info_record(file_name: str, date: str) -> bytes:
 
 
 def page_record(page: Page, payload: bytes, date: str, repeat: int, original: Page | None) -> bytes:
-    """A response, or a revisit of ``original``. ``repeat`` tells rows with one id and payload apart.
+    """A response, or a revisit of ``original``. ``repeat`` numbers rows with one id and payload.
 
     Every header follows from the arguments, so the same page always gives the same bytes.
     """

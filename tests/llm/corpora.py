@@ -24,7 +24,8 @@ def awkward_docs() -> list[tuple]:
     """Nulls, blanks, repeats, ties, periodic and long texts, and a passage that many share."""
     base, passage = prose("base", 150), prose("passage", 70)
     texts = [None, "", " \n\t ", None, "", "one", "ONE", "two words", "a\0b \x1c c d 😀"]
-    texts += [base, base, base.upper(), base.replace(" ", "\r\n\v "), f" {base}\n", f"{base} {base}"]
+    texts += [base, base, base.upper(), base.replace(" ", "\r\n\v ")]
+    texts += [f" {base}\n", f"{base} {base}"]
     texts += [edited(base, seed, seed) for seed in range(1, 9)]
     texts += ["a" * 900, "a" * 300, "ab " * 400, "ab " * 60 + "cd " * 60, "x y z\n" * 90]
     texts += [f"{prose(seed, seed % 20)} {passage} {prose(-seed, seed % 7)}" for seed in range(80)]

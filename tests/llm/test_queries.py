@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, rows_of, tuples
 
 
 def read(data_dir, table, *columns):
-    return sorted(zip(*pq.read_table(f"{data_dir}/{table}.parquet").select(columns).to_pydict().values()))
+    values = pq.read_table(f"{data_dir}/{table}.parquet").to_pydict()
+    return sorted(zip(*(values[column] for column in columns)))
 
 
 def sha256(content: bytes) -> str:

@@ -21,7 +21,8 @@ def test_suffix_arrays_equal_sorted_suffixes():
     rng = random.Random(0)
     for _ in range(300):
         alphabet = b"\0ab\xff"[: rng.randint(1, 4)]
-        strings = [bytes(rng.choices(alphabet, k=rng.randint(0, 40))) for _ in range(rng.randint(0, 6))]
+        lengths = rng.choices(range(40), k=rng.randint(0, 6))
+        strings = [bytes(rng.choices(alphabet, k=length)) for length in lengths]
         texts = Texts.of(pa.array(strings, pa.binary()))
         expected = [
             offset + start
