@@ -134,8 +134,8 @@ def _normal_words(texts: pa.Array) -> Words:
 
 
 def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple]]:
-    """The distinct items in lists of bounded size; at least one list."""
-    items = benchmark.select(F.col("item_id").cast("string"), text_bytes()).distinct()
+    """The items in lists of bounded size; at least one list."""
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
     part, size = [], 0
     for item_id, text in items.toLocalIterator():
         if part and size + len(text) > part_bytes:
