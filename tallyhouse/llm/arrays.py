@@ -76,6 +76,16 @@ def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
     return ends - starts
 
 
+def twins(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs more than once, and a mark on one occurrence of each."""
+    order = values.argsort()
+    opens = changes(values[order])
+    has_twin, is_marked = np.empty_like(opens), np.empty_like(opens)
+    has_twin[order] = ~(opens & np.roll(opens, -1))
+    is_marked[order] = opens
+    return has_twin, is_marked
+
+
 def least_by(labels: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For each place, the least value among the places with its label. Labels count from 0."""
     least = np.full(labels.max(initial=0) + 1, np.iinfo(values.dtype).max, values.dtype)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import changes, combine, run_lengths, run_starts
+from tallyhouse.llm.arrays import combine, run_lengths, run_starts, twins
 from tallyhouse.llm.tasks import batch_maker, text_blocks
 from tallyhouse.llm.texts import Texts
 from tallyhouse.shipping import ship_package
@@ -76,7 +76,7 @@ def shared_pieces(texts: DataFrame, cut: Callable[[Texts], Pieces]) -> DataFrame
 
     def sift(parcels: pa.Table) -> pa.Table:
         records = np.frombuffer(Texts.of(parcels["records"].combine_chunks()).data, _RECORD)
-        has_twin, _ = _twins(records["anchor"])
+        has_twin, _ = twins(records["anchor"])
         shared = records[records["shared"] | records["recurs"] | has_twin]
         return pa.table(make_rows(*(shared[name].copy() for name in _RECORD.names[:-1])))
 
@@ -113,7 +113,7 @@ def _gathered(blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 
 def _parcels(records: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.Array]:
     """The records by bucket. Only the first of an anchor must go to that anchor's bucket."""
-    records["shared"], is_first = _twins(records["anchor"])
+    records["shared"], is_first = twins(records["anchor"])
     anchors = records["anchor"].astype(np.uint64)
     places = combine(combine(anchors, records["text_no"]), records["start"])
     buckets = (np.where(is_first, anchors, places) % n_buckets).astype(np.int64)
@@ -121,13 +121,3 @@ def _parcels(records: np.ndarray, n_buckets: int) -> tuple[np.ndarray, pa.Array]
     starts = run_starts(buckets[order])
     parcels = Texts(records.take(order).tobytes(), np.append(starts, len(order)) * _RECORD.itemsize)
     return buckets[order[starts]], parcels.to_arrow()
-
-
-def _twins(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each anchor occurs more than once, and a mark on one occurrence of each."""
-    order = anchors.argsort()
-    opens = changes(anchors[order])
-    has_twin, is_marked = np.empty_like(opens), np.empty_like(opens)
-    has_twin[order] = ~(opens & np.roll(opens, -1))
-    is_marked[order] = opens
-    return has_twin, is_marked

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import changes, least_by, run_lengths, run_starts
-from tallyhouse.llm.frames import annotate_from, doc_rank, staged, text_bytes, text_digest
+from tallyhouse.llm.frames import (
+    annotate_from,
+    broadcast_if_few,
+    doc_rank,
+    staged,
+    text_bytes,
+    text_digest,
+)
 from tallyhouse.llm.pieces import Pieces, shared_pieces
 from tallyhouse.llm.spans import Span, merge_spans
 from tallyhouse.llm.tasks import batch_maker, per_block
@@ -30,7 +37,7 @@ from tallyhouse.workspace import release
 
 # The pieces per part of a salted anchor, and the bytes of pieces that are compared in one call.
 PART_PIECES = 32
-_COMPARE_BYTES = 3 << 20
+_COMPARE_BYTES = 6 << 20
 
 # Without a digest, a span is a repeat. With one, it is a window that came first within its part.
 _FINDINGS = "text_no long, rank long, start int, end int, digest binary"
@@ -92,7 +99,8 @@ def _spans_by_text(docs: DataFrame, scheme: WindowScheme) -> DataFrame:
     """The repeated ``spans`` of each distinct text, under a ``key`` of lowest rank and digest."""
     texts = staged(_distinct_texts(docs), "texts")
     shared = staged(shared_pieces(texts, scheme.pieces), "pieces")
-    findings = staged(_compare(_with_bytes(_salted(shared), texts), scheme), "findings")
+    frequent = staged(shared.groupBy("anchor").count().where(f"count > {PART_PIECES}"), "frequent")
+    findings = staged(_compare(_with_bytes(_salted(shared, frequent), texts), scheme), "findings")
     spans = (
         _repeated_spans(findings, scheme.within_document)
         .groupBy("text_no")
@@ -102,7 +110,7 @@ def _spans_by_text(docs: DataFrame, scheme: WindowScheme) -> DataFrame:
         F.struct("rank", "digest").alias("key"), F.coalesce("spans", F.array()).alias("spans")
     )
     by_text = staged(by_text, "spans")
-    release(texts, shared, findings)
+    release(texts, shared, frequent, findings)
     return by_text
 
 
@@ -120,22 +128,18 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _salted(pieces: DataFrame) -> DataFrame:
+def _salted(pieces: DataFrame, frequent: DataFrame) -> DataFrame:
     """Add ``part``, which is negative for an anchor whose pieces all stay together."""
-    frequent = pieces.groupBy("anchor").count().where(F.col("count") > PART_PIECES)
     part = F.pmod(F.xxhash64("text_no", "start"), F.ceil(F.col("count") / PART_PIECES))
-    return lookup(pieces, frequent, "anchor").withColumn("part", F.coalesce(part, F.lit(-1)))
+    counted = pieces.join(broadcast_if_few(frequent), "anchor", "left")
+    return counted.withColumn("part", F.coalesce(part, F.lit(-1)))
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    piece = F.struct("anchor", "part", "start", "length", "recurs")
-    by_text = pieces.groupBy("text_no").agg(F.collect_list(piece).alias("pieces"))
-
-    def filled(piece: Column) -> Column:
-        return piece.withField("bytes", F.substring("text", piece["start"] + 1, piece["length"]))
-
-    filled_pieces = F.inline(F.transform("pieces", filled))
-    return texts.join(by_text, "text_no").select("text_no", "rank", filled_pieces).drop("length")
+    # A merge join reads each text once for all its pieces. A hash join would copy it for each.
+    joined = texts.hint("merge").join(pieces, "text_no")
+    content = F.substring("text", F.col("start") + 1, F.col("length")).alias("bytes")
+    return joined.select("anchor", "part", "text_no", "rank", "start", "recurs", content)
 
 
 def _compare(pieces: DataFrame, scheme: WindowScheme) -> DataFrame:
@@ -215,7 +219,10 @@ def _come_late(
 
 def _repeated_spans(findings: DataFrame, within_document: bool) -> DataFrame:
     undecided = findings.where(F.col("digest").isNotNull())
-    order = F.struct("rank", "start") if within_document else F.col("rank")
+    order = F.col("rank")
+    if within_document:
+        # As one number, unlike a struct, the pair can be aggregated without sorting.
+        order = F.expr(f"rank * {2**31}BD + start")
     earliest = undecided.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("n"))
     contested = lookup(undecided, earliest.where("n > 1"), "digest", "inner")
     late = contested.where(order > F.col("first"))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.arrays import combine, mix, offsets_of, owners_of, ranges
+from tallyhouse.llm.arrays import combine, mix, owners_of, ranges
 from tallyhouse.llm.spans import Span
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -54,16 +54,23 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes in each range."""
         lengths = ends - starts
-        hashes = combine(mix(self._chunks(starts, lengths)), lengths)
+        hashes = combine(mix(self.chunks(starts, lengths)), lengths)
         further = np.maximum(lengths - 1, 0) // 8
         owners, skips = owners_of(further), 8 * ranges(1, further)
-        chunks = self._chunks(starts[owners] + skips, lengths[owners] - skips)
+        chunks = self.chunks(starts[owners] + skips, lengths[owners] - skips)
         np.add.at(hashes, owners, combine(mix(chunks), -skips))
         return hashes
 
-    def _chunks(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def chunks(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Up to the first eight bytes of each range, as a number."""
         return self.octets[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
+    def slices(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
+        """The bytes in ranges that are in order and do not overlap."""
+        bounds = np.append(np.column_stack([starts, ends]), len(self.data))
+        with_gaps = Texts(self.data, bounds).to_arrow()
+        return Texts.of(with_gaps.take(np.arange(0, len(with_gaps), 2)))
+
     def words(self, separators: bytes = WHITE_SPACE) -> "Words":
         """The longest runs of bytes, within each text, that hold no separator."""
         flags = bytes(code not in separators for code in range(256))
@@ -100,9 +107,7 @@ class Words:
         ]
 
     def to_arrow(self) -> pa.Array:
-        bounds = np.append(np.column_stack([self.starts, self.ends]), len(self.texts.data))
-        words_and_gaps = Texts(self.texts.data, bounds).to_arrow()
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+        return self.texts.slices(self.starts, self.ends).to_arrow()
 
 
 def window_starts(offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
