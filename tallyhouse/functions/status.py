@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import lower, strip
 
 StatusWords = tuple[tuple[str, tuple[str, ...]], ...]
 
@@ -27,7 +27,7 @@ PENDING_WORDS = ("pending", "pendiente")
 def known_state(status: Column, words: StatusWords = STATUS_WORDS) -> Column:
     """The standard state that a free-form status names, or null if it names none."""
     pairs = [F.lit(text) for state, spellings in words for w in spellings for text in (w, state)]
-    return F.try_element_at(F.create_map(*pairs), F.lower(strip(status)))
+    return F.try_element_at(F.create_map(*pairs), lower(strip(status)))
 
 
 def standard_state(status: Column, words: StatusWords = STATUS_WORDS) -> Column:
@@ -37,9 +37,9 @@ def standard_state(status: Column, words: StatusWords = STATUS_WORDS) -> Column:
 
 def is_unpaid(status: Column, paid_words: Sequence[str] = PAID_WORDS) -> Column:
     """Whether a stored status is anything but paid, refunds included; null for a null status."""
-    return F.when(status.isNotNull(), ~F.lower(status).isin(list(paid_words)))
+    return F.when(status.isNotNull(), ~lower(status).isin(list(paid_words)))
 
 
 def is_pending(status: Column, pending_words: Sequence[str] = PENDING_WORDS) -> Column:
     """Whether a stored status says that payment is awaited."""
-    return F.lower(status).isin(list(pending_words))
+    return lower(status).isin(list(pending_words))

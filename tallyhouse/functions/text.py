@@ -1,7 +1,9 @@
 """Text expressions: stripping, folding and describing the shape of a value."""
 
 import functools
+import sys
 import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,21 +38,42 @@ def shape(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, "[0-9]+", "9"), "[A-Za-z]+", "a")
 
 
+def lower(text: Column) -> Column:
+    """The text in lower case by Unicode's full mappings. Spark's own follows the JVM's locale."""
+    return _in_root_locale(F.lower, text)
+
+
+def upper(text: Column) -> Column:
+    """The text in upper case by Unicode's full mappings, whatever the JVM's locale."""
+    return _in_root_locale(F.upper, text)
+
+
+def _in_root_locale(change_case: Callable[[Column], Column], text: Column) -> Column:
+    # Spark itself takes a short cut for ASCII texts under this collation.
+    return F.collate(change_case(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 @functools.cache
-def _base_letters() -> dict[str, str]:
-    """Each lower-case letter that decomposes into a letter and marks, with that letter."""
-    bases = {"ς": "σ"}
-    for letter in filter(str.isalpha, map(chr, range(0x80, 0x10000))):
+def _accents() -> tuple[dict[str, str], str]:
+    """Each accented lower-case letter with its base, and a pattern for accents on their own.
+
+    An accent is a mark in the canonical decomposition of some letter. Other marks, such as the
+    vowel signs of Indian and Thai scripts, tell words apart.
+    """
+    bases, accents = {"ς": "σ"}, set()
+    for letter in filter(str.isalpha, map(chr, range(0x80, sys.maxunicode + 1))):
         base, *marks = unicodedata.normalize("NFD", letter)
-        if marks and letter == letter.lower() and unicodedata.category(marks[0])[0] == "M":
-            bases[letter] = base
-    return bases
+        if marks and unicodedata.category(marks[0])[0] == "M":
+            accents.update(marks)
+            if letter == letter.lower():
+                bases[letter] = base
+    return bases, f"[{''.join(sorted(accents))}]+"
 
 
 def fold(text: Column) -> Column:
     """A comparison key that ignores case and accents, whether composed or decomposed."""
-    lowered = F.lower(text)
-    bases = _base_letters()
+    lowered = lower(text)
+    bases, accents = _accents()
     plain = F.translate(lowered, "".join(bases), "".join(bases.values()))
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(plain, r"\p{M}+", ""))
+    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(plain, accents, ""))

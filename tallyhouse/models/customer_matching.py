@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.customers import is_derived_id, is_real_name
-from tallyhouse.functions.text import fold, strip
+from tallyhouse.functions.text import fold, lower, strip
 from tallyhouse.models.logistic import PriorExample, fit_logistic, probability
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.graphs import follow_links
@@ -105,7 +105,7 @@ def _records(exported: DataFrame, dim_customer: DataFrame, facts: DataFrame) ->
     """Each id and name, with its exported rows and stored facts as ``sales``."""
     stored = dim_customer.join(facts.groupBy("customer_id").count(), "customer_id", "left").select(
         "customer_id",
-        F.lower(strip(F.col("customer_name"))).alias("customer_name"),
+        lower(strip(F.col("customer_name"))).alias("customer_name"),
         F.coalesce("count", F.lit(0)).alias("sales"),
         F.lit(True).alias("is_stored"),
     )

@@ -1,4 +1,4 @@
-"""Logistic regression on a few coarse features, fitted in one pass over the examples."""
+"""Logistic regression that is repeatable, and has an opinion even without examples."""
 
 from collections.abc import Sequence
 
@@ -19,12 +19,11 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """Fit the chance of a boolean label from non-null features.
 
-    Features are rounded to one decimal and equal examples are counted, so the optimizer iterates
-    over weighted cells rather than over all rows. The ``prior`` examples, which must have both
-    labels, decide where there is no data and are outweighed where there is.
+    Equal examples are counted, and enter the fit once with that weight. The ``prior`` examples,
+    which must have both labels, decide where there is no data and are outweighed where there is.
     """
-    rounded = F.array(*(F.round(feature.cast("double"), 1) for feature in features))
-    cells = examples.groupBy(rounded.alias("point"), label.alias("label")).count()
+    values = F.array(*(feature.cast("double") for feature in features))
+    cells = examples.groupBy(values.alias("point"), label.alias("label")).count()
     believed = [{"point": [*map(float, point)], "label": y, "count": 1} for point, y in prior]
     beliefs = examples.sparkSession.createDataFrame(pa.Table.from_pylist(believed))
     # A fixed order makes the floating-point sums, and so the model, repeatable.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import amounts, dates
 from tallyhouse.functions.customers import UNKNOWN, id_from_name
 from tallyhouse.functions.status import DEFAULT_STATE, STATUS_WORDS, StatusWords, known_state
-from tallyhouse.functions.text import null_if_in, quoted, strip
+from tallyhouse.functions.text import lower, null_if_in, quoted, strip, upper
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.schemas import AMOUNT, INVOICE_FIELDS
 
@@ -62,8 +62,8 @@ def _projections(rules: CleaningRules) -> tuple[dict[str, Column], ...]:
     """The cleaning rules as three projections, so that no costly expression is repeated."""
     trim = {
         "issue_date": dates.date_token(F.col("issue_date")),
-        "customer_id": F.upper(strip(F.col("customer_id"))),
-        "customer_name": F.lower(strip(F.col("customer_name"))),
+        "customer_id": upper(strip(F.col("customer_id"))),
+        "customer_name": lower(strip(F.col("customer_name"))),
         "item_description": strip(F.col("item_description")),
         "qty": amounts.number_text(F.col("qty")),
         "unit_price": amounts.money_text(F.col("unit_price")),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import ENGLISH_MONTHS, full_year, try_make_date
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import lower, strip
 from tallyhouse.operators.cleaning import clean_fields
 
 SPANISH_MONTHS = (
@@ -91,7 +91,7 @@ def recover_dates(raw: DataFrame) -> DataFrame:
         .select("row_id", "sent_at", written, F.explode_outer(F.array("issue_date")).alias("read"))
         .where(F.isnull("read") & (strip(written) != ""))
     )
-    text = F.regexp_replace(F.lower(written), _FILLER, " ")
+    text = F.regexp_replace(lower(written), _FILLER, " ")
     sent_on = F.col("sent_at").cast("date")
     found, method = F.col("found.day"), F.col("found.method")
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.customers import UNKNOWN, id_from_name
 from tallyhouse.functions.dates import calendar_attributes, date_key, keyed_day
 from tallyhouse.functions.status import DEFAULT_STATE
-from tallyhouse.functions.text import fold, null_if_in, strip
+from tallyhouse.functions.text import fold, lower, null_if_in, strip
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import DIM_DATE
@@ -111,7 +111,7 @@ def customers_from_names(raw: DataFrame) -> DataFrame:
         .agg(F.min("row_id").alias("first_seen"))
     )
     name = F.coalesce(null_if_in(F.col("customer_name"), ""), F.lit(UNKNOWN))
-    return spellings.groupBy(id_from_name(F.lower(strip(name))).alias("customer_id")).agg(
+    return spellings.groupBy(id_from_name(lower(strip(name))).alias("customer_id")).agg(
         F.min_by("customer_name", "first_seen").alias("customer_name"),
         F.count("*").alias("spellings"),
     )

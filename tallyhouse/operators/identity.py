@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.customers import is_real_name
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import lower, strip
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
@@ -88,7 +88,7 @@ def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
 
 def similar_names(dim_customer: DataFrame) -> DataFrame:
     """The pairs of stored names that differ by one slip, with the customers that bear each."""
-    name = F.lower(strip(F.col("customer_name"))).alias("name")
+    name = lower(strip(F.col("customer_name"))).alias("name")
     names = dim_customer.groupBy(name).count().where(is_real_name(F.col("name")))
     return one_edit_pairs(materialize(names, "names"), "name").selectExpr(
         "a.name AS name_a", "b.name AS name_b", "a.count AS customers_a", "b.count AS customers_b"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import money_sum, or_zero
 from tallyhouse.functions.status import standard_state
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import strip, upper
 from tallyhouse.operators.cleaning import (
     AUDIT_COLUMNS,
     clean_fields,
@@ -144,7 +144,7 @@ def number_gaps(invoice_ids: DataFrame) -> DataFrame:
     text, number = F.col("text"), F.col("number")
     digits = F.substring_index(text, "-", -1)
     blocks = (
-        invoice_ids.select(F.upper(strip(F.col("invoice_id"))).alias("text"))
+        invoice_ids.select(upper(strip(F.col("invoice_id"))).alias("text"))
         .select(
             F.left(text, F.length(text) - F.length(digits) - 1).alias("series"),
             F.when(digits.rlike(r"^\d{1,18}\z"), digits.cast("bigint")).alias("number"),

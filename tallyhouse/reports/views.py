@@ -45,7 +45,7 @@ SELECT count(DISTINCT customer_id) AS cantidad_deudores,
        sum(total) AS monto_pendiente_total,
        avg(total) AS factura_promedio_pendiente
 FROM {fact_sales}
-WHERE lower(status) IN ($pending_words)
+WHERE lower(status COLLATE UNICODE) COLLATE UTF8_BINARY IN ($pending_words)
 """
 
 TOP_PRODUCTS = """
@@ -67,6 +67,23 @@ VIEWS = {
     "vw_top_products": TOP_PRODUCTS,
 }
 
+SIDE_BY_SIDE = """
+SELECT 'vw_sales_by_month' AS view_name, string(date_id) AS row_key, NULL AS label,
+       cantidad_transacciones AS sales, cantidad_vendida AS units, total_vendido AS amount
+FROM {vw_sales_by_month}
+UNION ALL
+SELECT 'vw_top_customers', customer_id, customer_name,
+       cantidad_compras, cantidad_vendida, total_facturado
+FROM {vw_top_customers}
+UNION ALL
+SELECT 'vw_top_products', string(product_id), item_description,
+       cantidad_ventas, cantidad_vendida, ingresos_totales
+FROM {vw_top_products}
+UNION ALL
+SELECT 'vw_pending_payments', 'all', NULL, cantidad_facturas_pendientes, NULL, monto_pendiente_total
+FROM {vw_pending_payments}
+"""
+
 
 def view_sql(name: str, pending_words: Sequence[str] = PENDING_WORDS) -> str:
     """A view's query, with each table's name in braces."""

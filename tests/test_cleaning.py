@@ -191,3 +191,15 @@ def test_absent_fields_are_added_and_extra_columns_pass(versions):
     assert set(tuples(sales, "issue_date", "customer_name", "qty", "status")) == {
         (None, "unknown", 0, "pending")
     }
+
+
+def test_case_changes_do_not_follow_the_locale(spark):
+    rows = frame(spark, "customer_id string, customer_name string", [(None, "IBÁÑEZ"), ("niño",)])
+    locale = spark._jvm.java.util.Locale
+    default = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        cleaned = rows_of(clean_fields(rows), "customer_id", "customer_name")
+    finally:
+        locale.setDefault(default)
+    assert cleaned == [("C-e2003bdde13015ee", "ibáñez"), ("NIÑO", "unknown")]
