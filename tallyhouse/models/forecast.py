@@ -1,9 +1,11 @@
 """A forecast of daily revenue from its trend and its weekly and yearly pattern.
 
-Spark reduces the facts to one figure per calendar day. The line is fitted to that short series.
+Spark reduces the facts to one figure per calendar day. Two models are fitted to that short series,
+and the one that would have done better on its last days makes the forecast.
 """
 
 import datetime
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +17,19 @@ from tallyhouse.workspace import materialize
 
 HORIZON_DAYS = 92
 
+# From past days, their revenue and the coming days to the revenue of those.
+Model = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 # A day that misses the line by more than this, in logarithms, is an outlier and weighs less.
 _OUTLIER_FROM = 0.2
 # Pulls towards zero the effects for which there is little or no history.
 _RIDGE = 0.5
 _REWEIGHTINGS = 30
+# The firm was not trading on a day if the fortnight before or after it has under this share of the
+# usual number of sales.
+_FORTNIGHT = 14
+_TRADING_SHARE = 0.05
+_RECENT_WEEKS = 8
 
 
 def forecast_revenue(
@@ -28,12 +38,14 @@ def forecast_revenue(
     """The ``actual`` revenue and its ``forecast`` for each day after ``trained_through``.
 
     The forecast is of a typical day, so the odd total that is far too large does not move it.
-    It uses no sale after ``trained_through``, and is 0 if there is none before.
+    Nor do long pauses, or stray sales within them, such as those with a mistyped year. It uses no
+    sale after ``trained_through``, and is 0 if there is none before.
     """
-    daily = materialize(sales.groupBy("full_date").agg(money_sum("total").alias("actual")), "days")
+    figures = money_sum("total").alias("actual"), F.count("*").alias("sales")
+    daily = materialize(sales.groupBy("full_date").agg(*figures), "days")
     history = (
         daily.where(F.col("full_date") <= trained_through.isoformat())
-        .select("full_date", F.col("actual").cast("double"))
+        .select("full_date", F.col("actual").cast("double"), "sales")
         .toArrow()
     )
     coming = np.datetime64(trained_through) + np.arange(1, horizon + 1)
@@ -41,9 +53,11 @@ def forecast_revenue(
     if history.num_rows:
         sold_on = history["full_date"].to_numpy()
         days = np.arange(sold_on.min(), np.datetime64(trained_through) + 1)
-        revenue = np.zeros(len(days))
-        revenue[(sold_on - days[0]).astype(int)] = history["actual"].to_numpy()
-        predicted = _extrapolate(days, revenue, coming)
+        places = (sold_on - days[0]).astype(int)
+        revenue, counts = (np.bincount(places, history[c], len(days)) for c in ("actual", "sales"))
+        trading = _is_trading(counts)
+        days, revenue = days[trading], revenue[trading]
+        predicted = _best_model(days, revenue, horizon)(days, revenue, coming)
     forecast = sales.sparkSession.createDataFrame(
         pa.table({"full_date": coming, "forecast": predicted})
     )
@@ -52,6 +66,34 @@ def forecast_revenue(
     )
 
 
+def _is_trading(counts: np.ndarray) -> np.ndarray:
+    """Whether each of consecutive days lies in a period of business, given its number of sales."""
+    fortnights = np.convolve(counts, np.ones(_FORTNIGHT))
+    before, after = fortnights[: len(counts)], fortnights[_FORTNIGHT - 1 :].copy()
+    # The end of the history is no pause.
+    after[1 - _FORTNIGHT :] = np.inf
+    busy = np.minimum(before, after)
+    usual = np.quantile(busy, 0.5, weights=counts, method="inverted_cdf")
+    return busy >= _TRADING_SHARE * usual
+
+
+def _best_model(days: np.ndarray, revenue: np.ndarray, held_out: int) -> Model:
+    """The model that best predicts the last days from those before, or from the first half."""
+    cut = max(len(days) - held_out, (len(days) + 1) // 2)
+
+    def error(model: Model) -> float:
+        return np.abs(model(days[:cut], revenue[:cut], days[cut:]) - revenue[cut:]).sum()
+
+    return min(_extrapolate, _repeat_recent_weeks, key=error)
+
+
+def _repeat_recent_weeks(days: np.ndarray, revenue: np.ndarray, coming: np.ndarray) -> np.ndarray:
+    """Predict the median of each weekday's latest values, or of all days for an unseen weekday."""
+    by_weekday = (revenue[days.astype(int) % 7 == weekday] for weekday in range(7))
+    medians = [np.median(own[-_RECENT_WEEKS:] if len(own) else revenue) for own in by_weekday]
+    return np.array(medians)[coming.astype(int) % 7]
+
+
 def _effects(days: np.ndarray, today: np.datetime64) -> np.ndarray:
     """A row per day: a constant, the years since ``today``, and its weekday and month as flags."""
     years = (days - today).astype(float) / 365.25
