@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.cleaning import clean_fields, clean_sales
 from tallyhouse.operators.dimensions import load_order
 from tallyhouse.reports import revenue
+from tallyhouse.sources.csv_folders import write_records
 from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.workspace import scratch_folder
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str, *audit: str) -> DataFrame:
@@ -21,3 +23,10 @@ def sales_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts whose day is known, with that day and its month."""
     return revenue.dated_sales(*read_tables(spark, data_dir, "fact_sales", "dim_date"))
+
+
+def restored_files(spark: SparkSession, data_dir: str, groups: int = 1) -> str:
+    """A new folder with the CSV files that ``invoice_csv`` archives."""
+    folder = f"{scratch_folder(spark, 'csv')}/files"
+    write_records(read_table(spark, data_dir, "invoice_csv"), folder, groups)
+    return folder

@@ -7,55 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.etl import run_etl
 from tallyhouse.operators import profiling
+from tallyhouse.plans._inputs import restored_files
 from tallyhouse.plans.outputs import new_warehouse, output_folder
-from tallyhouse.sources.csv_records import write_records
 from tallyhouse.sources.exports import export_parquet
 from tallyhouse.sources.legacy_csv import read_exports
-from tallyhouse.sources.tables import read_table
 from tallyhouse.star import LABELLED_SALE
-from tallyhouse.workspace import scratch_folder
-
-
-def _restored_files(spark: SparkSession, data_dir: str) -> str:
-    folder = f"{scratch_folder(spark, 'csv')}/files"
-    write_records(read_table(spark, data_dir, "invoice_csv"), folder)
-    return folder
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accepted records of all files as raw invoice fields; rejected ones are set aside."""
-    exports = read_exports(spark, _restored_files(spark, data_dir))
+    exports = read_exports(spark, restored_files(spark, data_dir))
     export_parquet(exports.rejected(), f"{output_folder(spark, output)}/rejected")
     return exports.rows()
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header checked against the expected columns."""
-    return profiling.check_headers(read_exports(spark, _restored_files(spark, data_dir)))
+    return profiling.check_headers(read_exports(spark, restored_files(spark, data_dir)))
 
 
 def csv_malformed_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The records that do not fit their header. A quarantine folder gets their text too."""
-    malformed = read_exports(spark, _restored_files(spark, data_dir)).malformed()
+    malformed = read_exports(spark, restored_files(spark, data_dir)).malformed()
     quarantine = export_parquet(malformed, f"{output_folder(spark, output)}/quarantine")
     return quarantine.drop("is_accepted", "record_text")
 
 
 def profile_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each file on its own, which shows how nulls and types drift."""
-    return profiling.profile_files(read_exports(spark, _restored_files(spark, data_dir)))
+    return profiling.profile_files(read_exports(spark, restored_files(spark, data_dir)))
 
 
 def repeated_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered a second time under another name."""
-    return profiling.repeated_files(read_exports(spark, _restored_files(spark, data_dir)))
+    return profiling.repeated_files(read_exports(spark, restored_files(spark, data_dir)))
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile, clean, export and load all files, and return the warehouse's labelled facts."""
-    files = _restored_files(spark, data_dir)
+    files = restored_files(spark, data_dir)
     output = output_folder(spark, output)
     warehouse = new_warehouse(spark, output)
     run_etl(spark, files, f"{output}/clean", warehouse.root)

@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import re
 import uuid
 from contextlib import closing
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +37,19 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths, at any depth, whose last name matches a glob. A file can match itself."""
+        if self._fs.getFileStatus(self._path).isFile():
+            return [self.location] if fnmatchcase(self._path.getName(), pattern) else []
+        found, level = [], re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", self.location)
+        while self._glob(f"{level}/*"):
+            found += [entry.getPath().toString() for entry in self._glob(f"{level}/{pattern}")]
+            level += "/*"
+        return found
+
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._path_type(pattern))
+
     def size(self) -> int:
         """The bytes in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -50,7 +65,12 @@ class Folder:
         return name
 
     def move(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not taken, or else raise ``FileExistsError``."""
+        """Give an entry a name that is not taken, or else raise ``FileExistsError``.
+
+        Of two calls at the same moment, one is sure to fail only where a rename is atomic and never
+        overwrites, as on HDFS. On a local disk or an object store, both may succeed.
+        """
+        self._fs.mkdirs(self._child(new_name).getParent())
         if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self._path.toString()}/{new_name} exists already")
 

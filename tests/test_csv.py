@@ -5,12 +5,11 @@ import io
 import random
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tallyhouse.plans.csv_files import csv_ingest, csv_malformed_records
 from tallyhouse.schemas import INVOICE_CSV
 from tallyhouse.session import settings
-from tallyhouse.sources.csv_records import read_records, write_records
+from tallyhouse.sources.csv_folders import UnreadableFiles, write_records
 from tallyhouse.sources.exports import export_clean_csv
 from tallyhouse.sources.legacy_csv import read_exports
 from tests.support import frame, in_order, rows_of
@@ -60,12 +59,13 @@ def test_columns_are_matched_by_each_files_header(spark, tmp_path):
     exports = read_exports(spark, str(tmp_path))
     assert rows_of(exports.rows(["qty", "total"])) == [
         ("a.csv", 1, "7", None),
+        ("a.csv", 3, "9", None),
         ("north/a.csv", 1, " 2 ", None),
         ("north/a.csv", 2, None, "4"),
     ]
     assert rows_of(exports.rejected(), "problem", "record_text") == [
         ("too_many_fields", "1,2,3,4,5"),
-        ("unclosed_quote", '"8\n9'),
+        ("unclosed_quote", '"8'),
     ]
 
 
@@ -76,10 +76,71 @@ def test_a_single_file_is_read_and_a_missing_one_is_an_error(spark, tmp_path):
         read_exports(spark, f"{tmp_path}/b.csv")
 
 
-def test_a_quote_cannot_swallow_a_large_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('qty\n"7\n' + "12345678\n" * 1000)
-    with split_every(spark, 1000), pytest.raises(PySparkException, match="never closed in a.csv"):
-        read_records(spark, str(tmp_path), max_record_bytes=3000).collect()
+@pytest.mark.parametrize("split_bytes", [300, 2**27])
+@pytest.mark.parametrize("good", ["1,rope", '1,"rope, long"'])
+def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path, split_bytes, good):
+    (tmp_path / "a.csv").write_text(f'qty,item\n{good}\n2,"nail\n' + f"{good}\n" * 1000)
+    with split_every(spark, split_bytes):
+        exports = read_exports(spark, str(tmp_path))
+    assert rows_of(exports.rows(["qty"]), "qty") == [("1",)] * 1001
+    rejected = rows_of(exports.rejected(), "data_no", "problem", "record_text")
+    assert rejected == [(2, "unclosed_quote", '2,"nail')]
+
+
+def quote_state_after(line, state):
+    """``inside`` or ``outside``, or ``broken`` if text follows the end of a field begun earlier."""
+    carried, at_start = state == "inside", state == "outside"
+    for character in line:
+        if state == "inside":
+            state = "closed" if character == '"' else "inside"
+        elif character == '"' and (state == "closed" or at_start):
+            state = "inside"
+        elif state == "closed" and carried and character != ",":
+            return "broken"
+        else:
+            state, carried = "outside", False
+        at_start = state == "outside" and character == ","
+    return "inside" if state == "inside" else "outside"
+
+
+def plain_records(lines):
+    while lines:
+        state, used = quote_state_after(lines[0], "outside"), 1
+        while state == "inside" and used < len(lines):
+            state, used = quote_state_after(lines[used], state), used + 1
+        used = used if state == "outside" else 1
+        yield "\n".join(lines[:used])
+        lines = lines[used:]
+
+
+@pytest.mark.parametrize("split_bytes", [13, 2**27])
+def test_stray_quotes_are_judged_alike_at_every_split_size(spark, tmp_path, split_bytes):
+    rng = random.Random(5)
+    lines = [random_text(rng, 'aa,,"', 5) for _ in range(500)]
+    (tmp_path / "a.csv").write_text("\n".join(["header", *lines]))
+    with split_every(spark, split_bytes):
+        records = read_exports(spark, str(tmp_path)).records
+    expected = list(enumerate(filter(None, plain_records(lines)), 1))
+    assert rows_of(records, "data_no", "record_text") == expected
+
+
+def test_files_that_spark_would_skip_are_named_in_an_error(spark, tmp_path):
+    folder = tmp_path / "march"
+    folder.mkdir()
+    for name in ("a.csv", "_SUCCESS", ".DS_Store"):
+        (folder / name).write_text("qty\n7\n")
+    assert read_exports(spark, str(tmp_path)).rows().count() == 1
+    (folder / "_b.csv").write_text("qty\n8\n")
+    for location in (tmp_path, folder / "_b.csv"):
+        with pytest.raises(UnreadableFiles, match="march/_b.csv"):
+            read_exports(spark, str(location))
+
+
+def test_a_file_can_be_restored_under_any_name(spark, tmp_path):
+    names = ["", "_b.csv", "Выгрузка_счетов_за_январь_филиал_2026.csv", "語/" * 3000]
+    records = [(name, number, "qty") for name in names for number in range(2)]
+    write_records(frame(spark, INVOICE_CSV, records), f"{tmp_path}/files")
+    assert rows_of(read_exports(spark, f"{tmp_path}/files").rows(), "file_name") == list(zip(names))
 
 
 def test_a_file_restored_in_parts_keeps_its_order_and_inner_marks(spark, many_tasks, tmp_path):
@@ -87,8 +148,9 @@ def test_a_file_restored_in_parts_keeps_its_order_and_inner_marks(spark, many_ta
     records = [("a.csv", n, f"{mark}{n}") for n in range(200)]
     write_records(frame(spark, INVOICE_CSV, reversed(records)), f"{tmp_path}/files")
     assert len(list(tmp_path.glob("files/*/part-*"))) > 1
-    restored = read_records(spark, f"{tmp_path}/files").where("record_no >= 0")
-    assert rows_of(restored) == [("a.csv", 0, "0"), *records[1:]]
+    restored = read_exports(spark, f"{tmp_path}/files")
+    assert rows_of(restored.files) == [("a.csv", ["0"])]
+    assert rows_of(restored.records, "file_name", "data_no", "record_text") == records[1:]
 
 
 def test_rejected_and_malformed_records_are_set_aside_with_their_text(spark, odd_dir, tmp_path):

@@ -8,9 +8,11 @@ import pytest
 
 from tallyhouse.functions.status import PAID_WORDS
 from tallyhouse.models.forecast import forecast_revenue
+from tallyhouse.models.logistic import fit_logistic, probability
 from tallyhouse.models.payment_risk import PaymentRiskModel
 from tallyhouse.models.segments import FIGURES, segment_customers
 from tallyhouse.plans import prediction
+from tallyhouse.plans._inputs import dated_sales
 from tallyhouse.plans.expected import expected_sql
 from tests.support import assert_matches_sql, duck, frame, rows_of, tuples
 
@@ -37,6 +39,30 @@ def test_the_forecast_beats_the_mean_of_the_training_days(spark, large_dir):
     assert np.abs(actual - result.forecast).mean() <= 0.9 * baseline_error
 
 
+@pytest.mark.parametrize("stray_day", ["2022-01-01", "2020-01-24", "2005-01-24", "1900-01-01"])
+def test_one_early_sale_does_not_spoil_the_forecast(spark, large_dir, stray_day):
+    daily = stored_sales(large_dir).groupby("full_date").amount.sum().asfreq("D", fill_value=0)
+    stray = spark.sql(f"SELECT DATE '{stray_day}', 10.00")
+    sales = dated_sales(spark, large_dir).select("full_date", "total").union(stray)
+    result = forecast_revenue(sales, CUTOFF).toPandas()
+    actual = result.actual.astype(float)
+    baseline_error = np.abs(actual - daily[:"2025-09-30"].mean()).mean()
+    assert np.abs(actual - result.forecast).mean() <= 0.9 * baseline_error
+
+
+def test_the_forecast_follows_a_change_of_level_that_no_line_fits(spark):
+    history = [("a", CUTOFF - datetime.timedelta(n), 500 if n < 200 else 100) for n in range(900)]
+    result = forecast_revenue(frame(spark, SALES, history), CUTOFF)
+    assert set(tuples(result, "forecast")) == {(500,)}
+
+
+def test_a_regression_sees_small_differences(spark):
+    examples = spark.range(200).selectExpr("id % 2 = 1 AS label", "id % 2 / 100 AS x")
+    model = fit_logistic(examples, [examples.x], examples.label, [([0], False), ([0], True)])
+    low, high = rows_of(examples.select(probability(model, [examples.x])).distinct().orderBy(1))
+    assert low[0] < 0.1 and high[0] > 0.9
+
+
 def test_the_forecast_learns_the_week_and_ignores_outliers_and_later_sales(spark):
     def usual(day):
         return [100, 100, 100, 100, 300, 50, 0][day.weekday()]

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +10,10 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.operators.profiling import check_headers
 from tallyhouse.plans import analysis, audits, cleaning, dimensions, identity, metrics
+from tallyhouse.schemas import FOREIGN_KEYS
 from tallyhouse.session import settings
 from tallyhouse.sources.legacy_csv import read_exports
+from tallyhouse.star import Star
 
 # Small thresholds make a small table behave like one that is too large to broadcast.
 LIKE_A_LARGE_JOIN = {
@@ -49,6 +52,24 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(spark, many_tasks, skewed, how):
         assert largest_share(lookup(skewed, skewed.groupBy("key").count(), "key", how)) < 0.1
 
 
+def test_flattening_splits_the_hot_key_of_every_dimension(spark, many_tasks, explain, skewed):
+    facts = skewed.selectExpr("id AS sale_id", *(f"key AS {key}" for key in FOREIGN_KEYS))
+    tables = (skewed.selectExpr(f"id AS {key}", f"-id AS of_{key}") for key in FOREIGN_KEYS)
+    with settings(spark, LIKE_A_LARGE_JOIN):
+        flat = Star(*tables, facts).flatten()
+        assert len(flat.toArrow()) == 90_000
+        assert explain(flat, "simple").count("skew=true") == 3
+
+
+def test_one_line_csv_records_are_stored_once_and_never_shuffled(spark, explain, tmp_path):
+    (tmp_path / "a.csv").write_text('qty\n"two\nlines"\n' + "1\n" * 20_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):
+        rows = read_exports(spark, str(tmp_path)).rows()
+    stored = [pq.read_metadata(file).num_rows for file in rows.inputFiles()]
+    assert rows.count() == 20_001 and sum(stored) < 20_050 and max(stored) < 3000
+    assert "Exchange hash" not in explain(rows, "simple")
+
+
 def test_a_large_csv_file_meets_its_header_in_many_tasks(spark, many_tasks, explain, tmp_path):
     (tmp_path / "large.csv").write_text("\n".join(map(str, range(50_000))))
     with settings(spark, LIKE_A_LARGE_JOIN | {"spark.sql.files.maxPartitionBytes": "20k"}):
