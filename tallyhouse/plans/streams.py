@@ -15,11 +15,13 @@ from tallyhouse.schemas import INVOICE_FIELDS
 from tallyhouse.sources.tables import read_table
 from tallyhouse.star import LABELLED_SALE
 from tallyhouse.streaming import intake, invoices, metrics
-from tallyhouse.streaming.runner import replay, stateful_session
+from tallyhouse.streaming.runner import replay, replay_files, stateful_session
 from tallyhouse.warehouse.loader import QUARANTINE_TABLE
 from tallyhouse.warehouse.store import Warehouse
 
 _ARRIVAL_ORDER = {"raw_invoices": "row_id", "fact_sales": "sale_id"}
+# State by day stays small however many rows arrive.
+_PARTITIONS_FOR_DAYS = 2
 
 
 def _replayed(
@@ -36,6 +38,14 @@ def _replayed(
     return warehouse
 
 
+def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load CSV files as they arrive, each by its own header and once; return the accepted rows."""
+    warehouse = new_warehouse(spark, output)
+    archived = read_table(spark, data_dir, "invoice_csv")
+    replay_files(archived, lambda inbox: intake.ingest_csv(inbox, warehouse))
+    return warehouse.read(intake.EXPORTED_TABLE)
+
+
 def stream_load_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a star schema loaded from arriving rows, replacing restated invoices."""
     warehouse = _replayed(spark, data_dir, output, "raw_invoices", invoices.load_star)
@@ -62,17 +72,20 @@ def stream_sales_by_month(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep the count and total of each month's sales current while facts arrive."""
-    spark = stateful_session(spark)
+    spark = stateful_session(spark, _PARTITIONS_FOR_DAYS)
     days = read_table(spark, data_dir, "dim_date")
     warehouse = _replayed(spark, data_dir, output, "fact_sales", metrics.track_monthly_sales, days)
     return warehouse.read(metrics.MONTHLY_TABLE)
 
 
 def stream_top_customers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the ranking of the five top customers current while facts arrive."""
-    spark = stateful_session(spark)
+    spark = stateful_session(spark, state_partitions)
     names = read_table(spark, data_dir, "dim_customer")
     warehouse = _replayed(spark, data_dir, output, "fact_sales", metrics.track_top_customers, names)
     return warehouse.read(metrics.RANKING_TABLE)
@@ -90,7 +103,7 @@ def stream_intake_quality(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep daily counts of arriving rows and of their defects."""
-    spark = stateful_session(spark)
+    spark = stateful_session(spark, _PARTITIONS_FOR_DAYS)
     warehouse = _replayed(spark, data_dir, output, "raw_invoices", metrics.track_intake_quality)
     return warehouse.read(metrics.QUALITY_TABLE).select(
         "sent_day", "rows_in", "bad_dates", "imputed_totals", "derived_ids", "defaulted_statuses"
@@ -105,4 +118,4 @@ def stream_payment_tracking(
 ) -> DataFrame:
     """Match each pending invoice with its payment as rows arrive, and flag overdue ones."""
     warehouse = _replayed(spark, data_dir, output, "raw_invoices", invoices.track_payments, term)
-    return warehouse.read(invoices.OUTCOMES_TABLE)
+    return warehouse.read(invoices.OUTCOMES_TABLE).drop("open_until")

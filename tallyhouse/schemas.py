@@ -48,6 +48,9 @@ RAW_INVOICES = _schema(
     **dict.fromkeys(INVOICE_FIELDS, StringType()),
 )
 INVOICE_CSV = _schema(file_name=StringType(), record_no=LongType(), record_text=StringType())
+EXPORTED_ROWS = _schema(
+    file_name=StringType(), data_no=LongType(), **dict.fromkeys(INVOICE_FIELDS, StringType())
+)
 CUSTOMER_EDITS = _schema(
     edit_id=LongType(),
     requested_at=TimestampNTZType(),

@@ -1,23 +1,50 @@
-"""Streams that pass raw invoice rows on: cleaned and routed, or rid of resends."""
+"""Streams that pass rows on: read from CSV files, cleaned and routed, or rid of resends."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.etl import REJECTED_TABLE
 from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_fields
 from tallyhouse.operators.dedup import drop_copies
 from tallyhouse.operators.integrity import with_rejection_reasons
-from tallyhouse.schemas import INVOICE_FIELDS
-from tallyhouse.streaming.runner import into_warehouse
+from tallyhouse.schemas import EXPORTED_ROWS, INVOICE_FIELDS
+from tallyhouse.sources.csv_folders import check_input
+from tallyhouse.sources.csv_records import read_lines
+from tallyhouse.sources.legacy_csv import parse_exports
+from tallyhouse.streaming.runner import file_reader, into_warehouse
 from tallyhouse.warehouse.loader import QUARANTINE_TABLE
 from tallyhouse.warehouse.store import Change, Warehouse
+from tallyhouse.workspace import concurrently, for_each, materialize
 
+EXPORTED_TABLE = "exported_rows"
 CLEAN_TABLE = "clean_rows"
 MESSAGES_TABLE = "messages"
+SEEN_TABLE = "seen_messages"
 
 MESSAGE_FIELDS = ("sent_at", *INVOICE_FIELDS)
 
 
+def ingest_csv(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
+    """Append the records of each arriving CSV file to ``exported_rows`` or ``rejected_records``.
+
+    A file must appear whole and never change. It is read once, by its own header.
+    """
+    spark = warehouse.spark
+
+    def ingest(change: Change, lines: DataFrame) -> None:
+        exports = parse_exports(lines, inbox)
+        tables = {EXPORTED_TABLE: exports.rows(), REJECTED_TABLE: exports.rejected()}
+        for_each(spark, tables, lambda name: change.append(name, tables[name]))
+
+    check_input(spark, inbox)
+    with warehouse.change() as change:
+        change.create(EXPORTED_TABLE, EXPORTED_ROWS)
+    return into_warehouse(read_lines(file_reader(spark), inbox), warehouse, EXPORTED_TABLE, ingest)
+
+
 def clean_and_route(
     raw: DataFrame, warehouse: Warehouse, rules: CleaningRules = DEFAULT_RULES
 ) -> DataStreamWriter:
@@ -35,17 +62,20 @@ def clean_and_route(
 def drop_resends(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each message, a row's ``sent_at`` with its texts, to ``messages`` only once.
 
-    A resend may come at any time, so streaming state could never forget a message. The written
-    table remembers instead, and a piece reads only its digests for the piece's span of time.
+    A resend may come at any time, so no message is ever forgotten: ``seen_messages`` has its time
+    and a digest. That table is sorted by time, and a piece reads only the files around its own.
     """
 
     def append_unseen(change: Change, piece: DataFrame) -> None:
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256))
-        messages = drop_copies(piece, MESSAGE_FIELDS).withColumn("digest", digest)
-        if change.has(MESSAGES_TABLE):
-            span = piece.agg(F.min("sent_at").cast("string"), F.max("sent_at").cast("string"))
-            seen = change.read(MESSAGES_TABLE).where(F.col("sent_at").between(*span.first()))
-            messages = messages.join(seen, ["sent_at", "digest"], "left_anti")
-        change.append(MESSAGES_TABLE, messages)
+        digest = F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256)
+        key = F.concat_ws(" ", "sent_at", digest).alias("key")
+        messages = materialize(drop_copies(piece, MESSAGE_FIELDS).select("*", key), "messages")
+        change.create(SEEN_TABLE, messages.select("key").schema)
+        unseen = messages.join(change.read_near(SEEN_TABLE, messages, "key"), "key", "left_anti")
+        concurrently(
+            change.spark,
+            partial(change.append, MESSAGES_TABLE, unseen.drop("key")),
+            partial(change.upsert, SEEN_TABLE, messages.select("key"), "key"),
+        )
 
     return into_warehouse(raw, warehouse, MESSAGES_TABLE, append_unseen)

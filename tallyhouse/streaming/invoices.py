@@ -1,7 +1,8 @@
 """Streams that follow each invoice through its versions.
 
 An invoice can be restated at any time, so what is known about it is kept in warehouse tables
-rather than in streaming state. A piece writes only the rows that it changes.
+rather than in streaming state. Those are sorted by invoice, and a piece reads and rewrites only the
+files that its invoices fall into. As ids run in series, these are mostly the same few.
 """
 
 import datetime
@@ -20,11 +21,13 @@ from tallyhouse.schemas import AMOUNT, AMOUNT_SUM, INVOICE_FIELDS
 from tallyhouse.streaming.runner import into_warehouse
 from tallyhouse.warehouse import loader
 from tallyhouse.warehouse.store import Change, Warehouse
+from tallyhouse.workspace import materialize
 
 DEBTS_TABLE = "invoice_debts"
 BALANCES_TABLE = "pending_by_customer"
 EVENTS_TABLE = "payment_events"
 OUTCOMES_TABLE = "payment_outcomes"
+SALE_ID_MARK = "last_sale_id"
 CLOCK_MARK = "payments_known_through"
 
 PAYMENT_TERM = datetime.timedelta(days=30)
@@ -37,26 +40,25 @@ _BALANCE = (
     .add("unpaid_invoices", "long")
     .add("pending_total", AMOUNT_SUM)
 )
+_EVENT = (
+    StructType().add("invoice_id", "string").add("state", "string").add("sent_at", "timestamp_ntz")
+)
 
 
-def _superseding(piece: DataFrame, current: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The piece's clean sales that are new or displace a ``current`` row, given as ``held``.
+def _superseding(piece: DataFrame, change: Change, table: str, rules: CleaningRules) -> DataFrame:
+    """The piece's clean sales that are new or displace a row of the table, given as ``held``.
 
     The versions of a sale share its ``sale_key``: the invoice id, or else a digest of its fields.
+    The day goes before that digest, to keep the sales of one time together.
     """
     by_invoice = F.concat(F.lit("#"), "invoice_id")
-    by_content = F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256)
-    # Spark broadcasts the ids of a small piece, so most of a large table is never shuffled.
-    sent = piece.select(F.coalesce(by_invoice, F.lit("")).alias("sent")).distinct()
-    may_be_sent = F.expr("sent = if(startswith(sale_key, '#'), sale_key, '')")
-    held = current.join(sent, may_be_sent, "left_semi").select(
-        "sale_key", F.struct(*current.drop("sale_key").columns).alias("held")
-    )
-    return (
-        clean_sales(piece, rules)
-        .withColumn("sale_key", F.coalesce(by_invoice, by_content))
-        .join(held, "sale_key", "left")
-        .where("held IS NULL OR if(invoice_id IS NULL, row_id < held.row_id, row_id > held.row_id)")
+    by_content = F.concat_ws("", "issue_date", F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256))
+    keyed = clean_sales(piece, rules).withColumn("sale_key", F.coalesce(by_invoice, by_content))
+    sales = materialize(loader.loadable(keyed, "sale_key"), "sales")
+    near = change.read_near(table, sales, "sale_key")
+    held = near.select("sale_key", F.struct(*near.drop("sale_key").columns).alias("held"))
+    return sales.join(held, "sale_key", "left").where(
+        "held IS NULL OR if(invoice_id IS NULL, row_id < held.row_id, row_id > held.row_id)"
     )
 
 
@@ -66,22 +68,24 @@ def load_star(
     """Keep one fact per sale in the star schema, at its latest version, in any order of arrival.
 
     A restated fact keeps its ``sale_id`` and ``created_at``. Facts also get their ``row_id``.
+
+    Raises:
+        ValueError: The warehouse has facts that this stream did not load.
     """
+    stored = warehouse.snapshot()
+    if stored.was_written("fact_sales") and SALE_ID_MARK not in stored.marks:
+        raise ValueError(f"{warehouse.root} has facts from other loads, without their versions")
 
     def load(change: Change, piece: DataFrame) -> None:
         loader.create_star_tables(change)
         change.create("fact_sales", _VERSION)
-        had_facts = change.was_written("fact_sales")
-        current = change.read("fact_sales").select(*_VERSION.names, "sale_id", "created_at")
-        versions = loader.loadable(_superseding(piece, current, rules), "sale_key", "held")
-        sales = number_rows(versions, [], "sale_id", loader.last_sale_id(change))
+        after = change.marks.get(SALE_ID_MARK, 0)
+        sales = number_rows(_superseding(piece, change, "fact_sales", rules), [], "sale_id", after)
+        change.marks[SALE_ID_MARK] = after + sales.count()
         loader.extend_dimensions(change, sales)
-        new = sales.where("held IS NULL")
-        change.append("fact_sales", loader.as_facts(change, new, _VERSION.names))
-        if had_facts:
-            restated = sales.where("held IS NOT NULL").withColumn("sale_id", F.col("held.sale_id"))
-            facts = loader.as_facts(change, restated, _VERSION.names, F.col("held.created_at"))
-            change.upsert("fact_sales", facts, "sale_id")
+        sales = sales.withColumn("sale_id", F.coalesce("held.sale_id", "sale_id"))
+        facts = loader.as_facts(change, sales, _VERSION.names, F.col("held.created_at"))
+        change.upsert("fact_sales", materialize(facts, "facts"), "sale_key")
 
     return into_warehouse(raw, warehouse, "fact_sales", load)
 
@@ -98,16 +102,18 @@ def track_balances(
         change.create(DEBTS_TABLE, _DEBT)
         change.create(BALANCES_TABLE, _BALANCE)
         owed = F.when(F.col("status") != "paid", F.coalesce("total", F.lit(0)))
-        versions = _superseding(piece, change.read(DEBTS_TABLE), rules).withColumn("owed", owed)
+        versions = _superseding(piece, change, DEBTS_TABLE, rules).withColumn("owed", owed)
+        debts = materialize(versions.select(*_DEBT.names, "held"), "debts")
         bookings = (
-            change.upsert(DEBTS_TABLE, versions.select(*_DEBT.names, "held"), "sale_key")
-            .selectExpr("stack(2, customer_id, 1, owed, held.customer_id, -1, -held.owed)")
+            debts.selectExpr("stack(2, customer_id, 1, owed, held.customer_id, -1, -held.owed)")
             .toDF(*_BALANCE.names)
             .where("pending_total IS NOT NULL")
         )
         net = _net_balances(bookings)
-        touched = change.read(BALANCES_TABLE).join(net, "customer_id", "left_semi")
-        balances = _net_balances(touched.unionByName(net))
+        near = change.read_near(BALANCES_TABLE, bookings, "customer_id")
+        touched = near.join(net, "customer_id", "left_semi")
+        balances = materialize(_net_balances(touched.unionByName(net)), "balances")
+        change.upsert(DEBTS_TABLE, debts, "sale_key")
         change.upsert(BALANCES_TABLE, balances, "customer_id", F.col("unpaid_invoices") == 0)
 
     return into_warehouse(raw, warehouse, BALANCES_TABLE, update)
@@ -128,42 +134,51 @@ def track_payments(
     The outcome is ``paid_in_time`` or ``paid_late`` by the ``term``. Without a payment it is
     ``open``, and ``overdue`` once any row was sent after the deadline. All payments are kept in
     ``payment_events``, because a late row can move an invoice's start before any of them.
+
+    An open invoice also has its deadline in ``open_until``, as text. By that column's statistics,
+    Parquet skips all files in which no deadline has just passed.
     """
 
     def update(change: Change, piece: DataFrame) -> None:
         known_through = F.lit(change.marks.get(CLOCK_MARK)).cast("timestamp_ntz")
         clock = piece.agg(F.greatest(F.max("sent_at"), known_through).cast("string")).first()[0]
         change.marks[CLOCK_MARK] = clock
-        deadline = F.col("pending_at") + F.lit(term)
-        is_past_deadline = deadline < F.lit(clock).cast("timestamp_ntz")
-
-        new_events = (
-            piece.select("invoice_id", standard_state(F.col("status")).alias("state"), "sent_at")
-            .where("invoice_id IS NOT NULL AND state IN ('pending', 'paid')")
-        )
-        affected = change.append(EVENTS_TABLE, new_events).select("invoice_id")
+        payments = _first_payments(_add_events(change, piece))
         if change.has(OUTCOMES_TABLE):
-            expired = change.read(OUTCOMES_TABLE).where("outcome = 'open'").where(is_past_deadline)
-            affected = affected.union(expired.select("invoice_id"))
+            expired = change.read(OUTCOMES_TABLE).where(F.col("open_until") < clock)
+            expired = expired.join(payments, "invoice_id", "left_anti")
+            payments = payments.union(expired.select(payments.columns))
+
+        deadline = F.col("pending_at") + F.lit(term)
         outcome = (
             F.when(F.col("paid_at") <= deadline, "paid_in_time")
             .when(F.isnotnull("paid_at"), "paid_late")
-            .when(is_past_deadline, "overdue")
+            .when(deadline < F.lit(clock).cast("timestamp_ntz"), "overdue")
             .otherwise("open")
         )
-        payments = _first_payments(change.read(EVENTS_TABLE), affected.distinct())
-        change.upsert(OUTCOMES_TABLE, payments.withColumn("outcome", outcome), "invoice_id")
+        open_until = F.when(outcome == "open", deadline.cast("string"))
+        outcomes = payments.withColumns({"outcome": outcome, "open_until": open_until})
+        change.upsert(OUTCOMES_TABLE, materialize(outcomes, "outcomes"), "invoice_id")
 
     return into_warehouse(raw, warehouse, OUTCOMES_TABLE, update)
 
 
-def _first_payments(events: DataFrame, invoices: DataFrame) -> DataFrame:
-    """When each of the invoices first was pending, and its first payment from then on."""
-    starts = (
-        lookup(events.where("state = 'pending'"), invoices, "invoice_id", "left_semi")
-        .groupBy("invoice_id")
-        .agg(F.min("sent_at").alias("pending_at"))
-    )
+def _add_events(change: Change, piece: DataFrame) -> DataFrame:
+    """Store a piece's events, and return all events of the invoices that it mentions."""
+    change.create(EVENTS_TABLE, _EVENT)
+    new = piece.select("invoice_id", standard_state(F.col("status")).alias("state"), "sent_at")
+    new = materialize(new.where("invoice_id IS NOT NULL AND state IN ('pending', 'paid')"), "new")
+    near = change.read_near(EVENTS_TABLE, new, "invoice_id")
+    old = lookup(near, new.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    events = materialize(old.union(new).distinct(), "events")
+    change.upsert(EVENTS_TABLE, events, "invoice_id")
+    return events
+
+
+def _first_payments(events: DataFrame) -> DataFrame:
+    """When each invoice first was pending, and its first payment from then on."""
+    pending = events.where("state = 'pending'")
+    starts = pending.groupBy("invoice_id").agg(F.min("sent_at").alias("pending_at"))
     payment = F.expr("if(state = 'paid' AND sent_at >= pending_at, sent_at, NULL)")
     return (
         lookup(events, starts, "invoice_id", "inner")

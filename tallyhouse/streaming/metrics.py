@@ -4,6 +4,8 @@ There are no watermarks: a row counts however late it is, and state grows only w
 of days or customers. Read their input in a ``runner.stateful_session``.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +14,10 @@ from tallyhouse.reports import metrics
 from tallyhouse.reports.intake import count_defects
 from tallyhouse.streaming.runner import into_warehouse
 from tallyhouse.warehouse.store import Change, Warehouse
+from tallyhouse.workspace import materialize
 
 MONTHLY_TABLE = "sales_by_month"
+TOTALS_TABLE = "customer_totals"
 RANKING_TABLE = "top_customers"
 QUALITY_TABLE = "intake_quality"
 
@@ -39,15 +43,30 @@ def track_top_customers(
     """Keep the table ``top_customers`` current.
 
     The state holds every customer's sum, since a refund can bring any of them into the ranking.
+    A piece emits only the sums that it changed, into ``customer_totals``. Only customers who are
+    level with one of the previous leaders are then read back and ranked.
     """
     if limit < 1:
         raise ValueError(f"The limit must be positive, but is {limit}")
 
-    def rank(change: Change, billed: DataFrame) -> None:
-        change.replace(RANKING_TABLE, metrics.rank_customers(billed, dim_customer, limit))
+    def rank(change: Change, changed: DataFrame) -> None:
+        change.upsert(TOTALS_TABLE, materialize(changed, "totals"), "customer_id")
+        contenders = change.read(TOTALS_TABLE)
+        if (bar := _lowest_leader(change, limit)) is not None:
+            contenders = materialize(contenders.where(F.col("total") >= bar), "contenders")
+        change.replace(RANKING_TABLE, metrics.rank_customers(contenders, dim_customer, limit))
+
+    billed = metrics.billed_by_customer(facts.dropna(subset="customer_id"))
+    return into_warehouse(billed, warehouse, RANKING_TABLE, rank, "update")
+
 
-    billed = metrics.billed_by_customer(facts)
-    return into_warehouse(billed, warehouse, RANKING_TABLE, rank, "complete")
+def _lowest_leader(change: Change, limit: int) -> Decimal | None:
+    """The lowest present total in the previous ranking, if that has ``limit`` totals."""
+    if not change.has(RANKING_TABLE):
+        return None
+    leaders = change.read(RANKING_TABLE).select("customer_id")
+    totals = change.read_near(TOTALS_TABLE, leaders, "customer_id").join(leaders, "customer_id")
+    return totals.agg(F.when(F.count("total") >= limit, F.min("total"))).first()[0]
 
 
 def track_intake_quality(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

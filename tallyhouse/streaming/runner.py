@@ -6,9 +6,10 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources.csv_folders import NAMES_TABLE, write_records
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.warehouse.store import Change, Warehouse
 from tallyhouse.workspace import concurrently, scratch_folder, scratch_scope
@@ -16,27 +17,41 @@ from tallyhouse.workspace import concurrently, scratch_folder, scratch_scope
 REPLAY_PIECES = 3
 FEWEST_FILE_ROWS = 10_000
 
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session like the given one for a stream with state, which gets one partition per core.
 
-    Spark keeps a state store for each shuffle partition and saves every one after every piece,
-    so the thousands of partitions that suit a batch load would mostly save empty stores.
+def stateful_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session like the given one whose streams keep their state off the heap, in RocksDB.
+
+    A piece then saves only the state that it changed. The state has as many ``partitions`` as
+    given, or else as the session's shuffles. A stream keeps that number for good from its first
+    start, so choose it for the state that the stream will grow to.
     """
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    copied = {k: value for k, value in spark.conf.getAll.items() if spark.conf.isModifiable(k)}
+    for name, value in (copied | _ROCKSDB_STATE).items():
+        session.conf.set(name, value)
+    if partitions is not None:
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session
 
 
+def file_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for which no file is too late. Spark's own skips those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_inbox(
     spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, at most ``max_files`` of them per piece."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
+    return file_reader(spark).schema(schema).options(**limit).parquet(inbox)
 
 
 def into_warehouse(
@@ -109,3 +124,21 @@ def replay(
     for number in range(len(spans)):
         Folder(spark, folder).move(f"waiting-{number}", f"arrived-{number}")
         catch_up(writer)
+
+
+def replay_files(
+    records: DataFrame, job: Callable[[str], DataStreamWriter], pieces: int = REPLAY_PIECES
+) -> None:
+    """Feed archived CSV files to a streaming job, which gets the path of their inbox.
+
+    The files are delivered whole, in groups. The job is started for each and stopped after it.
+    """
+    spark = records.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    write_records(records, f"{folder.location}/waiting", pieces)
+    folder.move(f"waiting/{NAMES_TABLE}", f"inbox/{NAMES_TABLE}")
+    writer = job(f"{folder.location}/inbox")
+    for group in Folder(spark, f"{folder.location}/waiting").names():
+        if not group.startswith("_"):
+            folder.move(f"waiting/{group}", f"inbox/{group}")
+            catch_up(writer)

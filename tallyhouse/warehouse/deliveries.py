@@ -11,7 +11,7 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import DIMENSIONS
 from tallyhouse.warehouse import loader
 from tallyhouse.warehouse.store import Change, Warehouse
-from tallyhouse.workspace import for_each, materialize
+from tallyhouse.workspace import for_each, materialize, scratch_scope
 
 COMPLETE_MARK = "complete_deliveries"
 
@@ -25,6 +25,7 @@ def complete_deliveries(warehouse: Warehouse) -> list[int]:
     return list(warehouse.snapshot().marks.get(COMPLETE_MARK, []))
 
 
+@scratch_scope()
 def load_deliveries(
     warehouse: Warehouse,
     raw: DataFrame,

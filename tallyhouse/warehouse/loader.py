@@ -1,6 +1,6 @@
 """Loading clean sales into the star schema.
 
-Every function works inside a ``Change``, so the caller decides what commits together.
+Functions that write do so inside a ``Change``, so the caller decides what commits together.
 """
 
 import datetime
@@ -16,8 +16,9 @@ from tallyhouse.operators.integrity import with_rejection_reasons
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import DIMENSIONS, FACT_SALES, FACT_VALUES, STAR_TABLES
+from tallyhouse.star import Star
 from tallyhouse.warehouse.store import Change, Snapshot
-from tallyhouse.workspace import concurrently, for_each, materialize
+from tallyhouse.workspace import concurrently, for_each, materialize, scratch_scope
 
 QUARANTINE_TABLE = "quarantine"
 
@@ -93,11 +94,12 @@ def as_facts(
     """Sales that have their ``sale_id`` as rows of the fact table, keyed by its dimensions.
 
     The ``lineage`` columns, which say where a sale came from, are added to the table. The facts
-    get the time of the change, unless ``created_at`` says otherwise.
+    get the time of the change, unless ``created_at`` has another.
     """
+    now = _load_time(change)
     facts = (
         dimensions.with_dimension_keys(numbered, change.read("dim_product"))
-        .withColumn("created_at", _load_time(change) if created_at is None else created_at)
+        .withColumn("created_at", now if created_at is None else F.coalesce(created_at, now))
         .select(*FACT_SALES.names, *lineage)
     )
     change.create("fact_sales", facts.schema)
@@ -127,14 +129,15 @@ def load_sales(
 
     With ``skip_loaded``, invoices that the warehouse already holds yield no fact.
     """
-    numbered = number_sales(change, loadable(sales, *lineage))
-    return load_numbered(change, numbered, skip_loaded=skip_loaded, lineage=lineage)
+    with scratch_scope():
+        numbered = number_sales(change, loadable(sales, *lineage))
+        return load_numbered(change, numbered, skip_loaded=skip_loaded, lineage=lineage)
 
 
 def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
     """Merge clean sales into the facts: stored invoices take the new values, others are added.
 
-    A restated fact keeps its ``sale_id`` and ``created_at``. Only facts that change are written.
+    A restated fact keeps its ``sale_id`` and ``created_at``. Files without one are not rewritten.
     """
     numbered = number_sales(change, loadable(sales))
     extend_dimensions(change, numbered)
@@ -149,11 +152,36 @@ def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
     new, updated = concurrently(
         change.spark,
         partial(_not_loaded, numbered, stored),
-        partial(change.upsert, "fact_sales", updates, "sale_id"),
+        partial(materialize, updates, "updates"),
     )
+    change.upsert("fact_sales", updated, "sale_id")
     return Upserted(change.append("fact_sales", as_facts(change, new)), updated)
 
 
+def additions(stored: Star, sales: DataFrame) -> Star:
+    """The rows that loading clean sales adds to a star that is kept elsewhere, as written tables.
+
+    They have no ``created_at``. Nothing is stored yet, so a failure here changes nothing.
+    """
+    order, position = dimensions.load_order(), F.col("sale_id")
+    last_sale = dimensions.highest(stored.fact_sales, "sale_id")
+    last_product = dimensions.highest(stored.dim_product, "product_id")
+    sales = number_rows(loadable(sales), order, "sale_id", last_sale)
+    new = {
+        "dim_customer": dimensions.new_customers(sales, stored.dim_customer, position),
+        "dim_product": dimensions.new_products(sales, stored.dim_product, position, last_product),
+        "dim_date": dimensions.new_sale_days(sales, stored.dim_date, position),
+    }
+    products = stored.dim_product.unionByName(new["dim_product"], allowMissingColumns=True)
+    new["fact_sales"] = dimensions.with_dimension_keys(sales, products)
+
+    def write(name: str) -> DataFrame:
+        columns = [column for column in STAR_TABLES[name].names if column != "created_at"]
+        return materialize(new[name].select(columns), name)
+
+    return Star(**for_each(sales.sparkSession, new, write))
+
+
 def load_strictly(change: Change, sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Load the sales that fit the strict schema, and quarantine the others with their reasons.
 

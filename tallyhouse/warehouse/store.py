@@ -1,9 +1,10 @@
 """Parquet tables in a folder that change all together or not at all.
 
 Rows are only ever written to new folders. A numbered JSON file in ``_versions`` lists the folders
-that make up each table, and a change becomes visible when its file appears. So a failed job
-leaves nothing that a reader can see, and a reader keeps its version while a job runs. Nothing is
-deleted. There must be one writer at a time; a second one is refused when it commits.
+and files that make up each table, and a change becomes visible when its file appears. So a failed
+job leaves nothing that a reader can see, and a reader keeps its version while a job runs. Nothing
+is deleted, and reading is a plain scan. There must be one writer at a time. A second one is refused
+when it commits, within the limits of ``Folder.move``.
 """
 
 import copy
@@ -18,18 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.schemas import STAR_TABLES
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.star import Star
+from tallyhouse.warehouse.key_ranges import RangedFile, describe_files, files_near, write_between
 from tallyhouse.workspace import for_each
 
-# Readers apply upserts on the fly; beyond this many, the table is rewritten with them applied.
-MAX_PENDING_UPSERTS = 32
-
 
 class Snapshot:
-    """The tables as of one version, with the marks by which jobs remember their progress."""
+    """The tables as of one version, with the marks by which jobs remember their progress.
+
+    A table lists ``series`` of appended folders, each as a pattern for their names and a count, so
+    that its entry does not grow with every append. After an upsert it lists ``files`` instead, each
+    with the range of its ``key``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, version: int, listing: dict) -> None:
         self.spark = spark
@@ -44,30 +47,31 @@ class Snapshot:
     def has(self, name: str) -> bool:
         return name in self.listing["tables"]
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that make up the table, relative to the root."""
-        return self._table(name)["folders"] + self._table(name)["upserts"]
+    def paths(self, name: str) -> list[str]:
+        """The folders and files that make up the table, relative to the root."""
+        return self._appended(name) + [file.path for file in self._ranged(name)]
 
     def was_written(self, name: str) -> bool:
-        """Whether anything was ever written to the table. It takes no job to tell."""
-        return self.has(name) and bool(self.folders(name))
+        """Whether the table may have rows. It takes no job to tell."""
+        return self.has(name) and bool(self._table(name)["series"] or self._table(name)["files"])
 
     def size(self, name: str) -> int:
         """The bytes that the table takes."""
-        return sum(Folder(self.spark, f"{self.root}/{f}").size() for f in self.folders(name))
+        return sum(Folder(self.spark, f"{self.root}/{path}").size() for path in self.paths(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows, with its upserts applied."""
-        table = self._table(name)
-        rows = self._scan(table["folders"], self._schema(name))
-        if not table["upserts"]:
-            return rows
-        key = table["key"]
-        schema = self._schema(name).add("_turn", "integer").add("_removed", "boolean")
-        upserts = self._scan(table["upserts"], schema)
-        latest = first_per_key(upserts, [key], [F.desc("_turn")]).where("NOT _removed")
-        untouched = rows.join(upserts, key, "left_anti")
-        return latest.drop("_turn", "_removed").unionByName(untouched)
+        """The table's rows."""
+        return self._scan(self.paths(name), self._schema(name))
+
+    def read_near(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """A part of the table that includes all rows with one of the given rows' keys.
+
+        In a table that is upserted by that key, a few keys lead to a few files.
+        """
+        if self._table(name)["key"] != key:
+            return self.read(name)
+        near = [file.path for file in files_near(self._ranged(name), rows, key)]
+        return self._scan(self._appended(name) + near, self._schema(name))
 
     def star(self) -> Star:
         """The four star tables, all of this version."""
@@ -81,17 +85,25 @@ class Snapshot:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name)["schema"])
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
+    def _appended(self, name: str) -> list[str]:
+        series = self._table(name)["series"]
+        return [pattern.format(number) for pattern, count in series for number in range(count)]
+
+    def _ranged(self, name: str) -> list[RangedFile]:
+        return [RangedFile(*file) for file in self._table(name)["files"]]
+
+    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.root}/{path}" for path in paths))
 
 
 class Change(Snapshot):
     """A version in the making. It reads its own writes; different tables may be written at once.
 
-    Each write returns its rows as read back from their files. These keep any columns beyond the
+    Appends and replacements return their rows as read back. These keep any columns beyond the
     table's own, such as a flag for the job's report, which readers of the table never see.
     """
 
@@ -101,67 +113,91 @@ class Change(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Create the table if absent, and add the columns that it lacks."""
-        empty = {"schema": StructType().jsonValue(), "folders": [], "upserts": [], "key": None}
+        empty = {"schema": StructType().jsonValue(), "series": [], "files": [], "key": None}
         fields = self.listing["tables"].setdefault(name, empty)["schema"]["fields"]
         known = {field["name"] for field in fields}
         fields += [field.jsonValue() for field in schema.toNullable() if field.name not in known]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows. In a table that takes upserts, their keys must never have been upserted."""
-        folder, written = self._write(name, rows)
-        self._table(name)["folders"].append(folder)
-        return written
+        """Add rows."""
+        rows = self._conformed(name, rows)
+        return self._write(name, rows, self._table(name)["series"])
 
     def append_routed(self, rows: DataFrame, column: str, names: Sequence[str]) -> None:
         """Add each row to the one of the tables that its ``column`` names, in a single pass."""
-        folder = self._new_folder("routed")
-        rows.write.partitionBy(column).parquet(f"{self.root}/{folder}")
+        root, routed = Folder(self.spark, self.root), self._new_folder(names[0])
+        rows.write.partitionBy(column).parquet(f"{self.root}/{routed}")
         for name in names:
             self.create(name, rows.drop(column).schema)
-            if Folder(self.spark, f"{self.root}/{folder}").has(f"{column}={name}"):
-                self._table(name)["folders"].append(f"{folder}/{column}={name}")
+            if root.has(share := f"{routed}/{column}={name}"):
+                with self._next_folder(name, self._table(name)["series"]) as folder:
+                    root.move(share, folder)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the table's whole content. They may be derived from the table itself."""
-        folder, written = self._write(name, rows)
-        self._table(name).update(folders=[folder], upserts=[], key=None)
+        written = self._write(name, self._conformed(name, rows), [])
+        self._table(name).update(files=[], key=None)
         return written
 
     def replace_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def upsert(
-        self, name: str, rows: DataFrame, key: str, remove: Column | None = None
-    ) -> DataFrame:
-        """Put each row in place of the one with its ``key``, which is unique and never null.
+    def upsert(self, name: str, rows: DataFrame, key: str, remove: Column | None = None) -> None:
+        """Put the rows in place of all those with the same ``key``, a text or integer, never null.
 
-        Only the given rows are written. Where ``remove`` holds, the key is left without a row.
+        Where ``remove`` holds, a row only displaces the old ones. Just the files that the keys fall
+        into are rewritten. The rows are read several times, so pass a stored table.
         """
-        if not self.has(name):
-            self.create(name, rows.schema)
-        table = self._table(name)
-        if len(table["upserts"]) >= MAX_PENDING_UPSERTS or table["key"] not in (None, key):
-            self.replace(name, self.read(name))
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        stamped = rows.withColumns({"_turn": F.lit(len(table["upserts"])), "_removed": removed})
-        folder, written = self._write(name, stamped)
-        table.update(upserts=[*table["upserts"], folder], key=key)
-        return written.drop("_turn", "_removed")
+        rows = self._conformed(name, rows)
+        table, schema = self._table(name), self._schema(name)
+        known = self._ranged(name) if table["key"] == key else []
+        unknown = self._appended(name) if known else self.paths(name)
+        files = sorted(known + self._describe(unknown, schema, key))
+        touched = files_near(files, rows, key)
+        kept = sorted(set(files) - set(touched))
+
+        old = self._scan([file.path for file in touched], schema).join(rows, key, "left_anti")
+        new = rows if remove is None else rows.where(~remove.eqNullSafe(True))
+        folder = self._new_folder(name)
+        merged = old.unionByName(new, allowMissingColumns=True).select(schema.names)
+        write_between(merged, key, kept, f"{self.root}/{folder}")
+        table.update(series=[], files=sorted(kept + self._describe([folder], schema, key)), key=key)
+
+    def _describe(self, paths: list[str], schema: StructType, key: str) -> list[RangedFile]:
+        if not paths:
+            return []
+        return describe_files(self._scan(paths, schema), key, Folder(self.spark, self.root).depth())
 
     def _new_folder(self, parent: str) -> str:
         return f"{parent}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _write(self, name: str, rows: DataFrame, series: list) -> DataFrame:
+        with self._next_folder(name, series) as folder:
+            rows.write.parquet(f"{self.root}/{folder}")
+        return self._scan([folder], rows.schema)
+
+    @contextmanager
+    def _next_folder(self, name: str, series: list) -> Iterator[str]:
+        """A folder to fill, after which the table lists the ``series`` and that folder.
+
+        It continues the last series, unless a failed change has used up the next name.
+        """
+        if not series or Folder(self.spark, self.root).has(str.format(*series[-1])):
+            series = [*series, [f"{self._new_folder(name)}-{{}}", 0]]
+        *earlier, (pattern, count) = series
+        yield pattern.format(count)
+        self._table(name)["series"] = [*earlier, [pattern, count + 1]]
+
+    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows in the table's types. An absent table is created in theirs."""
         if not self.has(name):
             self.create(name, rows.schema)
         given = dict(rows.dtypes)
         for field in self._schema(name):
             if field.name in given and given[field.name] != field.dataType.simpleString():
                 rows = rows.withColumn(field.name, F.col(field.name).cast(field.dataType))
-        folder = self._new_folder(name)
-        rows.write.parquet(f"{self.root}/{folder}")
-        return folder, self._scan([folder], rows.schema)
+        return rows
 
 
 class Warehouse:
@@ -196,7 +232,7 @@ class Warehouse:
         """The folders of older versions and failed changes, safe to delete while no job runs."""
         snapshot = self.snapshot()
         tables = snapshot.listing["tables"]
-        used = {folder for name in tables for folder in snapshot.folders(name)}
+        used = {"/".join(path.split("/")[:2]) for name in tables for path in snapshot.paths(name)}
         found = (f"{t}/{n}" for t in tables for n in Folder(self.spark, f"{self.root}/{t}").names())
         return [f"{self.root}/{folder}" for folder in found if folder not in used]
 

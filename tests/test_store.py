@@ -1,4 +1,7 @@
+import json
 import random
+import re
+from contextlib import suppress
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import workspace
 from tallyhouse.session import settings
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.warehouse import store
+from tallyhouse.warehouse import key_ranges
 from tallyhouse.warehouse.store import Warehouse
 from tests.support import frame, rows_of
 
@@ -55,8 +58,8 @@ def test_the_later_of_two_writers_is_refused(spark, warehouse):
     assert warehouse.snapshot().marks == {"writer": "quick"}
 
 
-def test_upserts_behave_like_a_dict_before_and_after_they_are_folded(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PENDING_UPSERTS", 3)
+def test_upserts_behave_like_a_dict(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 2)
     rng, expected = random.Random(8), {}
     for _ in range(8):
         updates = {item: rng.choice([0, 1, 2, None]) for item in rng.sample("abcdef", 3)}
@@ -66,6 +69,51 @@ def test_upserts_behave_like_a_dict_before_and_after_they_are_folded(spark, ware
         assert rows_of(warehouse.read("stock")) == sorted(expected.items())
 
 
+def test_an_upsert_rewrites_only_touched_files_and_leaves_a_plain_scan(
+    spark, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 10)
+    warehouse = Warehouse(spark, f"{tmp_path}/a b+c")
+    with warehouse.change() as change:
+        change.upsert("stock", stock(spark, *((f"{n:03}", 1) for n in range(100))), "item")
+    before = set(warehouse.read("stock").inputFiles())
+    with pytest.raises(OSError), warehouse.change() as change:
+        change.upsert("stock", stock(spark, ("050", 7)), "item")
+        raise OSError("power cut")
+    with warehouse.change() as change:
+        change.upsert("stock", stock(spark, ("015", 2), ("085", 2)), "item")
+
+    after = warehouse.read("stock")
+    assert len(before) == len(after.inputFiles()) == 10
+    assert len(before & set(after.inputFiles())) == 8
+    assert rows_of(after.where("units > 1")) == [("015", 2), ("085", 2)] and after.count() == 100
+    after.explain()
+    assert not re.search("Exchange|Join", capsys.readouterr().out)
+
+
+def test_the_listing_does_not_grow_with_small_changes(spark, warehouse):
+    def add(item, fails=False):
+        with suppress(OSError), warehouse.change() as change:
+            change.append("log", stock(spark, (item, 1)))
+            change.upsert("stock", stock(spark, (item, 1)), "item")
+            if fails:
+                raise OSError("power cut")
+        return len(json.dumps(warehouse.snapshot().listing))
+
+    assert add("a") == add("b") == add("c")
+    add("lost", fails=True)
+    add("d")
+    expected = [(item, 1) for item in "abcd"]
+    assert rows_of(warehouse.read("log")) == rows_of(warehouse.read("stock")) == expected
+
+
+def test_a_released_table_frees_its_folder(spark):
+    table = workspace.materialize(stock(spark, ("a", 1)), "stock")
+    file = Folder(spark, table.inputFiles()[0])
+    workspace.release(table)
+    assert not file.exists()
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     def new_folder():
         return Folder(spark, workspace.scratch_folder(spark, "test"))

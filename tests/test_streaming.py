@@ -1,17 +1,23 @@
 """Streams must reach the same tables however rows are cut and ordered, and across a crash."""
 
+import datetime
+import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.etl import REJECTED_TABLE
 from tallyhouse.operators import integrity
 from tallyhouse.plans import streams
 from tallyhouse.plans.expected import expected_sql
-from tallyhouse.schemas import RAW_INVOICES
+from tallyhouse.schemas import DIM_CUSTOMER, FACT_SALES, RAW_INVOICES
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.streaming.invoices import load_star
-from tallyhouse.streaming.runner import catch_up, read_inbox
+from tallyhouse.streaming import intake, invoices, metrics
+from tallyhouse.streaming.runner import catch_up, read_inbox, stateful_session
+from tallyhouse.warehouse import key_ranges
+from tallyhouse.warehouse.store import Snapshot
 from tests.support import assert_matches_sql, duck, frame, rows_of, tuples
 
 
@@ -88,8 +94,80 @@ def test_a_restated_fact_keeps_its_key_and_time_and_ignores_older_versions(
     def deliver(row_id, status):
         row = {"row_id": row_id, "invoice_id": "A-1", "status": status}
         frame(spark, RAW_INVOICES, [row]).write.mode("append").parquet(inbox)
-        catch_up(load_star(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
+        catch_up(invoices.load_star(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
         return tuples(warehouse.read("fact_sales"), "sale_id", "created_at", "status")
 
     [(sale_id, created_at, _)] = deliver(5, "pending")
     assert deliver(9, "paid") == deliver(7, "cancelled") == [(sale_id, created_at, "paid")]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (invoices.load_star, "fact_sales"),
+        (invoices.track_balances, invoices.DEBTS_TABLE),
+        (invoices.track_payments, invoices.EVENTS_TABLE),
+        (intake.drop_resends, intake.SEEN_TABLE),
+    ],
+)
+def test_a_small_piece_reads_no_more_when_history_is_tenfold(
+    spark, warehouse, tmp_path, monkeypatch, job, table
+):
+    inbox, scan, opened = f"{tmp_path}/inbox", Snapshot._scan, set()
+
+    def watched_scan(snapshot, paths, schema):
+        rows = scan(snapshot, paths, schema)
+        opened.update(file for file in rows.inputFiles() if f"/{table}/" in file)
+        return rows
+
+    def rows_opened_for(numbers, version):
+        rows = [
+            (10_000 * version + n, 1, datetime.datetime(2026, 1, 1, microsecond=n), f"A-{n:04}")
+            for n in numbers
+        ]
+        frame(spark, RAW_INVOICES, rows).write.mode("append").parquet(inbox)
+        opened.clear()
+        catch_up(job(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
+        return sum(pq.read_metadata(file).num_rows for file in opened)
+
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 50)
+    monkeypatch.setattr(Snapshot, "_scan", watched_scan)
+    rows_opened_for(range(200), 0)
+    early = rows_opened_for([3, 4], 1)
+    rows_opened_for(range(200, 2000), 0)
+    assert 0 < rows_opened_for([3, 4], 2) <= early <= 100
+    assert warehouse.read(table).count() == 2000
+
+
+def test_a_refund_lets_an_unchanged_customer_back_into_the_ranking(spark, warehouse, tmp_path):
+    inbox, session = f"{tmp_path}/inbox", stateful_session(spark, partitions=3)
+    customers = frame(spark, DIM_CUSTOMER, [(key, key) for key in "abc"])
+
+    def deliver(**totals):
+        facts = [{"customer_id": key, "total": total} for key, total in totals.items()]
+        frame(spark, FACT_SALES, facts).write.mode("append").parquet(inbox)
+        arriving = read_inbox(session, inbox, FACT_SALES)
+        catch_up(metrics.track_top_customers(arriving, warehouse, customers, limit=2))
+        return rows_of(warehouse.read(metrics.RANKING_TABLE), "position", "customer_id", "total")
+
+    assert deliver(a=9, b=5, c=3, unknown=99) == [(1, "a", 9), (2, "b", 5)]
+    assert deliver(a=-7) == [(1, "b", 5), (2, "c", 3)]
+    assert len(list(tmp_path.glob("warehouse/_streams/*/state/0/*/2.changelog"))) == 3
+
+
+def test_each_arriving_csv_file_is_loaded_once(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver(**files):
+        for name, text in files.items():
+            (inbox / name).write_text(text)
+            # Each file looks older than those before it.
+            os.utime(inbox / name, (0, 10**9 - 10**7 * len(list(inbox.iterdir()))))
+        catch_up(intake.ingest_csv(str(inbox), warehouse))
+        return rows_of(warehouse.read(intake.EXPORTED_TABLE), "file_name", "qty")
+
+    assert deliver() == []
+    assert deliver(a='qty\n1\n"2\n') == [("a", "1")]
+    assert deliver(b='total,qty\n9,"3\n4"\n') == deliver() == [("a", "1"), ("b", "3\n4")]
+    assert tuples(warehouse.read(REJECTED_TABLE), "file_name", "record_text") == [("a", '"2')]
