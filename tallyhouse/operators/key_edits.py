@@ -95,3 +95,23 @@ def resolve_chains(edits: DataFrame, key: str) -> DataFrame:
         F.col("hops").cast("int"),
         F.isnull("target").alias("loops"),
     )
+
+
+def decide_chains(edits: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Each stored ``old_key`` that starts a chain, with the chain's end and the ``outcome``.
+
+    The outcome is ``loop``, ``taken`` if the ``new_key`` is stored, ``contested`` if another stored
+    key ends there too, or else ``moved``.
+    """
+    chains = resolve_chains(edits, key).join(dimension, key, "left_semi")
+    chains = chains.selectExpr(f"{key} AS old_key", f"final_{key} AS new_key")
+    claims = chains.groupBy("new_key").agg(F.count("*").alias("claims"))
+    taken = dimension.select(F.col(key).alias("new_key"), F.lit(True).alias("is_taken"))
+    outcome = (
+        F.when(F.isnull("new_key"), "loop")
+        .when(F.col("is_taken"), "taken")
+        .when(F.col("claims") > 1, "contested")
+        .otherwise("moved")
+    )
+    judged = lookup(chains, claims.join(taken, "new_key", "left"), "new_key")
+    return judged.select("old_key", "new_key", outcome.alias("outcome"))

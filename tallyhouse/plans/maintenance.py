@@ -50,6 +50,13 @@ def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_edits.resolve_chains(read_table(spark, data_dir, "customer_edits"), "customer_id")
 
 
+def apply_rekey_chains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move customers and their facts to their final ids, unless those are taken or contested."""
+    warehouse = copied_warehouse(spark, data_dir, output, "dim_customer", "fact_sales")
+    edits = read_table(spark, data_dir, "customer_edits")
+    return maintenance.follow_customer_chains(warehouse, edits)
+
+
 def remove_doubled_facts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

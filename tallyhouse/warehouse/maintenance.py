@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import FACT_VALUES, FOREIGN_KEYS
 from tallyhouse.warehouse.loader import insert
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.workspace import concurrently, for_each, materialize
+from tallyhouse.workspace import concurrently, for_each, materialize, scratch_scope
 
 REFUSED_REKEYS_TABLE = "refused_rekeys"
 TARGET_FILE_BYTES = 256 * 2**20
@@ -80,6 +80,32 @@ def rekey(warehouse: Warehouse, edits: dict[str, DataFrame]) -> Rekeyed:
     return Rekeyed(written["fact_sales"], written[REFUSED_REKEYS_TABLE])
 
 
+def follow_customer_chains(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
+    """Move customers, with their facts, straight to the ends of their chains of renumberings.
+
+    No two customers are ever merged. Returns each customer afterwards, with its previous id, the
+    outcome of ``key_edits.decide_chains`` or ``untouched``, and its facts and revenue.
+    """
+    key = "customer_id"
+    with scratch_scope(), warehouse.change() as change:
+        customers = change.read("dim_customer").withColumn("previous_customer_id", F.col(key))
+        decided = materialize(key_edits.decide_chains(edits, customers, key), "chains")
+        moves = decided.where("outcome = 'moved'")
+        judged = customers.join(decided.selectExpr(f"old_key AS {key}", "outcome"), key, "left")
+        tables = {"dim_customer": judged, "fact_sales": change.read("fact_sales")}
+        written = change.replace_all(
+            {name: key_edits.remap_key(rows, key, moves) for name, rows in tables.items()}
+        )
+    figures = F.count("*").alias("fact_count"), money_sum("total").alias("revenue")
+    return (
+        written["dim_customer"]
+        .select(key, "previous_customer_id", "customer_name", "outcome")
+        .join(written["fact_sales"].groupBy(key).agg(*figures), key, "left")
+        .fillna({"outcome": "untouched", "fact_count": 0})
+        .withColumn("revenue", or_zero("revenue"))
+    )
+
+
 def remove_doubled_facts(warehouse: Warehouse) -> DataFrame:
     """Of facts that repeat an invoice with equal values, keep the first.
 

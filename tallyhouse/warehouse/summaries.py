@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import money_sum
 from tallyhouse.reports.revenue import dated_sales
 from tallyhouse.warehouse.store import Warehouse
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, scratch_scope
 
 SUMMARY_TABLE = "monthly_summary"
 PROGRESS_MARK = "monthly_summary_through"
@@ -20,30 +20,29 @@ def refresh_monthly_summary(
     dim_date: DataFrame,
     before: datetime.datetime | None = None,
 ) -> DataFrame:
-    """Merge the facts created since the last refresh into the summary, and return it.
+    """Merge the facts appended since the last refresh into the summary, and return it.
 
-    The first refresh also takes the facts without a ``created_at``. Facts created at or after
-    ``before`` are left to a later one. ``new_sales`` counts what the last refresh that found
-    facts added to a month; a refresh that finds none changes nothing. Loads must stamp their
-    facts later than earlier loads did, and must not change stored facts.
+    The first refresh leaves facts created at or after ``before`` to the second; later ones ignore
+    ``before``. ``new_sales`` counts what the last refresh that found facts added to a month; a
+    refresh that finds none changes nothing. Progress is tracked by ``sale_id``, so loads must
+    number their facts after the stored ones, and must not change those.
     """
-    created_at = F.col("created_at")
-    with warehouse.change() as change:
-        is_first = not change.has(SUMMARY_TABLE)
-        if not is_first:
-            through = change.marks[PROGRESS_MARK]
-            facts = facts.where(created_at > through if through else created_at.isNotNull())
-        if before:
-            facts = facts.where(created_at.isNull() | (created_at < before.isoformat()))
-        months = materialize(_summarise(dated_sales(facts, dim_date)), "new-months")
-        latest = months.agg(F.max("latest").cast("string")).first()[0]
-        if is_first or latest:
-            new_sales = F.lit(0).cast("bigint") if is_first else F.col("sales")
-            summary = months.drop("latest").withColumn("new_sales", new_sales)
-            if not is_first:
-                summary = _merge(change.read(SUMMARY_TABLE), summary)
-            change.replace(SUMMARY_TABLE, summary)
-            change.marks[PROGRESS_MARK] = latest
+    sale_id, created_at = F.col("sale_id"), F.col("created_at")
+    with scratch_scope(), warehouse.change() as change:
+        is_first = PROGRESS_MARK not in change.marks
+        through, was_held_from = change.marks.get(PROGRESS_MARK, (None, None))
+        held_from = before.isoformat() if before and is_first else None
+        if through is not None:
+            facts = facts.where((sale_id > through) | (created_at >= was_held_from))
+        through = facts.agg(F.greatest(F.max(sale_id), F.lit(through))).first()[0]
+        due = facts.where((sale_id <= through) & ~(created_at >= held_from).eqNullSafe(True))
+        months = materialize(_summarise(dated_sales(due, dim_date)), "new-months")
+        if is_first:
+            change.replace(SUMMARY_TABLE, months.withColumn("new_sales", F.lit(0).cast("bigint")))
+        elif not months.isEmpty():
+            added = months.withColumn("new_sales", F.col("sales"))
+            change.replace(SUMMARY_TABLE, _merge(change.read(SUMMARY_TABLE), added))
+        change.marks[PROGRESS_MARK] = [through, held_from]
     return warehouse.read(SUMMARY_TABLE)
 
 
@@ -52,7 +51,6 @@ def _summarise(sales: DataFrame) -> DataFrame:
         F.count("*").alias("sales"),
         F.coalesce(F.sum("qty"), F.lit(0)).alias("units"),
         money_sum("total").alias("revenue"),
-        F.max("created_at").alias("latest"),
     )
 
 

@@ -90,22 +90,36 @@ def test_a_refresh_merges_only_new_facts_and_can_be_repeated(spark, warehouse):
     january, march = datetime.date(2025, 1, 1), datetime.date(2025, 3, 1)
     days = frame(spark, SHORT_DIM_DATE, [(1, january), (3, march)])
 
-    def refresh(*facts):
-        rows = [
-            {
-                "date_id": day,
-                "total": Decimal(10),
-                "created_at": night and datetime.datetime(2025, 4, night),
-            }
-            for day, night in facts
-        ]
-        summary = refresh_monthly_summary(warehouse, frame(spark, FACT_SALES, rows), days)
+    facts = []
+
+    def refresh(*appended, before=None):
+        for day, night in appended:
+            created_at = night and datetime.datetime(2025, 4, night)
+            fact = {"date_id": day, "total": Decimal(10), "created_at": created_at}
+            facts.append({"sale_id": len(facts)} | fact)
+        summary = refresh_monthly_summary(warehouse, frame(spark, FACT_SALES, facts), days, before)
         return rows_of(summary, "month_start", "revenue", "new_sales")
 
-    old = [(1, None), (3, 1)]
-    assert refresh(*old) == [(january, 10, 0), (march, 10, 0)]
-    assert refresh(*old, (1, 2)) == refresh(*old, (1, 2)) == [(january, 20, 1), (march, 10, 0)]
+    first = refresh((1, 2), (1, None), (3, 1), before=datetime.datetime(2025, 4, 2))
+    assert first == [(january, 10, 0), (march, 10, 0)]
+    assert refresh() == refresh() == [(january, 20, 1), (march, 10, 0)]
     assert refresh((3, 3)) == [(january, 20, 0), (march, 20, 1)]
+    null_tied_and_earlier = (3, None), (3, 3), (3, 1)
+    assert refresh(*null_tied_and_earlier) == refresh() == [(january, 20, 0), (march, 50, 3)]
+
+
+def test_days_are_restricted_and_cascaded_like_the_other_keys(spark, warehouse):
+    with warehouse.change() as change:
+        change.append("dim_date", frame(spark, SHORT_DIM_DATE, [(1,), (2,)]))
+        change.append("fact_sales", frame(spark, FACT_SALES, [{"sale_id": 1, "date_id": 1}]))
+    requests = [(1, "delete", 1), (2, "delete", 2), (3, "rekey", 1, 7)]
+    layout = "edit_id long, edit_kind string, date_id long, new_date_id long"
+    edits = {"date_id": frame(spark, layout, requests)}
+    deletes = maintenance.delete_unused(warehouse, edits)
+    assert rows_of(deletes) == [("date", "1", 1, "refused"), ("date", "2", 0, "deleted")]
+    maintenance.rekey(warehouse, edits)
+    for table in ("dim_date", "fact_sales"):
+        assert tuples(warehouse.read(table), "date_id") == [(7,)]
 
 
 def test_adopted_facts_have_parents_and_stay_apart(spark, odd_dir, tmp_path, warehouse):
