@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import plans
-from tallyhouse.etl import run_etl
+from tallyhouse.etl import EtlRun, run_etl, run_etl_into_database
 from tallyhouse.operators import integrity
 from tallyhouse.operators.cleaning import CleaningRules
 from tallyhouse.operators.dimensions import CALENDAR_END, CALENDAR_START
 from tallyhouse.reports import metrics, views
 from tallyhouse.session import start_session
+from tallyhouse.sources.csv_folders import UnreadableFiles
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.exports import export_parquet
 from tallyhouse.star import Star
@@ -54,12 +55,22 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
         skip_loaded=args.skip_loaded,
         keep_extra_columns=args.keep_extra_columns,
     )
-    run.profile.orderBy("column_name").show(SHOWN_ROWS, truncate=False)
-    print(f"Loaded {run.facts.count()} sales; rejected {run.rejected.count()} records.")
+    _report(run)
     if args.db:
         Database(args.db).publish(Warehouse(spark, args.warehouse).star())
 
 
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean CSV files and add them to a relational database, keeping all that it holds."""
+    places = args.input, args.output, args.rejected, Database(args.db)
+    _report(run_etl_into_database(spark, *places, rules=CleaningRules(args.date_policy)))
+
+
+def _report(run: EtlRun) -> None:
+    run.profile.orderBy("column_name").show(SHOWN_ROWS, truncate=False)
+    print(f"Loaded {run.facts.count()} sales; rejected {run.rejected.count()} records.")
+
+
 def _metric(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a dashboard metric as JSON records."""
     star = _star(spark, args)
@@ -141,14 +152,17 @@ def _parser() -> argparse.ArgumentParser:
         added = command(action)
         source = added.add_mutually_exclusive_group(required=True)
         source.add_argument("--warehouse", help="folder of the warehouse")
-        source.add_argument("--db", help="JDBC URL of a published star schema")
+        source.add_argument("--db", help="JDBC URL of a database with the star schema")
         return added
 
-    etl = writing(_etl)
-    etl.add_argument("--input", required=True, help="CSV file or folder")
-    etl.add_argument("--output", required=True, help="folder for the clean CSV")
-    etl.add_argument("--db", help="JDBC URL to which the loaded star schema is published")
-    etl.add_argument("--date-policy", choices=["iso", "legacy"], default="iso")
+    etl, append = writing(_etl), command(_append)
+    for loading in (etl, append):
+        loading.add_argument("--input", required=True, help="CSV file or folder")
+        loading.add_argument("--output", required=True, help="folder for the clean CSV")
+        loading.add_argument("--date-policy", choices=["iso", "legacy"], default="iso")
+    append.add_argument("--rejected", required=True, help="folder for the rejected records")
+    append.add_argument("--db", required=True, help="JDBC URL of the database to add to")
+    etl.add_argument("--db", help="JDBC URL whose tables become a copy of the loaded warehouse")
     etl.add_argument("--skip-loaded", action="store_true", help="leave out stored invoices")
     etl.add_argument("--keep-extra-columns", action="store_true", help="export unknown columns")
 
@@ -182,6 +196,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return args.action(SparkSession.getActiveSession() or start_session(), args) or 0
-    except (FileNotFoundError, FileExistsError) as error:
+    except (FileNotFoundError, FileExistsError, UnreadableFiles) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1

@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.dimensions import CALENDAR_END, CALENDAR_START, new_calendar_days
-from tallyhouse.reports.views import VIEWS, view_sql
-from tallyhouse.schemas import STAR_TABLES
+from tallyhouse.operators.dimensions import (
+    CALENDAR_END,
+    CALENDAR_START,
+    absent_from,
+    new_calendar_days,
+)
+from tallyhouse.reports.views import SIDE_BY_SIDE, VIEWS, view_sql
+from tallyhouse.schemas import DIMENSIONS, STAR_TABLES
 from tallyhouse.star import Star
-from tallyhouse.workspace import for_each
+from tallyhouse.warehouse.loader import additions
+from tallyhouse.workspace import for_each, scratch_scope
 
 TABLE_COMMENTS = {
     "dim_customer": "One row per customer",
@@ -100,9 +106,30 @@ class SalesDatabase:
         """Append rows by column name; the columns that they lack take their defaults."""
         self.spark.sql(f"INSERT INTO {self.full_name(table)} BY NAME TABLE {{rows}}", rows=rows)
 
-    def insert_star(self, star: Star) -> None:
-        """Append the rows of all four tables."""
-        for_each(self.spark, STAR_TABLES, lambda table: self.insert(table, getattr(star, table)))
+    def insert_absent(self, star: Star) -> None:
+        """Append those rows of all four tables whose keys are not stored. Safe to repeat."""
+
+        def insert(table: str) -> None:
+            key = STAR_TABLES[table].names[0]
+            self.insert(table, absent_from(getattr(star, table), self.read(table), key))
+
+        for_each(self.spark, STAR_TABLES, insert)
+
+    def load(self, sales: DataFrame) -> None:
+        """Extend the dimensions by clean sales, append them as facts, and refresh the statistics.
+
+        The facts go last, in one job whose files appear only if it succeeds. So a failed load shows
+        no new fact, and can be run again.
+        """
+        with scratch_scope():
+            new = additions(Star(*map(self.read, STAR_TABLES)), sales)
+            for_each(self.spark, DIMENSIONS, lambda table: self.insert(table, getattr(new, table)))
+            self.insert("fact_sales", new.fact_sales)
+        for_each(self.spark, STAR_TABLES, self._store_statistics)
+
+    def view_rows(self) -> DataFrame:
+        """The rows of all four views in one layout: a key, a label, sales, units and an amount."""
+        return self.spark.sql(SIDE_BY_SIDE.format(**{view: self.full_name(view) for view in VIEWS}))
 
     def inventory(self) -> DataFrame:
         """Each table and view with the number of rows that a query on it returns."""
@@ -123,9 +150,12 @@ class SalesDatabase:
         columns = [column for table in tables for column in table]
         return self.spark.createDataFrame(pa.Table.from_pylist(columns, STATISTICS))
 
+    def _store_statistics(self, table: str) -> None:
+        self.spark.sql(f"ANALYZE TABLE {self.full_name(table)} COMPUTE STATISTICS FOR ALL COLUMNS")
+
     def _analyze(self, table: str) -> list[dict]:
         name = self.full_name(table)
-        self.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
+        self._store_statistics(table)
         row_count = self.read(table).count()
 
         def describe(field: StructField) -> dict:

@@ -83,3 +83,12 @@ def test_a_missing_input_writes_nothing(spark, tmp_path, capsys):
     assert main(["etl", *places, "--warehouse", f"{tmp_path}/star"]) == 1
     assert "no input" in capsys.readouterr().err
     assert not list(tmp_path.iterdir())
+
+
+def test_an_export_is_appended_to_a_new_database(folder, tmp_path, capsys):
+    database = ["--db", "jdbc:derby:memory:appended;create=true"]
+    places = ["--output", f"{tmp_path}/clean", "--rejected", f"{tmp_path}/rejected"]
+    assert main(["append", "--input", f"{folder}/march.csv", *places, *database]) == 0
+    assert "Loaded 3 sales; rejected 1 records." in capsys.readouterr().out
+    assert main(["metric", "pending", *database]) == 0
+    assert json.loads(capsys.readouterr().out) == {"pending_total": 1035, "debtors": 2}

@@ -1,14 +1,21 @@
+import datetime
 import json
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from tallyhouse.etl import run_etl_into_database
+from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.plans import metrics, publishing
 from tallyhouse.reports.views import register_view
+from tallyhouse.schemas import SHORT_DIM_DATE, STAR_TABLES
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.tables import read_star
 from tallyhouse.warehouse.catalog import SalesDatabase
-from tests.support import rows_of, tuples
+from tests.support import frame, rows_of, tuples
 
 
 @pytest.fixture
@@ -42,6 +49,92 @@ def test_a_write_that_was_doubled_is_repeated(spark, odd_dir, embedded, monkeypa
     assert [table.count() for table in embedded.read_star(spark)] == [t.count() for t in star]
 
 
+@pytest.fixture
+def foreign(spark, embedded):
+    """A database as another program declares it, with constraints and one sale."""
+    embedded.create_tables(spark)
+    statements = [f"DROP TABLE {name}" for name in STAR_TABLES] + [
+        "CREATE TABLE dim_customer (customer_id VARCHAR(50) PRIMARY KEY, customer_name VARCHAR(9))",
+        "CREATE TABLE dim_product (product_id INT PRIMARY KEY, item_description VARCHAR(50))",
+        'CREATE TABLE dim_date (date_id INT PRIMARY KEY, date DATE, month INT, "YEAR" INT)',
+        """CREATE TABLE fact_sales (
+            sale_id INT PRIMARY KEY, customer_id VARCHAR(50) REFERENCES dim_customer,
+            product_id INT REFERENCES dim_product, date_id INT REFERENCES dim_date,
+            qty INT CHECK (qty < 100), total DECIMAL(10, 2), status VARCHAR(50))""",
+        "INSERT INTO dim_customer VALUES ('A', 'first')",
+        "INSERT INTO dim_product VALUES (4, 'Rope')",
+        "INSERT INTO fact_sales VALUES (7, 'A', 4, NULL, 1, 2.50, 'paid')",
+    ]
+    embedded._transact(spark, statements)
+    return embedded
+
+
+def test_a_load_adds_to_another_programs_tables_whole_or_not_at_all(spark, foreign, tmp_path):
+    def load(*records):
+        header = "invoice_id,issue_date,customer_id,customer_name,item_description,qty"
+        (tmp_path / "a.csv").write_text("\n".join([header, *records]))
+        places = (f"{tmp_path}/{name}" for name in ("a.csv", "clean", "rejected"))
+        return run_etl_into_database(spark, *places, foreign)
+
+    def counts():
+        return [table.count() for table in foreign.read_star(spark)]
+
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        load("F-1,2025-03-20,b,other,Nail,500")
+    assert counts() == [1, 1, 0, 1]
+
+    records = "F-2,1582-10-10,b,other,Nail,5", "F-1,,a,renamed,Rope,1", "1,2,3,4,5,6,7"
+    assert load(*records).rejected.count() == 1
+    facts = foreign.read_star(spark).flatten()
+    assert rows_of(facts, "sale_id", "customer_name", "product_id", "full_date", "year_no") == [
+        (7, "first", 4, None, None),
+        (8, "first", 4, None, None),
+        (9, "other", 5, datetime.date(1582, 10, 10), 1582),
+    ]
+    load(*records)
+    assert counts() == [2, 2, 1, 5]
+    assert foreign._aggregate(spark, "sys.systables WHERE tabletype = 'T'", "COUNT(*) AS n") == (4,)
+
+
+def test_days_that_jdbc_lacks_are_carried_by_their_key_or_refused(spark, empty_dir, embedded):
+    def with_days(days):
+        return read_star(spark, empty_dir)._replace(dim_date=frame(spark, SHORT_DIM_DATE, days))
+
+    days = [(15821000 + day, datetime.date(1582, 10, day), 10, 1582) for day in range(1, 32)]
+    embedded.publish(with_days(days))
+    with pytest.raises(ValueError, match="October 1582"):
+        embedded.publish(with_days([(1, datetime.date(1582, 10, 5))]))
+    assert rows_of(embedded.read_table(spark, "dim_date")) == days
+
+
+def test_a_second_call_on_a_named_database_adds_nothing(spark, odd_dir, tmp_path):
+    first, second = (
+        rows_of(publishing.create_star_schema(spark, odd_dir, "twice", str(tmp_path)))
+        for _ in range(2)
+    )
+    assert first == second
+
+
+def test_lasting_views_and_statistics_show_a_load_unless_it_fails(spark, tmp_path, monkeypatch):
+    database, insert = SalesDatabase(spark, "loaded", str(tmp_path)), SalesDatabase.insert
+    database.set_up()
+    sales = clean_sales(frame(spark, "row_id long, item_description string", [(1, "Rope")]))
+
+    def fail_in_facts(self, table, rows):
+        broken = rows.withColumn("qty", F.raise_error("disk full").cast("int"))
+        insert(self, table, broken if table == "fact_sales" else rows)
+
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="disk full"):
+        patch.setattr(SalesDatabase, "insert", fail_in_facts)
+        database.load(sales)
+    assert database.read("fact_sales").isEmpty()
+    database.load(sales)
+    assert tuples(spark.sql("SELECT * FROM loaded.vw_top_products")) == [(1, "Rope", 1, 0, 0)]
+    assert database.read("fact_sales").first().created_at
+    details = spark.sql("DESCRIBE EXTENDED loaded.fact_sales").where("col_name = 'Statistics'")
+    assert "1 rows" in details.first().data_type
+
+
 def test_hand_entered_sales_get_the_defaults_and_show_in_the_views(spark, tmp_path):
     database = SalesDatabase(spark, "shop", f"{tmp_path}/o'brien")
     database.set_up()
