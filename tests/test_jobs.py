@@ -2,8 +2,11 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse import plans
 from tallyhouse.cli import jobs
@@ -13,6 +16,10 @@ from tests.support import assert_matches_sql
 JOBS = jobs()
 WITH_SQL = [name for name in JOBS if (resources.files(plans) / "sql" / f"{name}.sql").is_file()]
 
+# The column names and types that users of each job rely on.
+_PROMISES = Path(__file__).with_name("job_columns.txt").read_text().splitlines()
+COLUMNS = dict(line.split(": ") for line in _PROMISES)
+
 # The jobs that report on a fixed list of things, with its length.
 ROWS_WITHOUT_INPUT = {
     "check_column_rules": 14,
@@ -64,5 +71,9 @@ def test_odd_tables_in_many_tasks_and_another_time_zone(request, run_job, odd_di
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(request, run_job, empty_dir, name):
-    assert len(run_job(request.node, empty_dir)) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_give_the_promised_columns(request, run_job, empty_dir, name):
+    result = run_job(request.node, empty_dir)
+    assert len(result) == ROWS_WITHOUT_INPUT.get(name, 0)
+    if name in COLUMNS:
+        promised = to_arrow_schema(StructType.fromDDL(COLUMNS[name]))
+        assert (result.schema.names, result.schema.types) == (promised.names, promised.types)
