@@ -4,9 +4,9 @@ A text is split into pre-tokens. A minimal perfect hash resolves those that are
 a whole block at once. The rest are merged byte by byte, with a heap over a linked list.
 """
 
-import heapq
 from array import array
 from collections.abc import Mapping
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -118,23 +118,25 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     A part is known by its first byte. ``after`` links it to the next, or is -1 once the part has
     been merged away, and ``before`` links back. Stale pairs are skipped as they leave the heap.
     """
-    size = len(piece)
+    size, rank_of = len(piece), ranks.get
     after, before = [*range(1, size + 1), -1], list(range(-1, size))
     heap = [
         (rank, start, start + 2)
         for start in range(size - 1)
-        if (rank := ranks.get(piece[start : start + 2])) is not None
+        if (rank := rank_of(piece[start : start + 2])) is not None
     ]
-    heapq.heapify(heap)
+    heapify(heap)
     while heap:
-        _, start, end = heapq.heappop(heap)
+        _, start, end = heappop(heap)
         middle = after[start]
         if middle < 0 or after[middle] != end:
             continue
         after[start], after[middle], before[end] = end, -1, start
-        for left, right in (before[start], end), (start, after[end]):
-            if left >= 0 and right >= 0 and (rank := ranks.get(piece[left:right])) is not None:
-                heapq.heappush(heap, (rank, left, right))
+        left, right = before[start], after[end]
+        if left >= 0 and (rank := rank_of(piece[left:end])) is not None:
+            heappush(heap, (rank, left, end))
+        if right >= 0 and (rank := rank_of(piece[start:right])) is not None:
+            heappush(heap, (rank, start, right))
 
     ids, start = [], 0
     while start < size:

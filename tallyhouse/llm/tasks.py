@@ -66,7 +66,7 @@ def per_block(
 class Memo:
     """Results by short byte string, which a worker keeps between blocks in bounded memory."""
 
-    CAPACITY = 400_000
+    CAPACITY = 1_000_000
     LONGEST_KEY = 64
 
     def __init__(self) -> None:
