@@ -152,12 +152,15 @@ def number_within_shards(assigned: DataFrame) -> DataFrame:
 
     A shard is numbered by many tasks. Rows that tie in that order get successive positions.
     """
-    rows = staged(assigned, "assigned")
-    numbered = number_rows(rows, ["shard", "virtual_slot", doc_rank(), "size"], "position")
+    order = ["shard", "virtual_slot", "rank", "size"]
+    rows = assigned.select("shard", "virtual_slot", doc_rank(), "size", F.struct("*"))
+    rows = staged(rows.toDF(*order, "row"), "assigned")
+    numbered = number_rows(rows, order, "number")
     release(rows)
-    firsts = dict(numbered.groupBy("shard").min("position").collect())
+    firsts = dict(numbered.groupBy("shard").min("number").collect())
     offsets = _numbers([firsts.get(shard, 0) for shard in range(max(firsts, default=0) + 1)])
-    return numbered.withColumn("position", F.col("position") - offsets[F.col("shard")])
+    placed = F.col("row").withField("position", F.col("number") - offsets[F.col("shard")])
+    return numbered.select(placed.alias("row")).select("row.*")
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, folder: str) -> None:
