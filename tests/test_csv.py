@@ -147,7 +147,7 @@ def test_a_file_restored_in_parts_keeps_its_order_and_inner_marks(spark, many_ta
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     records = [("a.csv", n, f"{mark}{n}") for n in range(200)]
     write_records(frame(spark, INVOICE_CSV, reversed(records)), f"{tmp_path}/files")
-    assert len(list(tmp_path.glob("files/*/part-*"))) > 1
+    assert len(list(tmp_path.glob("files/*/parts_of=*/part-*"))) > 1
     restored = read_exports(spark, f"{tmp_path}/files")
     assert rows_of(restored.files) == [("a.csv", ["0"])]
     assert rows_of(restored.records, "file_name", "data_no", "record_text") == records[1:]
