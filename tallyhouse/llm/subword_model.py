@@ -14,6 +14,8 @@ GRAM_LENGTHS = (3, 4, 5)
 # A repeated pair counts about as often as a word with its n-grams, which would else drown it.
 REPEAT_WEIGHT = 12
 
+_VECTOR_RATE = 50
+
 # A document's distinct features, and the share of all its features that each makes up.
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -94,8 +96,7 @@ class SubwordModel:
     ) -> "SubwordModel":
         """Take ``steps`` of stochastic gradient descent, at a rate that falls evenly to zero.
 
-        A vector's step is divided by the bag's squared norm. The average then moves equally far
-        for short and long texts, where plain steps would barely move it for the long ones.
+        A vector gets only its small share of the gradient, so vectors learn at a higher rate.
         """
         random = np.random.default_rng(0)
         vectors = np.zeros((BUCKETS, DIMENSIONS), np.float32)
@@ -111,8 +112,7 @@ class SubwordModel:
             error = _softmax(hidden @ weights + biases)
             error[labels[example]] -= 1
             error *= rate * (1 - step / steps)
-            if len(buckets):
-                vectors[buckets] = rows - np.outer(shares / (shares @ shares), weights @ error)
+            vectors[buckets] = rows - np.outer(shares, _VECTOR_RATE * weights @ error)
             weights -= np.outer(hidden, error)
             biases -= error
         return cls(vectors, weights, biases)
