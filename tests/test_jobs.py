@@ -25,6 +25,7 @@ ROWS_WITHOUT_INPUT = {
     "check_column_rules": 14,
     "check_unique_keys": 7,
     "create_star_schema": 8,
+    "load_and_query_views": 1,
     "pending_summary": 1,
     "populate_calendar": 1461,
     "profile_invoices": 10,

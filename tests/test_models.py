@@ -59,7 +59,7 @@ def test_the_forecast_follows_a_change_of_level_that_no_line_fits(spark):
 def test_a_regression_sees_small_differences(spark):
     examples = spark.range(200).selectExpr("id % 2 = 1 AS label", "id % 2 / 100 AS x")
     model = fit_logistic(examples, [examples.x], examples.label, [([0], False), ([0], True)])
-    low, high = rows_of(examples.select(probability(model, [examples.x])).distinct().orderBy(1))
+    low, high = sorted(set(tuples(examples.select(probability(model, [examples.x])))))
     assert low[0] < 0.1 and high[0] > 0.9
 
 
