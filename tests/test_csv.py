@@ -11,16 +11,21 @@ from tallyhouse.schemas import INVOICE_CSV
 from tallyhouse.session import settings
 from tallyhouse.sources.csv_folders import UnreadableFiles, write_records
 from tallyhouse.sources.exports import export_clean_csv
-from tallyhouse.sources.legacy_csv import read_exports
+from tallyhouse.sources.csv_records import read_lines
+from tallyhouse.sources.legacy_csv import parse_exports, read_exports
+from tallyhouse.workspace import materialize
 from tests.support import frame, in_order, rows_of
 
 
-def split_every(spark, size):
+def read_in_splits(spark, folder, size):
+    """The exports in a folder whose files, but not the scratch tables, are cut into tiny splits."""
     limits = {
         "spark.sql.files.maxPartitionBytes": str(size),
         "spark.sql.files.openCostInBytes": "0",
     }
-    return settings(spark, limits)
+    with settings(spark, limits):
+        lines = materialize(read_lines(spark.read, str(folder)).coalesce(3), "lines")
+    return parse_exports(lines, str(folder))
 
 
 def random_text(rng, alphabet, longest):
@@ -47,8 +52,7 @@ def test_files_read_like_the_csv_module_wherever_they_are_split(spark, tmp_path,
         (tmp_path / name).write_bytes(text.encode("utf-8-sig"))
         header, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
         expected += [(name, number, header, fields) for number, fields in enumerate(records, 1)]
-    with split_every(spark, split_bytes):
-        records = read_exports(spark, str(tmp_path)).records
+    records = read_in_splits(spark, tmp_path, split_bytes).records
     assert rows_of(records, "file_name", "data_no", "header", "values") == expected
 
 
@@ -80,8 +84,7 @@ def test_a_single_file_is_read_and_a_missing_one_is_an_error(spark, tmp_path):
 @pytest.mark.parametrize("good", ["1,rope", '1,"rope, long"'])
 def test_an_unclosed_quote_costs_only_its_own_line(spark, tmp_path, split_bytes, good):
     (tmp_path / "a.csv").write_text(f'qty,item\n{good}\n2,"nail\n' + f"{good}\n" * 1000)
-    with split_every(spark, split_bytes):
-        exports = read_exports(spark, str(tmp_path))
+    exports = read_in_splits(spark, tmp_path, split_bytes)
     assert rows_of(exports.rows(["qty"]), "qty") == [("1",)] * 1001
     rejected = rows_of(exports.rejected(), "data_no", "problem", "record_text")
     assert rejected == [(2, "unclosed_quote", '2,"nail')]
@@ -118,8 +121,7 @@ def test_stray_quotes_are_judged_alike_at_every_split_size(spark, tmp_path, spli
     rng = random.Random(5)
     lines = [random_text(rng, 'aa,,"', 5) for _ in range(500)]
     (tmp_path / "a.csv").write_text("\n".join(["header", *lines]))
-    with split_every(spark, split_bytes):
-        records = read_exports(spark, str(tmp_path)).records
+    records = read_in_splits(spark, tmp_path, split_bytes).records
     expected = list(enumerate(filter(None, plain_records(lines)), 1))
     assert rows_of(records, "data_no", "record_text") == expected
 
