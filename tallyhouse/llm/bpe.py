@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of
 from tallyhouse.llm.frames import annotate, text_bytes
 from tallyhouse.llm.perfect_hash import PerfectHash
-from tallyhouse.llm.tasks import Memo, per_block
+from tallyhouse.llm.tasks import Memo, per_block, prepare_workers
 from tallyhouse.llm.texts import Texts, distinct
 from tallyhouse.llm.vocabularies import read_ranks
-from tallyhouse.shipping import ship_package
 
 # The pre-token pattern that GPT-2 and its descendants were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +50,7 @@ def decode_documents(encoded: DataFrame, ranks_file: str | Path) -> DataFrame:
 
     A null id, or one that the vocabulary lacks, fails the job.
     """
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     codec = encoded.sparkSession.sparkContext.broadcast(ByteCodec(read_ranks(ranks_file)))
 
     def decode(ids: pa.Array) -> pa.Array:

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import combine, run_lengths, run_starts, twins
-from tallyhouse.llm.tasks import batch_maker, text_blocks
+from tallyhouse.llm.tasks import batch_maker, prepare_workers, text_blocks
 from tallyhouse.llm.texts import Texts
-from tallyhouse.shipping import ship_package
 
 # A run of one anchor, as in periodic text, starts a new piece after this many bytes.
 _PIECE_STRIDE = 256
@@ -66,7 +65,7 @@ def shared_pieces(texts: DataFrame, cut: Callable[[Texts], Pieces]) -> DataFrame
     Anchors travel to hash buckets in packed parcels. Before a task sends them, it sets aside those
     that it has seen twice itself, so a frequent anchor does not swell its bucket.
     """
-    ship_package(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     n_buckets = 1 + (texts.agg(F.sum("size")).first()[0] or 0) // _BUCKET_BYTES
     make_parcels, make_rows = batch_maker("bucket long, records binary"), batch_maker(_SHARED)
 

@@ -1,6 +1,7 @@
 """Running numpy code inside Spark tasks, on blocks of text small enough for a CPU cache."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,19 @@ from tallyhouse.shipping import ship_package
 
 BLOCK_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send workers this package, and have rows reach them a few blocks at a time.
+
+    Spark's default batch of documents is tens of megabytes, and both the JVM and the worker hold
+    several copies of it outside the heap. A batch size that the session has set is left alone.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
+
 
 def block_slices(sizes: np.ndarray, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Cut items of the given sizes into consecutive blocks. A large item is never split."""
@@ -50,13 +64,14 @@ def per_block(
     The function gets an Arrow array per input, of which the first holds the texts as bytes and
     has no nulls, and returns a list or array per field.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     make_batch = batch_maker(fields)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for block in text_blocks(batch.field(0), block_bytes):
                 yield make_batch(*function(*batch[block].flatten())).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
     # Otherwise a filter on the result would be pushed down with its own copy of the call.
@@ -66,7 +81,7 @@ def per_block(
 class Memo:
     """Results by short byte string, which a worker keeps between blocks in bounded memory."""
 
-    CAPACITY = 1_000_000
+    CAPACITY = 400_000
     LONGEST_KEY = 64
 
     def __init__(self) -> None:
@@ -75,7 +90,8 @@ class Memo:
     def resolve(self, keys: list[bytes], compute: Callable[[list[bytes]], Sequence]) -> list:
         """The result for each key. ``compute`` is called once, with the keys not yet known."""
         if len(self._known) > self.CAPACITY:
-            self._known.clear()
+            # Frequent keys tend to be met early, so the older half stays.
+            self._known = dict(islice(self._known.items(), self.CAPACITY // 2))
         results = list(map(self._known.get, keys))
         missing = [place for place, result in enumerate(results) if result is None]
         for place, result in zip(missing, compute([keys[place] for place in missing]), strict=True):

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import staged, text_bytes, text_digest
-from tallyhouse.llm.tasks import batch_maker
+from tallyhouse.llm.tasks import batch_maker, prepare_workers
 from tallyhouse.llm.warc_files import read_file, write_shard
 from tallyhouse.llm.warc_records import Page, page_record
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.shipping import ship_package
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.workspace import scratch_scope
 
@@ -68,7 +67,7 @@ def write_archives(
     if target.has(MANIFEST):
         raise FileExistsError(f"{folder} holds committed archives already")
     draft = target.new_subfolder(f"{MANIFEST}-draft")
-    ship_package(spark)
+    prepare_workers(spark)
     location, date = target.location, f"{crawled_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     make_lines = batch_maker(_MANIFEST_COLUMNS)
 
@@ -109,7 +108,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
     ``payload`` is null for a revisit, whose ``refers_to`` names the page that has it.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     location, make_rows = Folder(spark, folder).location, batch_maker(_CAPTURE_COLUMNS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -107,6 +107,6 @@ def test_the_memo_stays_bounded(monkeypatch):
         computed.extend(keys)
         return list(map(len, keys))
 
-    for keys in [b"a"], [b"a", b"bb", b"ccc"], [b"a"]:
+    for keys in [b"a"], [b"a", b"bb", b"ccc"], [b"a", b"bb"]:
         assert memo.resolve(keys, lengths) == list(map(len, keys))
-    assert computed == [b"a", b"bb", b"ccc", b"a"]
+    assert computed == [b"a", b"bb", b"ccc", b"bb"]
