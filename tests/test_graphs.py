@@ -3,20 +3,20 @@ import random
 
 import pytest
 
+from tallyhouse import workspace
 from tallyhouse.operators.graphs import connected_components, follow_links
 from tallyhouse.operators.identity import one_edit_pairs
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.workspace import shared_folder
 from tests.support import frame, in_order, rows_of
 
 
-def test_only_the_last_pass_is_kept(spark):
+@pytest.mark.parametrize("algorithm", [follow_links, connected_components])
+def test_only_the_last_pass_is_kept(spark, tmp_path, monkeypatch, algorithm):
     chain = frame(spark, "node long, target long", [(n + 1, n) for n in range(12)])
-    scratch = Folder(spark, shared_folder(spark))
-    for algorithm in (follow_links, connected_components):
-        before = len(scratch.names())
-        algorithm(chain)
-        assert len(scratch.names()) == before + 1
+    # Other applications may write to the session's own shared folder meanwhile.
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
+    algorithm(chain)
+    assert len(Folder(spark, str(tmp_path)).names()) == 1
 
 
 def test_links_are_followed_to_their_end_or_into_a_loop(spark):
