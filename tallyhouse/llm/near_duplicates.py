@@ -31,7 +31,6 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import release
 
 # Pivots per shingle in the first pass, which is also their growth per pass, and in any pass.
-# Up to 1,000, Spark picks the top rows of a group within each task before it shuffles.
 _FIRST_PIVOTS = 8
 _MOST_PIVOTS = 512
 
@@ -222,15 +221,23 @@ def _contested(holders: DataFrame, roots: DataFrame) -> DataFrame:
 def _pivots(holders: DataFrame, count: int) -> DataFrame:
     """Up to ``count`` holders of each shingle from its largest group, and as many from the rest.
 
-    Those with the most spare reach come first, as they link with the most. Retiring the rest
-    closes the shingle, however large that one group is.
+    A side with more holders is salted into ``count`` lanes. Each lane gives the holder with the
+    most spare reach, as that links with the most. Retiring the rest closes the shingle, however
+    large that one group is.
     """
-    sizes = holders.groupBy("shingle", "root").count()
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root")).alias("largest"))
-    sided = lookup(holders, largest, "shingle").withColumn("inside", F.expr("root = largest.root"))
-    by_reach = Window.partitionBy("shingle", "inside").orderBy(F.expr("size - reach"), "node")
-    ranked = sided.withColumn("place", F.row_number().over(by_reach))
-    return ranked.where(F.col("place") <= count).select(holders.columns)
+    groups = holders.groupBy("shingle", "root").count()
+    sides = groups.groupBy("shingle").agg(
+        F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("total")
+    )
+    on_side = "if(root = largest.root, largest.count, total - largest.count)"
+    lane = F.expr(f"if({on_side} > {count}, pmod(xxhash64(node), {count}), node)")
+    best = F.min(F.struct(F.expr("size - reach"), "node", "root", "size", "reach")).alias("best")
+    return (
+        lookup(holders, sides, "shingle")
+        .groupBy("shingle", F.expr("root = largest.root"), lane)
+        .agg(best)
+        .select("shingle", "best.node", "best.root", "best.size", "best.reach")
+    )
 
 
 def _pivot_pairs(pivots: DataFrame, holders: DataFrame) -> DataFrame:

@@ -64,6 +64,14 @@ def test_crowded_buckets_lose_no_link(spark, many_tasks, monkeypatch):
     assert rows_of(group_near_duplicates(documents(spark, rows)), *COLUMNS) == expected
 
 
+def test_a_crowded_side_gives_a_pivot_per_lane_and_a_small_side_all_its_holders(spark):
+    crowd = [(7, node, 0, 100, 150 if node == 321 else 100) for node in range(500)]
+    strangers = [(7, node, node, 100, 100) for node in range(500, 508)]
+    schema = "shingle long, node long, root long, size long, reach long"
+    pivots = rows_of(near_duplicates._pivots(frame(spark, schema, crowd + strangers), 8))
+    assert pivots[8:] == strangers and crowd[321] in pivots[:8]
+
+
 def test_exactly_one_row_of_a_group_stays(spark):
     text = prose(1, 200)
     rows = [(2, text, "b"), (2, text, "a"), (3, edited(text, 1, 1), "c"), (None, text, "d")]
