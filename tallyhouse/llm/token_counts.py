@@ -2,6 +2,7 @@
 
 The cache is a folder of Parquet files with a partition per tokenizer version. A run joins the
 digests of its texts to the stored counts, encodes each missing text once, and appends those counts.
+The cache may be far larger than one run's documents, so it is read only once.
 """
 
 from pathlib import Path
@@ -20,7 +21,6 @@ from tallyhouse.llm.frames import (
 from tallyhouse.llm.tasks import per_block
 from tallyhouse.llm.token_counters import TokenCounter, load_counter
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.workspace import release
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | Path, cache_folder: str) -> DataFrame:
@@ -32,13 +32,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | Path, cache_folder: str)
     counter = load_counter(tokenizer_file)
     cache = CountCache(docs.sparkSession, cache_folder, counter.version)
     digests = docs.groupBy(text_digest().alias("digest")).agg(F.min(doc_rank()).alias("rank"))
-    missing = staged(digests.join(cache.read(), "digest", "left_anti"), "missing")
+    found = staged(digests.join(cache.read(), "digest", "left").dropDuplicates(["digest"]), "found")
+    counts = found.where("n_tokens IS NOT NULL").drop("rank")
+    missing = found.where("n_tokens IS NULL").select("digest", "rank")
     if not missing.isEmpty():
-        cache.append(_encode_missing(docs, missing, counter))
-    release(missing)
-
-    counts = cache.read().distinct().withColumnRenamed("digest", "key")
-    return annotate_from(docs, text_digest(), counts, lambda stored: stored)
+        encoded = staged(_encode_missing(docs, missing, counter), "encoded")
+        cache.append(encoded)
+        counts = counts.unionByName(encoded)
+    by_digest = counts.withColumnRenamed("digest", "key")
+    return annotate_from(docs, text_digest(), by_digest, lambda count: count)
 
 
 class CountCache:

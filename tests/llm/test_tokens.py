@@ -86,6 +86,7 @@ def test_only_distinct_misses_are_added_to_the_cache(spark, awkward, awkward_row
     counted = count_tokens(awkward, path, folder)
     assert rows_of(counted, "doc_id", "n_bytes", "n_tokens") == in_order(expected)
     assert cache.read().count() == len(set(texts))
+    assert not any(folder in file for file in counted.inputFiles())
 
 
 def test_stored_counts_serve_only_their_own_tokenizer(spark, tmp_path):
