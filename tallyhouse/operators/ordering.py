@@ -3,8 +3,8 @@
 A window puts each group, or without groups the whole table, into one task. Here the rows are
 instead cut into ranges of about equal size, called slices, so a large group spans many tasks.
 Each slice is worked on alone and then corrected by what came before it, which takes at most two
-rows per slice. Slices are written out first: their bounds come from a sample, and would
-otherwise move between one use and the next.
+rows per slice. The bounds come from a sample, and must not move between one use and the next. So
+either the slices are written out, or the bounds become constants of the plan.
 """
 
 import itertools
@@ -13,8 +13,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.search import with_place
 from tallyhouse.workspace import materialize
 
+_SAMPLE_PER_SLICE = 50
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
@@ -48,18 +51,18 @@ def with_running(
     """Add columns that depend on the earlier rows of each row's group.
 
     Args:
-        rows: The input. What follows its last shuffle runs twice, once for the sample.
+        rows: The input. It is computed, stored and shuffled once.
         group: The columns that make a group; none for the whole table.
         order: Values that order a group without ties, ascending with nulls first.
         sums: New column names, each with a value to sum through the current row, null as 0.
         previous: New column names, each with a value to take from the row before.
     """
     sums, previous = sums or {}, previous or {}
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()),
-        "sliced",
-    )
     group_key = F.struct(*group) if group else F.lit(0)
+    stored = materialize(rows, "running").withColumn("_group", group_key)
+    key = F.struct("_group", F.struct(*order).alias("_order"))
+    bounds, n_bounds = _slice_bounds(stored, key)
+    sliced = with_place(stored, "_slice", key, bounds, n_bounds)
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.withColumns(
@@ -70,9 +73,12 @@ def with_running(
         }
     )
 
-    carries = _carries(sliced.withColumn("_group", group_key), order, sums, previous)
+    # Only a group that a bound falls into can span two slices.
+    cut_groups = F.broadcast(rows.sparkSession.tvf.explode(bounds["_group"]).toDF("_group"))
+    spanning = sliced.join(cut_groups, "_group", "left_semi") if group else sliced
+    carries = _carries(spanning, order, sums, previous)
     carry = F.col("_carry")
-    continues = (carry["_slice"] == F.col("_slice")) & (carry["_group"] == group_key)
+    continues = (carry["_slice"] == F.col("_slice")) & (carry["_group"] == F.col("_group"))
     zero = F.lit(0)
     corrected = {
         **{name: F.coalesce(name, zero) + F.coalesce(carry[name], zero) for name in sums},
@@ -84,26 +90,33 @@ def with_running(
     return (
         local.join(F.broadcast(carries), continues, "left")
         .withColumns(corrected)
-        .drop("_slice", "_opens_slice", "_carry")
+        .drop("_group", "_slice", "_opens_slice", "_carry")
     )
 
 
+def _slice_bounds(stored: DataFrame, key: Column) -> tuple[Column, int]:
+    """Sorted keys that cut a stored table into a slice per shuffle partition, and their number."""
+    n_slices = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = max(stored.count(), 1)
+    n_sampled = min(n_rows, n_slices * _SAMPLE_PER_SLICE)
+    stride = max(n_sampled // n_slices, 1)
+    spaced = F.filter(F.sort_array(F.collect_list(key)), lambda _, place: (place + 1) % stride == 0)
+    bounds = stored.sample(n_sampled / n_rows, seed=0).agg(spaced.alias("keys"))
+    as_json, n_bounds = bounds.select(F.to_json("keys"), F.size("keys")).first()
+    # JSON may round a key. Any keys serve as bounds, as long as they are in order.
+    return F.sort_array(F.from_json(F.lit(as_json), bounds.schema["keys"].dataType)), n_bounds
+
+
 def _carries(
     sliced: DataFrame,
     order: Sequence[Column | str],
     sums: Mapping[str, Column],
     previous: Mapping[str, Column],
 ) -> DataFrame:
-    """What earlier slices hand on to the first and last group of a slice; no other spans two."""
-    edges = sliced.groupBy("_slice").agg(F.min("_group").alias("_lo"), F.max("_group").alias("_hi"))
-    totals = (
-        sliced.join(F.broadcast(edges), "_slice")
-        .where("_group = _lo OR _group = _hi")
-        .groupBy("_slice", "_group")
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
-        )
+    """What earlier slices hand on to each group of each slice."""
+    totals = sliced.groupBy("_slice", "_group").agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max_by(value, F.struct(*order)).alias(name) for name, value in previous.items()),
     )
     by_slice = Window.partitionBy("_group").orderBy("_slice")
     earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)

@@ -11,6 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.search import with_place
+
 FILE_ROWS = 2_000_000
 
 
@@ -39,7 +41,7 @@ def files_near(files: Sequence[RangedFile], rows: DataFrame, key: str) -> list[R
     """
     if len(files) < 2:
         return list(files)
-    lowest = dict(rows.groupBy(_place(files, key)).agg(F.min(key)).collect())
+    lowest = dict(_placed(rows, files, key).groupBy("after").agg(F.min(key)).collect())
     keys = sorted(lowest.values())
 
     def holds_a_key(file: RangedFile) -> bool:
@@ -56,19 +58,12 @@ def write_between(rows: DataFrame, key: str, kept: Sequence[RangedFile], folder:
     """Write rows in the order of their key, so that no new file spans one of the ``kept`` files."""
     # The hash lets the rows of one very frequent key go to several tasks.
     ranged = rows.repartitionByRange(key, F.xxhash64(*rows.columns))
-    ordered = ranged.withColumn("after", _place(kept, key, -1)).sortWithinPartitions("after", key)
+    ordered = _placed(ranged, kept, key, -1).sortWithinPartitions("after", key)
     ordered.write.partitionBy("after").option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
 
 
-def _place(files: Sequence[RangedFile], key: str, least: int = 0) -> Column:
-    """The number of the last file that starts at or before the key, by binary search."""
-    if not files:
-        return F.lit(least)
-    kind = "string" if isinstance(files[0].low, str) else "long"
+def _placed(rows: DataFrame, files: Sequence[RangedFile], key: str, least: int = 0) -> DataFrame:
+    """Add ``after``, the number of the last file that starts at or before the row's key."""
+    kind = "string" if files and isinstance(files[0].low, str) else "long"
     lows = F.from_json(F.lit(json.dumps([file.low for file in files])), f"array<{kind}>")
-    steps = F.lit([2**power for power in reversed(range(len(files).bit_length()))])
-
-    def advance(place: Column, step: Column) -> Column:
-        return F.when(F.get(lows, place + step) <= F.col(key), place + step).otherwise(place)
-
-    return F.aggregate(steps, F.lit(least), advance)
+    return with_place(rows, "after", F.col(key), lows, len(files), least)

@@ -65,3 +65,10 @@ def test_running_values_equal_those_of_a_plain_window(entries, group):
         F.lag(amount).over(window).alias("last"),
     )
     assert rows_of(running) == rows_of(plain)
+
+
+@pytest.mark.parametrize("year", ["0001", "1582", "2026", "+12345"])
+def test_running_values_follow_times_a_microsecond_apart(entries, year):
+    time = F.expr(f"timestamp_ntz'{year}-10-10' + moment * 7 * INTERVAL 1 MICROSECOND")
+    running = with_running(entries, [], [time], sums={"line": F.lit(1)})
+    assert rows_of(running, "moment", "line") == [(moment, moment + 1) for moment in range(600)]

@@ -83,6 +83,19 @@ def test_running_sums_spread_a_hot_group_over_tasks(spark, many_tasks, skewed):
         assert largest_share(with_running(skewed, ["key"], ["id"], sums={"line": F.lit(1)})) < 0.2
 
 
+def test_running_sums_shuffle_their_rows_once(spark, many_tasks, explain, skewed):
+    running = with_running(skewed, ["key"], ["id"], sums={"line": F.lit(1)})
+    stored = [pq.read_table(file)["id"].to_pylist() for file in sorted(running.inputFiles())]
+    assert sum(stored, []) == list(range(90_000))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*key#", explain(running, "simple"))) == 1
+
+
+def test_the_search_for_a_slice_takes_a_step_per_doubling(spark, explain, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3000"}):
+        running = with_running(skewed, ["key"], ["id"], sums={"line": F.lit(1)})
+        assert explain(running, "simple").count(" ELSE 0 END") <= 2 * 12
+
+
 @pytest.mark.parametrize(
     "job",
     [
