@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import combine, run_lengths, run_starts, twins
-from tallyhouse.llm.tasks import batch_maker, prepare_workers, text_blocks
+from tallyhouse.llm.tasks import batch_maker, prepare_workers, return_free_memory, text_blocks
 from tallyhouse.llm.texts import Texts
 
 # A run of one anchor, as in periodic text, starts a new piece after this many bytes.
@@ -72,6 +72,7 @@ def shared_pieces(texts: DataFrame, cut: Callable[[Texts], Pieces]) -> DataFrame
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in _gathered(_records(batches, cut)):
             yield make_parcels(*_parcels(records, n_buckets))
+        return_free_memory()
 
     def sift(parcels: pa.Table) -> pa.Table:
         records = np.frombuffer(Texts.of(parcels["records"].combine_chunks()).data, _RECORD)

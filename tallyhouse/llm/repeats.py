@@ -30,7 +30,7 @@ from tallyhouse.llm.frames import (
 )
 from tallyhouse.llm.pieces import Pieces, shared_pieces
 from tallyhouse.llm.spans import Span, merge_spans
-from tallyhouse.llm.tasks import batch_maker, per_block
+from tallyhouse.llm.tasks import batch_maker, per_block, return_free_memory
 from tallyhouse.llm.texts import Texts, distinct
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import release
@@ -149,6 +149,7 @@ def _compare(pieces: DataFrame, scheme: WindowScheme) -> DataFrame:
         for block in _whole_groups(batches):
             for columns in _compare_block(block, scheme):
                 yield make_findings(*columns)
+        return_free_memory()
 
     grouped = pieces.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
     return grouped.mapInArrow(compare, _FINDINGS)

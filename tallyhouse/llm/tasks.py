@@ -1,5 +1,7 @@
 """Running numpy code inside Spark tasks, on blocks of text small enough for a CPU cache."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
@@ -30,6 +32,13 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * BLOCK_BYTES)
 
 
+def return_free_memory() -> None:
+    """Hand back what a task has freed. A reused worker would otherwise stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def block_slices(sizes: np.ndarray, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Cut items of the given sizes into consecutive blocks. A large item is never split."""
     starts = run_starts((np.cumsum(sizes) - sizes) // block_bytes).tolist()
@@ -71,7 +80,7 @@ def per_block(
         for batch in batches:
             for block in text_blocks(batch.field(0), block_bytes):
                 yield make_batch(*function(*batch[block].flatten())).to_struct_array()
-        pa.default_memory_pool().release_unused()
+        return_free_memory()
 
     arguments = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
     # Otherwise a filter on the result would be pushed down with its own copy of the call.
