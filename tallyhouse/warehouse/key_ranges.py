@@ -43,6 +43,7 @@ def files_near(files: Sequence[RangedFile], rows: DataFrame, key: str) -> list[R
         return list(files)
     lowest = dict(_placed(rows, files, key).groupBy("after").agg(F.min(key)).collect())
     keys = sorted(lowest.values())
+    neighbours = {max(place, 0) for place in lowest}
 
     def holds_a_key(file: RangedFile) -> bool:
         return bisect.bisect_left(keys, file.low) < bisect.bisect_right(keys, file.high)
@@ -50,7 +51,7 @@ def files_near(files: Sequence[RangedFile], rows: DataFrame, key: str) -> list[R
     return [
         file
         for place, file in enumerate(files)
-        if holds_a_key(file) or (place in lowest and file.rows < FILE_ROWS / 2)
+        if holds_a_key(file) or (place in neighbours and file.rows < FILE_ROWS / 2)
     ]
 
 
@@ -58,12 +59,15 @@ def write_between(rows: DataFrame, key: str, kept: Sequence[RangedFile], folder:
     """Write rows in the order of their key, so that no new file spans one of the ``kept`` files."""
     # The hash lets the rows of one very frequent key go to several tasks.
     ranged = rows.repartitionByRange(key, F.xxhash64(*rows.columns))
-    ordered = _placed(ranged, kept, key, -1).sortWithinPartitions("after", key)
+    ordered = _placed(ranged, kept, key).sortWithinPartitions("after", key)
     ordered.write.partitionBy("after").option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
 
 
-def _placed(rows: DataFrame, files: Sequence[RangedFile], key: str, least: int = 0) -> DataFrame:
-    """Add ``after``, the number of the last file that starts at or before the row's key."""
+def _placed(rows: DataFrame, files: Sequence[RangedFile], key: str) -> DataFrame:
+    """Add ``after``, the number of the last file that starts at or before the row's key.
+
+    Keys below all files get -1, so that none of them passes for the lowest key in the first file.
+    """
     kind = "string" if files and isinstance(files[0].low, str) else "long"
     lows = F.from_json(F.lit(json.dumps([file.low for file in files])), f"array<{kind}>")
-    return with_place(rows, "after", F.col(key), lows, len(files), least)
+    return with_place(rows, "after", F.col(key), lows, len(files), least=-1)

@@ -91,6 +91,34 @@ def test_an_upsert_rewrites_only_touched_files_and_leaves_a_plain_scan(
     assert not re.search("Exchange|Join", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_a_new_lowest_key_does_not_hide_a_full_first_file(spark, warehouse, monkeypatch, kind):
+    def piece(items, units):
+        rows = stock(spark, *((str(item), units) for item in items))
+        return rows.withColumn("item", F.col("item").cast(kind))
+
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 10)
+    with warehouse.change() as change:
+        change.upsert("stock", piece(range(20, 40), 1), "item")
+    late = piece([10, 25], 2)
+    near = warehouse.snapshot().read_near("stock", late, "item")
+    with warehouse.change() as change:
+        change.upsert("stock", late, "item")
+
+    unchanged = piece(set(range(20, 40)) - {25}, 1)
+    assert rows_of(warehouse.read("stock")) == rows_of(unchanged.union(late))
+    assert rows_of(near) == rows_of(piece(range(20, 30), 1))
+
+
+@pytest.mark.parametrize(("rows", "expected"), [(4, ["first"]), (5, [])])
+def test_a_new_lowest_key_joins_the_first_file_only_if_it_has_room(
+    spark, monkeypatch, rows, expected
+):
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 10)
+    files = [key_ranges.RangedFile(20, 29, rows, "first"), key_ranges.RangedFile(30, 39, 2, "last")]
+    assert [file.path for file in key_ranges.files_near(files, spark.range(1), "id")] == expected
+
+
 def test_the_listing_does_not_grow_with_small_changes(spark, warehouse):
     def add(item, fails=False):
         with suppress(OSError), warehouse.change() as change:

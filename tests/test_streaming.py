@@ -139,6 +139,52 @@ def test_a_small_piece_reads_no_more_when_history_is_tenfold(
     assert warehouse.read(table).count() == 2000
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (invoices.load_star, "fact_sales"),
+        (invoices.track_balances, invoices.DEBTS_TABLE),
+        (invoices.track_payments, invoices.OUTCOMES_TABLE),
+        (intake.drop_resends, intake.MESSAGES_TABLE),
+    ],
+)
+def test_a_resend_beside_a_new_lowest_invoice_is_not_doubled(
+    spark, warehouse, tmp_path, monkeypatch, job, table
+):
+    inbox = f"{tmp_path}/inbox"
+
+    def deliver(numbers, version):
+        rows = [
+            {
+                "row_id": 100 * version + n,
+                "sent_at": datetime.datetime(2026, 1, 1, minute=n),
+                "invoice_id": f"A-{n}",
+                "status": "pending",
+            }
+            for n in numbers
+        ]
+        frame(spark, RAW_INVOICES, rows).write.mode("append").parquet(inbox)
+        catch_up(job(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
+        return warehouse.read(table).count()
+
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 10)
+    assert deliver(range(20, 40), 0) == 20
+    assert deliver([10, 25], 1) == 21
+
+
+def test_a_customer_beside_a_new_lowest_one_is_ranked_once(spark, warehouse, tmp_path, monkeypatch):
+    inbox, session = f"{tmp_path}/inbox", stateful_session(spark, partitions=2)
+    customers = frame(spark, DIM_CUSTOMER, [(key, key) for key in "abcde"])
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 2)
+    for totals in ({"b": 9, "c": 5, "d": 3, "e": 2}, {"a": 1, "b": 1}):
+        facts = [{"customer_id": key, "total": total} for key, total in totals.items()]
+        frame(spark, FACT_SALES, facts).write.mode("append").parquet(inbox)
+        arriving = read_inbox(session, inbox, FACT_SALES)
+        catch_up(metrics.track_top_customers(arriving, warehouse, customers, limit=2))
+    ranking = rows_of(warehouse.read(metrics.RANKING_TABLE), "position", "customer_id", "total")
+    assert ranking == [(1, "b", 10), (2, "c", 5)]
+
+
 def test_a_refund_lets_an_unchanged_customer_back_into_the_ranking(spark, warehouse, tmp_path):
     inbox, session = f"{tmp_path}/inbox", stateful_session(spark, partitions=3)
     customers = frame(spark, DIM_CUSTOMER, [(key, key) for key in "abc"])
