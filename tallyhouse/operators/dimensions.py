@@ -14,7 +14,7 @@ from tallyhouse.functions.customers import UNKNOWN, id_from_name
 from tallyhouse.functions.dates import calendar_attributes, date_key, keyed_day
 from tallyhouse.functions.status import DEFAULT_STATE
 from tallyhouse.functions.text import fold, lower, null_if_in, strip
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import DIM_DATE
 
@@ -44,11 +44,12 @@ def absent_from(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame
 
 def new_customers(sales: DataFrame, dim_customer: DataFrame, position: Column) -> DataFrame:
     """The customers not stored yet, each with the name on its first sale."""
-    offered = sales.groupBy("customer_id").agg(
+    # Spark sorts for this aggregate. Behind their hash, it seldom has to compare the ids.
+    offered = sales.groupBy(F.hash("customer_id").alias("_hash"), "customer_id").agg(
         F.min_by("customer_name", position).alias("customer_name"),
         F.min(position).alias("first_seen"),
     )
-    return absent_from(offered, dim_customer, "customer_id")
+    return absent_from(offered.drop("_hash"), dim_customer, "customer_id")
 
 
 def new_products(
@@ -124,7 +125,10 @@ def product_ids(dim_product: DataFrame) -> DataFrame:
 
 def with_product_id(rows: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Add the ``product_id`` of exactly the row's description, null if there is none."""
-    return lookup(rows.drop("product_id"), product_ids(dim_product), "item_description")
+    ids = product_ids(dim_product)
+    if fits_broadcast(dim_product.select(ids.columns)):
+        ids = F.broadcast(ids)
+    return lookup(rows.drop("product_id"), ids, "item_description")
 
 
 def with_lenient_product_id(rows: DataFrame, dim_product: DataFrame) -> DataFrame:

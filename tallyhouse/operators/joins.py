@@ -1,10 +1,21 @@
 """Joining many rows to one, without one task getting all rows of a hot key."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import quoted
+from tallyhouse.workspace import runs_locally
+
+BROADCAST_HEAP_SHARE = 1 / 16
+LARGEST_BROADCAST = 256 * 2**20
+
+_USUAL_THRESHOLD = "10m"
+# What a hash table spends on each row and on each of its fields, apart from their texts.
+_ROW_BYTES, _FIELD_BYTES = 48, 8
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -22,3 +33,42 @@ def lookup(
     table = table.dropna(subset=names).withColumnsRenamed(theirs)
     matches = [F.col(ours).eqNullSafe(F.col(other)) for ours, other in theirs.items()]
     return rows.join(table, matches, how).drop(*theirs.values())
+
+
+def join_by_hash(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on a key behind its hash, so that the join's sorts seldom have to compare long ids."""
+    ours, theirs = (side.withColumn("_hash", F.hash(key)) for side in (rows, table))
+    return ours.join(theirs, ["_hash", key], how).drop("_hash")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of plain columns takes only a small share of every heap.
+
+    Spark's own threshold takes no account of the memory at hand, so it shuffles all facts to meet
+    a dimension of a hundredth of their size. The table is measured by a job. Where the session has
+    lowered that threshold, nothing fits, and the choice stays with Spark.
+    """
+    if not (room := _broadcast_room(table.sparkSession)):
+        return False
+    texts = (quoted(name) for name, kind in table.dtypes if kind == "string")
+    size = F.octet_length(F.concat_ws("", *texts)) + _ROW_BYTES + _FIELD_BYTES * len(table.columns)
+    return (table.agg(F.sum(size)).first()[0] or 0) <= room
+
+
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    """The table, marked to be broadcast if it ``fits_broadcast``."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def _broadcast_room(spark: SparkSession) -> float:
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if _bytes(threshold) < _bytes(_USUAL_THRESHOLD):
+        return 0
+    roles = ["driver"] if runs_locally(spark) else ["driver", "executor"]
+    heap = min(_bytes(spark.conf.get(f"spark.{role}.memory", "1g"), "m") for role in roles)
+    return min(heap * BROADCAST_HEAP_SHARE, LARGEST_BROADCAST)
+
+
+def _bytes(size: str, default_unit: str = "b") -> int:
+    number, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or default_unit)

@@ -4,7 +4,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.schemas import FOREIGN_KEYS
+from tallyhouse.operators.joins import broadcast_if_fits
+from tallyhouse.schemas import DIMENSIONS, FOREIGN_KEYS
+from tallyhouse.workspace import for_each
 
 # A fact together with the labels that its keys stand for.
 LABELLED_SALE = (
@@ -37,10 +39,15 @@ class Star(NamedTuple):
     def flatten(self) -> DataFrame:
         """Every fact with the attributes of its dimensions, null where a key finds no row.
 
-        Spark broadcasts a dimension that it finds small enough; in a shuffled join, adaptive
-        execution splits the partitions of hot keys.
+        A dimension that fits is broadcast; in a shuffled join, adaptive execution splits the
+        partitions of hot keys.
         """
+
+        def attributes(dimension: str) -> DataFrame:
+            return broadcast_if_fits(getattr(self, dimension).drop("created_at"))
+
         sales = self.fact_sales
+        tables = for_each(sales.sparkSession, DIMENSIONS, attributes)
         for key, dimension in FOREIGN_KEYS.items():
-            sales = sales.join(getattr(self, dimension).drop("created_at"), key, "left")
+            sales = sales.join(tables[dimension], key, "left")
         return sales

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.amounts import money_sum
 from tallyhouse.functions.status import standard_state
 from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, join_by_hash, lookup
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import AMOUNT, AMOUNT_SUM, INVOICE_FIELDS
 from tallyhouse.streaming.runner import into_warehouse
@@ -45,21 +45,40 @@ _EVENT = (
 )
 
 
-def _superseding(piece: DataFrame, change: Change, table: str, rules: CleaningRules) -> DataFrame:
-    """The piece's clean sales that are new or displace a row of the table, given as ``held``.
+def _keyed_sales(piece: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The piece's clean sales, each with the ``sale_key`` that all its versions share.
 
-    The versions of a sale share its ``sale_key``: the invoice id, or else a digest of its fields.
-    The day goes before that digest, to keep the sales of one time together.
+    That is the invoice id, or else a digest of its fields. The day goes before that digest, to keep
+    the sales of one time together.
     """
     by_invoice = F.concat(F.lit("#"), "invoice_id")
     by_content = F.concat_ws("", "issue_date", F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256))
     keyed = clean_sales(piece, rules).withColumn("sale_key", F.coalesce(by_invoice, by_content))
-    sales = materialize(loader.loadable(keyed, "sale_key"), "sales")
-    near = change.read_near(table, sales, "sale_key")
-    held = near.select("sale_key", F.struct(*near.drop("sale_key").columns).alias("held"))
-    return sales.join(held, "sale_key", "left").where(
-        "held IS NULL OR if(invoice_id IS NULL, row_id < held.row_id, row_id > held.row_id)"
-    )
+    return loader.loadable(keyed, "sale_key")
+
+
+def _superseding(
+    sales: DataFrame, change: Change, table: str, *columns: str
+) -> tuple[DataFrame, DataFrame]:
+    """The written sales that are new or displace a row of the table, and the keys of those rows.
+
+    The displaced row's ``columns`` are given as ``held``. Versions are matched by key and number
+    alone, and whole sales are shuffled only if the matches are too many to broadcast.
+    """
+    held = F.struct(*columns).alias("held")
+    near = change.read_near(table, sales, "sale_key").select(*_VERSION.names, *columns)
+    if not change.was_written(table):
+        return sales.join(near.select("sale_key", held), "sale_key", "left"), near
+
+    sent = sales.selectExpr("sale_key", "row_id AS sent", "invoice_id IS NULL AS first_wins")
+    wins = F.expr("if(first_wins, sent < row_id, sent > row_id)").alias("wins")
+    matches = join_by_hash(near, sent, "sale_key", "inner").select("sale_key", wins, *columns)
+    matches = materialize(matches, "matches")
+    if are_few := fits_broadcast(matches):
+        matches = F.broadcast(matches)
+    matched = sales.join(matches.select("sale_key", "wins", held), "sale_key", "left")
+    current = matched.where("held IS NULL OR wins").drop("wins")
+    return current if are_few else materialize(current, "current"), matches.where("wins")
 
 
 def load_star(
@@ -80,12 +99,13 @@ def load_star(
         loader.create_star_tables(change)
         change.create("fact_sales", _VERSION)
         after = change.marks.get(SALE_ID_MARK, 0)
-        sales = number_rows(_superseding(piece, change, "fact_sales", rules), [], "sale_id", after)
+        sales = number_rows(_keyed_sales(piece, rules), [], "sale_id", after)
         change.marks[SALE_ID_MARK] = after + sales.count()
+        sales, displaced = _superseding(sales, change, "fact_sales", "sale_id", "created_at")
         loader.extend_dimensions(change, sales)
         sales = sales.withColumn("sale_id", F.coalesce("held.sale_id", "sale_id"))
         facts = loader.as_facts(change, sales, _VERSION.names, F.col("held.created_at"))
-        change.upsert("fact_sales", materialize(facts, "facts"), "sale_key")
+        change.upsert("fact_sales", materialize(facts, "facts"), "sale_key", displacing=displaced)
 
     return into_warehouse(raw, warehouse, "fact_sales", load)
 
@@ -102,8 +122,9 @@ def track_balances(
         change.create(DEBTS_TABLE, _DEBT)
         change.create(BALANCES_TABLE, _BALANCE)
         owed = F.when(F.col("status") != "paid", F.coalesce("total", F.lit(0)))
-        versions = _superseding(piece, change, DEBTS_TABLE, rules).withColumn("owed", owed)
-        debts = materialize(versions.select(*_DEBT.names, "held"), "debts")
+        sales = materialize(_keyed_sales(piece, rules), "sales")
+        versions, displaced = _superseding(sales, change, DEBTS_TABLE, "customer_id", "owed")
+        debts = materialize(versions.withColumn("owed", owed).select(*_DEBT.names, "held"), "debts")
         bookings = (
             debts.selectExpr("stack(2, customer_id, 1, owed, held.customer_id, -1, -held.owed)")
             .toDF(*_BALANCE.names)
@@ -113,7 +134,7 @@ def track_balances(
         near = change.read_near(BALANCES_TABLE, bookings, "customer_id")
         touched = near.join(net, "customer_id", "left_semi")
         balances = materialize(_net_balances(touched.unionByName(net)), "balances")
-        change.upsert(DEBTS_TABLE, debts, "sale_key")
+        change.upsert(DEBTS_TABLE, debts, "sale_key", displacing=displaced)
         change.upsert(BALANCES_TABLE, balances, "customer_id", F.col("unpaid_invoices") == 0)
 
     return into_warehouse(raw, warehouse, BALANCES_TABLE, update)

@@ -143,11 +143,20 @@ class Change(Snapshot):
         """Replace several tables side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
-    def upsert(self, name: str, rows: DataFrame, key: str, remove: Column | None = None) -> None:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: str,
+        remove: Column | None = None,
+        displacing: DataFrame | None = None,
+    ) -> None:
         """Put the rows in place of all those with the same ``key``, a text or integer, never null.
 
         Where ``remove`` holds, a row only displaces the old ones. Just the files that the keys fall
-        into are rewritten. The rows are read several times, so pass a stored table.
+        into are rewritten. The rows are read several times, so pass a stored table. A caller that
+        knows which of the keys are stored gives them as ``displacing``, which saves a join of all
+        old rows with all new ones.
         """
         rows = self._conformed(name, rows)
         table, schema = self._table(name), self._schema(name)
@@ -157,7 +166,8 @@ class Change(Snapshot):
         touched = files_near(files, rows, key)
         kept = sorted(set(files) - set(touched))
 
-        old = self._scan([file.path for file in touched], schema).join(rows, key, "left_anti")
+        old = self._scan([file.path for file in touched], schema)
+        old = old.join(rows if displacing is None else displacing, key, "left_anti")
         new = rows if remove is None else rows.where(~remove.eqNullSafe(True))
         folder = self._new_folder(name)
         merged = old.unionByName(new, allowMissingColumns=True).select(schema.names)

@@ -1,7 +1,10 @@
 import os
+from collections import Counter
+from threading import Lock
 
+import pyarrow.dataset as ds
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tallyhouse.session import settings, start_session
 from tallyhouse.warehouse.store import Warehouse
@@ -29,6 +32,21 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch) -> Counter:
+    """How many values of each column are written to Parquet, in scratch tables too."""
+    values, lock, parquet = Counter(), Lock(), DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        parquet(writer, path, **options)
+        table = ds.dataset(path.removeprefix("file:"))
+        with lock:
+            values.update(dict.fromkeys(table.schema.names, table.count_rows()))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    return values
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""

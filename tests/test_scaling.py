@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
+from tallyhouse.operators.dimensions import with_product_id
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.operators.profiling import check_headers
@@ -61,6 +63,18 @@ def test_flattening_splits_the_hot_key_of_every_dimension(spark, many_tasks, exp
         assert explain(flat, "simple").count("skew=true") == 3
 
 
+@pytest.mark.parametrize(("room", "fits"), [(2**28, True), (2**20, False)])
+def test_facts_are_shuffled_only_for_a_dimension_without_room(
+    spark, explain, monkeypatch, room, fits
+):
+    monkeypatch.setattr(joins, "LARGEST_BROADCAST", room)
+    facts = spark.range(10**9).selectExpr(*(f"id AS {key}" for key in FOREIGN_KEYS))
+    products = spark.range(600_000).selectExpr("id AS product_id", "hex(id) AS item_description")
+    customers, days = (spark.range(9).toDF(key) for key in ("customer_id", "date_id"))
+    sales = with_product_id(Star(customers, products, days, facts).flatten(), products)
+    assert explain(sales, "simple").count("BroadcastHashJoin") == (4 if fits else 2)
+
+
 def test_one_line_csv_records_are_stored_once_and_never_shuffled(spark, explain, tmp_path):
     (tmp_path / "a.csv").write_text('qty\n"two\nlines"\n' + "1\n" * 20_000)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5k"}):

@@ -13,6 +13,7 @@ from tallyhouse.operators import integrity
 from tallyhouse.plans import streams
 from tallyhouse.plans.expected import expected_sql
 from tallyhouse.schemas import DIM_CUSTOMER, FACT_SALES, RAW_INVOICES
+from tallyhouse.session import settings
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.streaming import intake, invoices, metrics
 from tallyhouse.streaming.runner import catch_up, read_inbox, stateful_session
@@ -217,3 +218,23 @@ def test_each_arriving_csv_file_is_loaded_once(spark, warehouse, tmp_path):
     assert deliver(a='qty\n1\n"2\n') == [("a", "1")]
     assert deliver(b='total,qty\n9,"3\n4"\n') == deliver() == [("a", "1"), ("b", "3\n4")]
     assert tuples(warehouse.read(REJECTED_TABLE), "file_name", "record_text") == [("a", '"2')]
+
+
+@pytest.mark.parametrize(("threshold", "sales_written"), [("10m", 103), ("-1", 105)])
+def test_sales_are_stored_again_only_if_their_matches_cannot_be_broadcast(
+    spark, warehouse, tmp_path, written, threshold, sales_written
+):
+    inbox = f"{tmp_path}/inbox"
+
+    def deliver(versions):
+        rows = [{"row_id": row_id, "invoice_id": f"A-{n}"} for n, row_id in versions.items()]
+        frame(spark, RAW_INVOICES, rows).write.mode("append").save(inbox)
+        catch_up(invoices.load_star(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
+
+    first = {n: 100 + n for n in range(100)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        deliver(first)
+        deliver({1: 5, 2: 500, 100: 600})
+    latest = sorted((f"A-{n}", row_id) for n, row_id in (first | {2: 500, 100: 600}).items())
+    assert rows_of(warehouse.read("fact_sales"), "invoice_id", "row_id") == latest
+    assert written["issue_date"] == sales_written
