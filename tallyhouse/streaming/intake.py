@@ -10,6 +10,7 @@ from tallyhouse.etl import REJECTED_TABLE
 from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_fields
 from tallyhouse.operators.dedup import drop_copies
 from tallyhouse.operators.integrity import with_rejection_reasons
+from tallyhouse.operators.joins import broadcast_if_fits
 from tallyhouse.schemas import EXPORTED_ROWS, INVOICE_FIELDS
 from tallyhouse.sources.csv_folders import check_input
 from tallyhouse.sources.csv_records import read_lines
@@ -26,6 +27,10 @@ SEEN_TABLE = "seen_messages"
 
 MESSAGE_FIELDS = ("sent_at", *INVOICE_FIELDS)
 
+_DIGEST_BITS = 256
+# Zstandard halves hexadecimal digits, which Snappy leaves as they are.
+_FOR_DIGESTS = {"compression": "zstd"}
+
 
 def ingest_csv(inbox: str, warehouse: Warehouse) -> DataStreamWriter:
     """Append the records of each arriving CSV file to ``exported_rows`` or ``rejected_records``.
@@ -64,18 +69,30 @@ def drop_resends(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     A resend may come at any time, so no message is ever forgotten: ``seen_messages`` has its time
     and a digest. That table is sorted by time, and a piece reads only the files around its own.
+    It is compared with just the messages of its very times, which are usually few.
     """
 
     def append_unseen(change: Change, piece: DataFrame) -> None:
-        digest = F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), 256)
+        digest = F.sha2(F.to_json(F.struct(*INVOICE_FIELDS)), _DIGEST_BITS)
         key = F.concat_ws(" ", "sent_at", digest).alias("key")
-        messages = materialize(drop_copies(piece, MESSAGE_FIELDS).select("*", key), "messages")
-        change.create(SEEN_TABLE, messages.select("key").schema)
-        unseen = messages.join(change.read_near(SEEN_TABLE, messages, "key"), "key", "left_anti")
-        concurrently(
-            change.spark,
-            partial(change.append, MESSAGES_TABLE, unseen.drop("key")),
-            partial(change.upsert, SEEN_TABLE, messages.select("key"), "key"),
-        )
+        change.create(SEEN_TABLE, piece.select(key).schema)
+        unseen = drop_copies(piece, MESSAGE_FIELDS)
+        if change.was_written(SEEN_TABLE):
+            seen = broadcast_if_fits(_seen_at_same_times(change, piece))
+            unseen = unseen.select("*", key).join(seen, "key", "left_anti").drop("key")
+        appended = change.append(MESSAGES_TABLE, unseen)
+        keys = materialize(appended.select(key), "keys", **_FOR_DIGESTS)
+        change.upsert(SEEN_TABLE, keys, "key", displacing=keys.limit(0), **_FOR_DIGESTS)
 
     return into_warehouse(raw, warehouse, MESSAGES_TABLE, append_unseen)
+
+
+def _seen_at_same_times(change: Change, piece: DataFrame) -> DataFrame:
+    """The keys of the seen messages that were sent at one of the piece's times, as a table."""
+    # A key is its time and a space, or nothing for a null time, and then the digest.
+    start = F.concat_ws(" ", "sent_at", F.lit("")).alias("start")
+    times = materialize(piece.select("sent_at").distinct().select(start), "times")
+    near = change.read_starting_with(SEEN_TABLE, times.toDF("key"), "key")
+    start_of_key = F.left("key", F.length("key") - _DIGEST_BITS // 4)
+    same = near.join(broadcast_if_fits(times), start_of_key == F.col("start"), "left_semi")
+    return materialize(same, "seen", **_FOR_DIGESTS)

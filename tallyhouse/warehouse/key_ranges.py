@@ -55,12 +55,26 @@ def files_near(files: Sequence[RangedFile], rows: DataFrame, key: str) -> list[R
     ]
 
 
-def write_between(rows: DataFrame, key: str, kept: Sequence[RangedFile], folder: str) -> None:
+def files_with_prefixes(
+    files: Sequence[RangedFile], prefixes: DataFrame, key: str
+) -> list[RangedFile]:
+    """``files_near`` for all text keys that start with one of the prefixes."""
+    paths = set()
+    for (length,) in prefixes.select(F.length(key)).distinct().collect():
+        cut = sorted(file._replace(low=file.low[:length]) for file in files)
+        paths |= {f.path for f in files_near(cut, prefixes.where(F.length(key) == length), key)}
+    return [file for file in files if file.path in paths]
+
+
+def write_between(
+    rows: DataFrame, key: str, kept: Sequence[RangedFile], folder: str, **parquet_options: str
+) -> None:
     """Write rows in the order of their key, so that no new file spans one of the ``kept`` files."""
     # The hash lets the rows of one very frequent key go to several tasks.
     ranged = rows.repartitionByRange(key, F.xxhash64(*rows.columns))
     ordered = _placed(ranged, kept, key).sortWithinPartitions("after", key)
-    ordered.write.partitionBy("after").option("maxRecordsPerFile", FILE_ROWS).parquet(folder)
+    writer = ordered.write.partitionBy("after")
+    writer.options(maxRecordsPerFile=FILE_ROWS, **parquet_options).parquet(folder)
 
 
 def _placed(rows: DataFrame, files: Sequence[RangedFile], key: str) -> DataFrame:

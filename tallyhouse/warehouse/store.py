@@ -22,7 +22,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.schemas import STAR_TABLES
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.star import Star
-from tallyhouse.warehouse.key_ranges import RangedFile, describe_files, files_near, write_between
+from tallyhouse.warehouse.key_ranges import (
+    RangedFile,
+    describe_files,
+    files_near,
+    files_with_prefixes,
+    write_between,
+)
 from tallyhouse.workspace import for_each
 
 
@@ -73,6 +79,13 @@ class Snapshot:
         near = [file.path for file in files_near(self._ranged(name), rows, key)]
         return self._scan(self._appended(name) + near, self._schema(name))
 
+    def read_starting_with(self, name: str, prefixes: DataFrame, key: str) -> DataFrame:
+        """Like ``read_near``, for all rows whose text key starts with one of the given keys."""
+        if self._table(name)["key"] != key:
+            return self.read(name)
+        near = [file.path for file in files_with_prefixes(self._ranged(name), prefixes, key)]
+        return self._scan(self._appended(name) + near, self._schema(name))
+
     def star(self) -> Star:
         """The four star tables, all of this version."""
         return Star(*map(self.read, STAR_TABLES))
@@ -150,6 +163,7 @@ class Change(Snapshot):
         key: str,
         remove: Column | None = None,
         displacing: DataFrame | None = None,
+        **parquet_options: str,
     ) -> None:
         """Put the rows in place of all those with the same ``key``, a text or integer, never null.
 
@@ -171,7 +185,7 @@ class Change(Snapshot):
         new = rows if remove is None else rows.where(~remove.eqNullSafe(True))
         folder = self._new_folder(name)
         merged = old.unionByName(new, allowMissingColumns=True).select(schema.names)
-        write_between(merged, key, kept, f"{self.root}/{folder}")
+        write_between(merged, key, kept, f"{self.root}/{folder}", **parquet_options)
         table.update(series=[], files=sorted(kept + self._describe([folder], schema, key)), key=key)
 
     def _describe(self, paths: list[str], schema: StructType, key: str) -> list[RangedFile]:

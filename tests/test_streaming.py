@@ -238,3 +238,23 @@ def test_sales_are_stored_again_only_if_their_matches_cannot_be_broadcast(
     latest = sorted((f"A-{n}", row_id) for n, row_id in (first | {2: 500, 100: 600}).items())
     assert rows_of(warehouse.read("fact_sales"), "invoice_id", "row_id") == latest
     assert written["issue_date"] == sales_written
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_texts_are_written_once_even_if_the_messages_of_a_time_span_files(
+    spark, warehouse, tmp_path, monkeypatch, written, threshold
+):
+    inbox, noon = f"{tmp_path}/inbox", datetime.datetime(2026, 1, 1, 12)
+
+    def deliver(times, count):
+        rows = [(n, 1, time, f"A-{n}") for time in times for n in range(count)]
+        frame(spark, RAW_INVOICES, rows).write.mode("append").save(inbox)
+        catch_up(intake.drop_resends(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
+        return {row[2:] for row in rows}
+
+    monkeypatch.setattr(key_ranges, "FILE_ROWS", 4)
+    times = [noon, noon.replace(microsecond=500)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        sent = deliver([None, *times], 10) | deliver(times, 11) | deliver([None], 11)
+    passed = tuples(warehouse.read(intake.MESSAGES_TABLE), "sent_at", "invoice_id")
+    assert set(passed) == sent and len(passed) == written["remarks"] == 33
