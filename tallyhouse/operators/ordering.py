@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.search import with_place
+from tallyhouse.operators.joins import broadcast_if_fits
 from tallyhouse.workspace import materialize
 
 _SAMPLE_PER_SLICE = 50
@@ -40,6 +41,30 @@ def number_rows(
     return sliced.withColumn(name, F.col(name) + shift).drop("_slice")
 
 
+def take_out(numbered: DataFrame, name: str, numbers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a result of ``number_rows`` into the rows with the given numbers, and the others.
+
+    The others move up in their order, so that they leave no gaps. Nothing is sorted again: one
+    bit for each row says whether it is taken, and a row moves up by the bits set before its own.
+    """
+    block = F.shiftright(name, 6).alias("_block")
+    place = F.col(name).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    masks = (
+        numbers.select(block, bit.alias("_taken"))
+        .union(numbered.select(block, F.lit(0)))
+        .groupBy("_block")
+        .agg(F.bit_or("_taken").alias("_taken"))
+    )
+    counted = with_running(masks, [], ["_block"], sums={"_through": F.bit_count("_taken")})
+    blocks = broadcast_if_fits(materialize(counted, "blocks"))
+    marked = numbered.select("*", block).join(blocks, "_block")
+    is_taken = F.getbit("_taken", place) == 1
+    later = F.bit_count(F.call_function("shiftrightunsigned", F.col("_taken"), place))
+    others = marked.where(~is_taken).withColumn(name, F.col(name) - (F.col("_through") - later))
+    return marked.where(is_taken).drop(*blocks.columns), others.drop(*blocks.columns)
+
+
 def with_running(
     rows: DataFrame,
     group: Sequence[str],

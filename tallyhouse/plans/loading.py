@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dimensions import with_fact_defaults
+from tallyhouse.operators.joins import broadcast_if_fits
 from tallyhouse.plans._inputs import sales_to_load
 from tallyhouse.plans.cleaning import clean_sales
 from tallyhouse.plans.outputs import copied_warehouse, new_warehouse
@@ -53,10 +54,11 @@ def upsert_facts(spark: SparkSession, data_dir: str, output: str | None = None)
     warehouse = copied_warehouse(spark, data_dir, output)
     with warehouse.change() as change:
         inserted, updated = loader.upsert_sales(change, sales_to_load(spark, data_dir))
+    flags = broadcast_if_fits(updated.selectExpr("sale_id", "true AS is_updated"))
     outcome = F.when(_is_among(inserted), "inserted").when(F.col("is_updated"), "updated")
     return (
         warehouse.read("fact_sales")
-        .join(updated.selectExpr("sale_id", "true AS is_updated"), "sale_id", "left")
+        .join(flags, "sale_id", "left")
         .withColumn("outcome", outcome.otherwise("unchanged"))
         .select("sale_id", "invoice_id", *FACT_VALUES, "outcome")
     )

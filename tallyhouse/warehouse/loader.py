@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.integrity import with_rejection_reasons
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordering import number_rows
+from tallyhouse.operators.joins import broadcast_if_fits, lookup
+from tallyhouse.operators.ordering import number_rows, take_out
 from tallyhouse.schemas import DIMENSIONS, FACT_SALES, FACT_VALUES, STAR_TABLES
 from tallyhouse.star import Star
 from tallyhouse.warehouse.store import Change, Snapshot
@@ -142,19 +142,18 @@ def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
     numbered = number_sales(change, loadable(sales))
     extend_dimensions(change, numbered)
     stored = change.read("fact_sales")
+    restated, new = _split_loaded(numbered, stored)
     values = F.struct(*FACT_VALUES)
-    restatements = as_facts(change, numbered).select("invoice_id", values.alias("restated"))
+    restated = materialize(as_facts(change, restated).select("invoice_id", *FACT_VALUES), "facts")
+    restatements = broadcast_if_fits(restated).select("invoice_id", values.alias("restated"))
     updates = (
         stored.join(restatements, "invoice_id")
         .where(values != F.col("restated"))
         .select(*stored.drop(*FACT_VALUES).columns, "restated.*")
     )
-    new, updated = concurrently(
-        change.spark,
-        partial(_not_loaded, numbered, stored),
-        partial(materialize, updates, "updates"),
-    )
-    change.upsert("fact_sales", updated, "sale_id")
+    updated = materialize(updates, "updates")
+    displaced = broadcast_if_fits(updated.select("sale_id"))
+    change.upsert("fact_sales", updated, "sale_id", displacing=displaced)
     return Upserted(change.append("fact_sales", as_facts(change, new)), updated)
 
 
@@ -216,3 +215,10 @@ def _not_loaded(numbered: DataFrame, stored: DataFrame) -> DataFrame:
     """The sales whose invoice is not stored, numbered again so that they leave no gaps."""
     new = lookup(numbered, stored.select("invoice_id").distinct(), "invoice_id", "left_anti")
     return number_rows(new, ["sale_id"], "sale_id", dimensions.highest(stored, "sale_id"))
+
+
+def _split_loaded(numbered: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sales whose invoice is stored, and the others, numbered so that they leave no gaps."""
+    sent, invoices = numbered.select("invoice_id", "sale_id"), stored.select("invoice_id")
+    loaded = sent.join(invoices.distinct(), "invoice_id", "left_semi")
+    return take_out(numbered, "sale_id", loaded)

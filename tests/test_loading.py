@@ -83,6 +83,13 @@ def test_an_upsert_keeps_the_key_time_and_lineage_of_a_restated_fact(warehouse,
     assert all(facts.isEmpty() for facts in load(FEBRUARY, loader.upsert_sales))
 
 
+def test_an_upsert_stores_its_sales_only_once(load, written):
+    load(JANUARY)
+    written.clear()
+    load(FEBRUARY, loader.upsert_sales)
+    assert written["issue_date"] == len(FEBRUARY)
+
+
 def test_a_load_that_fails_at_the_facts_leaves_nothing(warehouse, load, monkeypatch):
     load(JANUARY)
     before, append = counts(warehouse), Change.append

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import number_rows, with_running
+from tallyhouse.operators.ordering import number_rows, take_out, with_running
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -72,3 +72,13 @@ def test_running_values_follow_times_a_microsecond_apart(entries, year):
     time = F.expr(f"timestamp_ntz'{year}-10-10' + moment * 7 * INTERVAL 1 MICROSECOND")
     running = with_running(entries, [], [time], sums={"line": F.lit(1)})
     assert rows_of(running, "moment", "line") == [(moment, moment + 1) for moment in range(600)]
+
+
+@pytest.mark.parametrize("after", [-300, 2**62])
+def test_rows_move_up_for_those_taken_out(entries, after):
+    numbered = number_rows(entries.select("moment"), ["moment"], "number", after)
+    chosen = {0, 599, *range(100, 260), *random.Random(6).sample(range(400), 150)}
+    taken, others = take_out(numbered, "number", numbered.where(F.col("moment").isin(chosen)))
+    assert rows_of(taken) == [(moment, after + 1 + moment) for moment in sorted(chosen)]
+    left = sorted(set(range(600)) - chosen)
+    assert rows_of(others, "number", "moment") == list(enumerate(left, after + 1))
