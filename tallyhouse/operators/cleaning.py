@@ -4,14 +4,15 @@ import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import amounts, dates
 from tallyhouse.functions.customers import UNKNOWN, id_from_name
 from tallyhouse.functions.status import DEFAULT_STATE, STATUS_WORDS, StatusWords, known_state
 from tallyhouse.functions.text import lower, null_if_in, quoted, strip, upper
-from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.operators.dedup import first_per_key, thin_frequent_keys
+from tallyhouse.operators.dimensions import invoice_order, unnumbered_row
 from tallyhouse.schemas import AMOUNT, INVOICE_FIELDS
 
 # Columns that say how a row arrived, not what was sold.
@@ -160,3 +161,24 @@ def clean_sales(
         invoices = last_versions(raw.where("invoice_id IS NOT NULL"), within)
         kept = invoices.union(first_copies(raw.where("invoice_id IS NULL"), rules, within))
     return clean_fields(kept.repartitionByRange(*ranged_by) if ranged_by else kept, rules, audit)
+
+
+def clean_sales_to_load(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, within: Sequence[str] = ()
+) -> DataFrame:
+    """``clean_sales`` for a caller that goes on to sort them by ``within`` and in load order.
+
+    One shuffle both brings the versions of an invoice together and serves that sort. The invoice
+    ids are read twice more for it, so pass a stored table.
+    """
+    ranges = [*within, *invoice_order()]
+    if rules.collapse_null_keys:
+        return clean_sales(raw, rules, within=within, ranged_by=ranges)
+    raw, key = add_absent_fields(raw), [*within, "invoice_id"]
+    versions = thin_frequent_keys(raw.where("invoice_id IS NOT NULL"), key, "row_id")
+    unnumbered = first_copies(raw.where("invoice_id IS NULL"), rules, within)
+    ranged = versions.union(unnumbered).repartitionByRange(*ranges)
+    sale = Window.partitionBy(*key, unnumbered_row())
+    place = F.row_number().over(sale.orderBy(F.desc("row_id")))
+    kept = ranged.withColumn("_place", place).where("_place = 1 OR invoice_id IS NULL")
+    return clean_fields(kept.drop("_place"), rules)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import quoted
 
+FREQUENT_KEY_ROWS = 10_000
+_SAMPLED_OF_FREQUENT = 10
+
 
 def first_per_key(
     rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]
@@ -21,6 +24,21 @@ def first_per_key(
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def thin_frequent_keys(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The rows, but of a very frequent non-null key only those with its highest ``order``.
+
+    A sample finds the keys with about ``FREQUENT_KEY_ROWS`` rows or more, of which there can be
+    only few. Every key keeps its last row, whatever the sample. Only keys are shuffled.
+    """
+    sample = rows.select(*key).sample(_SAMPLED_OF_FREQUENT / FREQUENT_KEY_ROWS, seed=0)
+    frequent = sample.groupBy(*key).count().where(F.col("count") >= _SAMPLED_OF_FREQUENT)
+    of_frequent = rows.join(F.broadcast(frequent), list(key), "left_semi")
+    last = of_frequent.groupBy(*key).agg(F.max(order).alias("_last"))
+    is_kept = F.isnull("_last") | (F.col(order) == F.col("_last"))
+    marked = rows.join(F.broadcast(last), list(key), "left")
+    return marked.where(is_kept).select(*map(quoted, rows.columns))
+
+
 def keep_last(rows: DataFrame, key: str = "invoice_id", order: str = "row_id") -> DataFrame:
     """The last row of each key, with ``versions``, the number of rows that had the key.
 

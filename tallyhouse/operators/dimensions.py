@@ -24,7 +24,17 @@ CALENDAR_END = datetime.date(2026, 12, 31)
 
 def load_order() -> list[Column]:
     """The order in which sales are loaded and exported: by invoice, nulls last, then arrival."""
-    return [F.asc_nulls_last("invoice_id"), F.asc("row_id")]
+    return [*invoice_order(), F.asc("row_id")]
+
+
+def invoice_order() -> list[Column]:
+    """The start of ``load_order``, in which only the versions of one invoice tie."""
+    return [F.asc_nulls_last("invoice_id"), F.asc(unnumbered_row())]
+
+
+def unnumbered_row() -> Column:
+    """What tells rows without an invoice id apart; null for all others."""
+    return F.when(F.isnull("invoice_id"), F.col("row_id"))
 
 
 def load_position() -> Column:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.cleaning import clean_fields, clean_sales
-from tallyhouse.operators.dimensions import load_order
+from tallyhouse.operators.cleaning import clean_fields, clean_sales_to_load
 from tallyhouse.reports import revenue
 from tallyhouse.sources.csv_folders import write_records
 from tallyhouse.sources.tables import read_table, read_tables
@@ -17,7 +16,7 @@ def cleaned_rows(spark: SparkSession, data_dir: str, *audit: str) -> DataFrame:
 
 def sales_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean sales, for a job that goes on to put them in load order."""
-    return clean_sales(read_table(spark, data_dir, "raw_invoices"), ranged_by=load_order())
+    return clean_sales_to_load(read_table(spark, data_dir, "raw_invoices"))
 
 
 def dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:

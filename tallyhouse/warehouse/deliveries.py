@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_sales
+from tallyhouse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_sales_to_load
 from tallyhouse.operators.dimensions import load_order
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.schemas import DIMENSIONS
@@ -48,7 +48,7 @@ def load_deliveries(
     start = warehouse.snapshot()
     pending = raw.where(~F.col("batch_no").isin(complete_deliveries(warehouse)))
     order = ["batch_no", *load_order()]
-    cleaned = clean_sales(pending, rules, within=["batch_no"], ranged_by=order)
+    cleaned = clean_sales_to_load(pending, rules, within=["batch_no"])
     after = loader.last_sale_id(start)
     sales = number_rows(loader.loadable(cleaned, "batch_no"), order, "sale_id", after)
     deliveries = sorted(sales.groupBy("batch_no").agg(F.min("sale_id"), F.max("sale_id")).collect())

@@ -7,15 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
-from tallyhouse.operators.dimensions import with_product_id
+from tallyhouse.operators.cleaning import clean_sales, clean_sales_to_load
+from tallyhouse.operators.dedup import thin_frequent_keys
+from tallyhouse.operators.dimensions import load_order, with_product_id
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running
 from tallyhouse.operators.profiling import check_headers
 from tallyhouse.plans import analysis, audits, cleaning, dimensions, identity, metrics
+from tallyhouse.plans._inputs import sales_to_load
 from tallyhouse.schemas import FOREIGN_KEYS
 from tallyhouse.session import settings
 from tallyhouse.sources.legacy_csv import read_exports
 from tallyhouse.star import Star
+from tallyhouse.warehouse.loader import loadable
+from tests.support import rows_of
 
 # Small thresholds make a small table behave like one that is too large to broadcast.
 LIKE_A_LARGE_JOIN = {
@@ -131,6 +136,23 @@ def test_versions_of_an_invoice_are_dropped_before_the_shuffle(spark, small_dir,
     assert explain(cleaning.clean_sales(spark, small_dir)).count("row_number(), 1, Partial") == 2
 
 
+def test_invoices_are_shuffled_once_on_their_way_into_load_order(spark, odd_dir, explain):
+    plan = explain(loadable(sales_to_load(spark, odd_dir)).orderBy(*load_order()), "simple")
+    assert plan.count("Exchange rangepartitioning") == 1
+    # The one window with a shuffle of its own compares the rows without an invoice id.
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*_w0", plan)) == 1
+
+
+def test_neither_a_hot_invoice_nor_unnumbered_rows_crowd_one_range(many_tasks, skewed):
+    invoice = "if(id % 3 = 1, NULL, string(key)) AS invoice_id"
+    raw = skewed.selectExpr("id AS row_id", invoice, "string(id) AS remarks")
+    hot = thin_frequent_keys(raw, ["invoice_id"], "row_id").where("invoice_id = '0'")
+    assert rows_of(hot, "row_id") == [(89_997,)]
+    sales = clean_sales_to_load(raw).select("row_id")
+    assert largest_share(sales) < 0.4
+    assert rows_of(sales) == rows_of(clean_sales(raw), "row_id")
+
+
 def test_only_the_needed_columns_are_read(spark, small_dir, explain):
     monthly = explain(metrics.sales_by_month(spark, small_dir))
     assert "struct<date_id:bigint,total:decimal(12,2)>" in monthly
