@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import dimensions
 from tallyhouse.operators.integrity import with_rejection_reasons
-from tallyhouse.operators.joins import broadcast_if_fits, lookup
+from tallyhouse.operators.joins import broadcast_if_fits
 from tallyhouse.operators.ordering import number_rows, take_out
 from tallyhouse.schemas import DIMENSIONS, FACT_SALES, FACT_VALUES, STAR_TABLES
 from tallyhouse.star import Star
@@ -118,7 +118,8 @@ def load_numbered(
     """``load_sales`` for the result of ``number_sales``, when the caller has other uses for it."""
     extend_dimensions(change, numbered)
     if skip_loaded:
-        numbered = _not_loaded(loadable(numbered, "sale_id", *lineage), change.read("fact_sales"))
+        sales = loadable(numbered, "sale_id", *lineage)
+        _, numbered = _split_loaded(sales, change.read("fact_sales"))
     return change.append("fact_sales", as_facts(change, numbered, lineage))
 
 
@@ -211,12 +212,6 @@ def _load_time(change: Change) -> Column:
     return F.lit(change.started_at.isoformat()).cast("timestamp_ntz")
 
 
-def _not_loaded(numbered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sales whose invoice is not stored, numbered again so that they leave no gaps."""
-    new = lookup(numbered, stored.select("invoice_id").distinct(), "invoice_id", "left_anti")
-    return number_rows(new, ["sale_id"], "sale_id", dimensions.highest(stored, "sale_id"))
-
-
 def _split_loaded(numbered: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sales whose invoice is stored, and the others, numbered so that they leave no gaps."""
     sent, invoices = numbered.select("invoice_id", "sale_id"), stored.select("invoice_id")

@@ -73,6 +73,14 @@ def test_loading_twice_doubles_the_facts_unless_loaded_invoices_are_skipped(ware
     assert rows_of(load(JANUARY, skip_loaded=True), "sale_id", "invoice_id") == [(7, None)]
 
 
+def test_skipping_loaded_invoices_stores_the_sales_only_once(load, written):
+    load(FEBRUARY)
+    written.clear()
+    appended = load(JANUARY, skip_loaded=True)
+    assert rows_of(appended, "sale_id", "invoice_id") == [(3, "R-10"), (4, None)]
+    assert written["issue_date"] == len(JANUARY)
+
+
 def test_an_upsert_keeps_the_key_time_and_lineage_of_a_restated_fact(warehouse, load):
     kept = ["sale_id", "created_at", "batch_no"]
     before = rows_of(load(JANUARY, lineage=["batch_no"]), *kept)
