@@ -98,14 +98,17 @@ def load_star(
     def load(change: Change, piece: DataFrame) -> None:
         loader.create_star_tables(change)
         change.create("fact_sales", _VERSION)
-        after = change.marks.get(SALE_ID_MARK, 0)
-        sales = number_rows(_keyed_sales(piece, rules), [], "sale_id", after)
-        change.marks[SALE_ID_MARK] = after + sales.count()
+        sales = number_rows(_keyed_sales(piece, rules), [], "sale_id")
         sales, displaced = _superseding(sales, change, "fact_sales", "sale_id", "created_at")
         loader.extend_dimensions(change, sales)
-        sales = sales.withColumn("sale_id", F.coalesce("held.sale_id", "sale_id"))
+        # Keys are dealt only now, so that an outdated version uses none up.
+        after = change.marks.get(SALE_ID_MARK, 0)
+        sales = sales.withColumn("sale_id", F.col("held.sale_id"))
         facts = loader.as_facts(change, sales, _VERSION.names, F.col("held.created_at"))
-        change.upsert("fact_sales", materialize(facts, "facts"), "sale_key", displacing=displaced)
+        facts = number_rows(facts, [], "free_id", after)
+        change.marks[SALE_ID_MARK] = after + facts.count()
+        facts = facts.withColumn("sale_id", F.coalesce("sale_id", "free_id")).drop("free_id")
+        change.upsert("fact_sales", facts, "sale_key", displacing=displaced)
 
     return into_warehouse(raw, warehouse, "fact_sales", load)
 

@@ -238,6 +238,7 @@ def test_sales_are_stored_again_only_if_their_matches_cannot_be_broadcast(
     latest = sorted((f"A-{n}", row_id) for n, row_id in (first | {2: 500, 100: 600}).items())
     assert rows_of(warehouse.read("fact_sales"), "invoice_id", "row_id") == latest
     assert written["issue_date"] == sales_written
+    assert warehouse.snapshot().marks[invoices.SALE_ID_MARK] == 102
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
