@@ -7,7 +7,7 @@ files that its invoices fall into. As ids run in series, these are mostly the sa
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -59,26 +59,35 @@ def _keyed_sales(piece: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def _superseding(
     sales: DataFrame, change: Change, table: str, *columns: str
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, bool]:
     """The written sales that are new or displace a row of the table, and the keys of those rows.
 
     The displaced row's ``columns`` are given as ``held``. Versions are matched by key and number
     alone, and whole sales are shuffled only if the matches are too many to broadcast.
+
+    The flag tells whether an invoice came late, in a version no newer than the stored one. Only
+    then are shuffled sales written again, for a caller that must read them several times.
+    Otherwise, all that was left out are exact copies of stored sales.
     """
     held = F.struct(*columns).alias("held")
     near = change.read_near(table, sales, "sale_key").select(*_VERSION.names, *columns)
     if not change.was_written(table):
-        return sales.join(near.select("sale_key", held), "sale_key", "left"), near
+        return sales.join(near.select("sale_key", held), "sale_key", "left"), near, False
 
     sent = sales.selectExpr("sale_key", "row_id AS sent", "invoice_id IS NULL AS first_wins")
     wins = F.expr("if(first_wins, sent < row_id, sent > row_id)").alias("wins")
-    matches = join_by_hash(near, sent, "sale_key", "inner").select("sale_key", wins, *columns)
-    matches = materialize(matches, "matches")
+    late = F.expr("count_if(NOT first_wins AND (sent > row_id) IS NOT TRUE)").alias("late")
+    counted = Observation()
+    matches = join_by_hash(near, sent, "sale_key", "inner").observe(counted, late)
+    matches = materialize(matches.select("sale_key", wins, *columns), "matches")
+    any_late = counted.get["late"] > 0
     if are_few := fits_broadcast(matches):
         matches = F.broadcast(matches)
     matched = sales.join(matches.select("sale_key", "wins", held), "sale_key", "left")
     current = matched.where("held IS NULL OR wins").drop("wins")
-    return current if are_few else materialize(current, "current"), matches.where("wins")
+    if any_late and not are_few:
+        current = materialize(current, "current")
+    return current, matches.where("wins"), any_late
 
 
 def load_star(
@@ -98,15 +107,19 @@ def load_star(
     def load(change: Change, piece: DataFrame) -> None:
         loader.create_star_tables(change)
         change.create("fact_sales", _VERSION)
-        sales = number_rows(_keyed_sales(piece, rules), [], "sale_id")
-        sales, displaced = _superseding(sales, change, "fact_sales", "sale_id", "created_at")
-        loader.extend_dimensions(change, sales)
+        # The dimensions only need an order of the sales, so these numbers may have gaps.
+        sent = _keyed_sales(piece, rules).withColumn("sale_id", F.monotonically_increasing_id())
+        sent = materialize(sent, "sales")
+        sales, displaced, late = _superseding(sent, change, "fact_sales", "sale_id", "created_at")
+        # A copy of a stored sale brings nothing that the dimensions lack, but a late version might.
+        loader.extend_dimensions(change, sales if late else sent)
         # Keys are dealt only now, so that an outdated version uses none up.
         after = change.marks.get(SALE_ID_MARK, 0)
         sales = sales.withColumn("sale_id", F.col("held.sale_id"))
         facts = loader.as_facts(change, sales, _VERSION.names, F.col("held.created_at"))
-        facts = number_rows(facts, [], "free_id", after)
-        change.marks[SALE_ID_MARK] = after + facts.count()
+        dealt = Observation()
+        facts = number_rows(facts.observe(dealt, F.count("*").alias("keys")), [], "free_id", after)
+        change.marks[SALE_ID_MARK] = after + dealt.get["keys"]
         facts = facts.withColumn("sale_id", F.coalesce("sale_id", "free_id")).drop("free_id")
         change.upsert("fact_sales", facts, "sale_key", displacing=displaced)
 
@@ -126,7 +139,7 @@ def track_balances(
         change.create(BALANCES_TABLE, _BALANCE)
         owed = F.when(F.col("status") != "paid", F.coalesce("total", F.lit(0)))
         sales = materialize(_keyed_sales(piece, rules), "sales")
-        versions, displaced = _superseding(sales, change, DEBTS_TABLE, "customer_id", "owed")
+        versions, displaced, _ = _superseding(sales, change, DEBTS_TABLE, "customer_id", "owed")
         debts = materialize(versions.withColumn("owed", owed).select(*_DEBT.names, "held"), "debts")
         bookings = (
             debts.selectExpr("stack(2, customer_id, 1, owed, held.customer_id, -1, -held.owed)")

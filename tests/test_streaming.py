@@ -241,6 +241,40 @@ def test_sales_are_stored_again_only_if_their_matches_cannot_be_broadcast(
     assert warehouse.snapshot().marks[invoices.SALE_ID_MARK] == 102
 
 
+@pytest.fixture(params=["10m", "-1"])
+def stream_in(request, spark, warehouse, tmp_path):
+    """Load a piece of rows into the star, with and without broadcasts."""
+    inbox = f"{tmp_path}/inbox"
+    columns = ["row_id", "invoice_id", "customer_id", "item_description", "issue_date"]
+
+    def deliver(*rows):
+        piece = frame(spark, RAW_INVOICES, [dict(zip(columns, row)) for row in rows])
+        piece.write.mode("append").save(inbox)
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+            catch_up(invoices.load_star(read_inbox(spark, inbox, RAW_INVOICES), warehouse))
+
+    return deliver
+
+
+def test_sales_without_a_late_version_are_stored_once(warehouse, stream_in, written):
+    stream_in((1, "A-1", "K1", "Rope"), (2, None, "K2", "Nail"), (3,))
+    stream_in((4, "A-1", "K3", "Glue"), (5, None, "K2", "Nail"), (6,), (7, "A-2"), (7, "A-2"))
+    facts = rows_of(warehouse.star().flatten(), "row_id", "item_description")
+    assert facts == [(2, "Nail"), (3, None), (4, "Glue"), (7, None)]
+    assert integrity.orphan_keys(warehouse.star()).isEmpty()
+    assert warehouse.snapshot().marks[invoices.SALE_ID_MARK] == 5
+    assert written["issue_date"] == 7
+
+
+def test_late_versions_and_empty_pieces_add_no_dimension_row_or_key(warehouse, stream_in):
+    stream_in((9, "A-1", "K1", "Rope", "2026-01-02"))
+    before = [rows_of(table) for table in warehouse.star()]
+    stream_in((5, "A-1", "K2", "Nail", "2026-01-01"))
+    stream_in()
+    assert [rows_of(table) for table in warehouse.star()] == before
+    assert warehouse.snapshot().marks[invoices.SALE_ID_MARK] == 1
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_texts_are_written_once_even_if_the_messages_of_a_time_span_files(
     spark, warehouse, tmp_path, monkeypatch, written, threshold
