Narrow down where a name can differ before hashing its characters

Symptom: For ten times the customers, similar_customer_names shuffled 76 times as much (0.7 and 55.9 MB) and took 0.6 and 6.3 CPU seconds.
Evidence: Every name with a half in common with another got a signature for each character, and ever more names share a half by chance. Signature rows grew from 103,176 to 1,596,010, for 203 and 2,142 pairs.
Fix: Cut the other half into four parts and make signatures only where all the rest matches another name. The shared hashes are stored first, so that Spark picks the join by their true size. customer_master_matching uses the same search; its cost was not measured.
Effect: at 1 GB of input CPU 270 -> 200 s, shuffle 1.07 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 306 -> 106 MB; at 6 GB of input CPU 860 -> 439 s, shuffle 8.59 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.62 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 340 -> 273 MB; with hot keys, at 1 GB of input CPU 278 -> 205 s, shuffle 1.07 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 306 -> 106 MB.

@@ -9,6 +9,8 @@ from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.workspace import materialize
 
+_PARTS_PER_HALF = 4
+
 
 def clusters_by_shared_name(customers: DataFrame) -> DataFrame:
     """Each cleaned ``customer_id`` with the lowest id that chains of shared names lead to.
@@ -30,39 +32,73 @@ def clusters_by_shared_name(customers: DataFrame) -> DataFrame:
     return lookup(members, sizes, "cluster_id").fillna(1, "cluster_size")
 
 
+def _sharing_the_rest(spans: DataFrame, column: str) -> DataFrame:
+    """The spans around which another text reads the same. The input is read twice.
+
+    A span is where an edit may lie: after the first ``_head`` characters of a text and before its
+    last ``_tail``, in a pair whose shorter text has ``_shorter`` characters.
+    """
+    around = F.left(column, "_head"), F.right(column, "_tail")
+    keyed = spans.withColumn("_around", F.xxhash64("_shorter", "_head", *around))
+    repeated = keyed.groupBy("_around").count().where("count > 1").select("_around")
+    # Given their true size, Spark can broadcast few hashes without shuffling the texts first.
+    return lookup(keyed, materialize(repeated, "shared"), "_around", "left_semi").drop("_around")
+
+
+def _cut(spans: DataFrame, parts: int) -> DataFrame:
+    """Each span as that many spans of about equal width."""
+    width, part = F.col("_shorter") - F.col("_head") - F.col("_tail"), F.col("_part")
+    start, end = (F.col("_head") + F.floor(width * n / parts) for n in (part, part + 1))
+    return (
+        spans.withColumn("_part", F.explode(F.lit(list(range(parts))).cast("array<long>")))
+        .withColumns({"_head": start.cast("int"), "_tail": F.col("_shorter") - end.cast("int")})
+        .drop("_part")
+    )
+
+
 def _sharing_a_half(texts: DataFrame, column: str) -> DataFrame:
-    """The texts that may be one edit from another, since that leaves half of the shorter intact."""
-    text, size = F.col(column), F.length(column)
-    halves = [
-        F.xxhash64(shorter, F.lit(side), cut(text, F.floor((shorter + side) / 2).cast("int")))
-        for shorter in (size, size - 1)
-        for side, cut in enumerate((F.left, F.right))
-    ]
-    keyed = texts.withColumn("_half", F.explode(F.array(*halves)))
-    shared = keyed.groupBy("_half").count().where("count > 1")
-    return lookup(keyed, shared, "_half", "left_semi").drop("_half").distinct()
+    """The halves of texts that may hold an edit, since that leaves half of the shorter intact."""
+    size = F.length(column)
+    as_either = texts.withColumn("_shorter", F.explode(F.array(size, size - 1)))
+    wholes = as_either.withColumns({"_head": F.lit(0), "_tail": F.lit(0)})
+    return _sharing_the_rest(_cut(wholes, 2), column)
+
+
+def _with_edit_span(texts: DataFrame, column: str) -> DataFrame:
+    """The texts that may be one edit from another, each with one span that holds all such edits.
+
+    The more texts there are, the larger the share that has a half in common by chance, such as a
+    trade or a legal form. So those halves are cut again, and all but one part must match.
+    """
+    halves = materialize(_sharing_a_half(texts, column), "halves")
+    parts = _sharing_the_rest(_cut(halves, _PARTS_PER_HALF), column)
+    return parts.groupBy(*texts.columns).agg(*(F.min(end).alias(end) for end in ("_head", "_tail")))
 
 
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
     """The pairs of rows, as structs ``a`` and ``b``, whose unique texts are one edit apart.
 
-    Each text that may have a partner yields a signature per character: a hash of the text without
-    it, and its place. Two texts with the same signature differ by a replacement. A text that
-    equals another's remainder differs from it by an insertion. So whatever the joins bring
-    together is a true pair, but for hash collisions, which a last check removes. Only hashes are
-    shuffled once per character, never the texts. The input is read twice.
+    A text yields a signature for each character at which it may differ from a partner: a hash of
+    the text without it, and its place. Two texts with the same signature differ by a replacement.
+    A text that equals another's remainder differs from it by an insertion. So whatever the joins
+    bring together is a true pair, but for hash collisions, which a last check removes. Only hashes
+    are shuffled once per character, never the texts. The input is read twice.
     """
     text = F.col(column)
-    rows = materialize(_sharing_a_half(texts, column), "texts").select(
-        F.unhex(F.md5(text)).alias("id"), text, F.struct(*texts.columns).alias("row")
+    rows = materialize(_with_edit_span(texts, column), "texts").select(
+        F.unhex(F.md5(text)).alias("id"),
+        text,
+        F.struct(*texts.columns).alias("row"),
+        (F.col("_head") + 1).alias("_first"),
+        (F.length(text) - F.col("_tail")).alias("_last"),
     )
     # With four bytes for every character, cutting one out takes no search.
     fixed_width = F.encode(text, "UTF-32")
     remainder = F.overlay("encoded", F.lit(b""), F.col("place") * 4 - 3, 4)
     signatures = (
-        rows.where(text != "")
-        .select("id", fixed_width.alias("encoded"), F.length(text).alias("size"))
-        .select("id", "encoded", F.explode(F.sequence(F.lit(1), "size")).alias("place"))
+        rows.where((text != "") & (F.col("_first") <= F.col("_last")))
+        .select("id", fixed_width.alias("encoded"), "_first", "_last")
+        .select("id", "encoded", F.explode(F.sequence("_first", "_last")).alias("place"))
         .select("id", "place", F.xxhash64(remainder).alias("rest"))
     )
     replaced = signatures.alias("one").join(signatures.alias("another"), ["rest", "place"])

@@ -1,11 +1,12 @@
 import itertools
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import workspace
 from tallyhouse.operators.graphs import connected_components, follow_links
-from tallyhouse.operators.identity import one_edit_pairs
+from tallyhouse.operators.identity import one_edit_pairs, similar_names
 from tallyhouse.sources.filesystem import Folder
 from tests.support import frame, in_order, rows_of
 
@@ -68,3 +69,32 @@ def test_one_edit_pairs_equal_those_found_by_comparing_all(spark):
     pairs = one_edit_pairs(frame(spark, "text string", zip(texts)), "text")
     expected = [pair for pair in itertools.combinations(sorted(texts), 2) if one_apart(*pair)]
     assert rows_of(pairs.selectExpr("a.text AS a", "b.text AS b")) == expected
+
+
+def test_a_lone_edit_is_found_at_every_place_of_every_length(spark):
+    letters, expected = map(chr, itertools.count(0x4E00)), []
+    for size in range(20):
+        for place, replaced in [(size, 0), *itertools.product(range(size), [0, 1])]:
+            # No two pairs share a letter, so none is found thanks to another.
+            text = "".join(itertools.islice(letters, size))
+            edited = text[:place] + next(letters) + text[place + replaced :]
+            expected.append((min(text, edited), max(text, edited)))
+    texts = sorted(itertools.chain(*expected))
+    expected += itertools.combinations([text for text in texts if len(text) <= 1], 2)
+    pairs = one_edit_pairs(frame(spark, "text string", zip(texts)), "text")
+    assert rows_of(pairs.selectExpr("a.text AS a", "b.text AS b")) == sorted(set(expected))
+
+
+def test_texts_that_only_share_a_half_get_no_signatures(spark):
+    rng = random.Random(3)
+    texts = ["hardware and tools " + "".join(rng.choices("abcdefgh", k=16)) for _ in range(300)]
+    pairs = one_edit_pairs(frame(spark, "text string", zip([*texts, texts[0] + "s"])), "text")
+    assert rows_of(pairs.selectExpr("a.text AS a", "b.text AS b")) == [(texts[0], texts[0] + "s")]
+    assert sum(pq.read_metadata(file).num_rows for file in pairs.inputFiles()) == 2
+
+
+def test_similar_names_count_repeats_and_leave_out_missing_names(spark):
+    names = [None, "", " ", "unknown", "unknowns", "a", "b", " Acme", "acme", "acme", "acne"]
+    customers = frame(spark, "customer_name string", zip(names))
+    assert rows_of(similar_names(customers)) == [("a", "b", 1, 1), ("acme", "acne", 3, 1)]
+    assert rows_of(similar_names(customers.limit(0))) == []
