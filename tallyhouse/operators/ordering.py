@@ -10,7 +10,7 @@ either the slices are written out, or the bounds become constants of the plan.
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.search import with_place
@@ -46,22 +46,33 @@ def take_out(numbered: DataFrame, name: str, numbers: DataFrame) -> tuple[DataFr
 
     The others move up in their order, so that they leave no gaps. Nothing is sorted again: one
     bit for each row says whether it is taken, and a row moves up by the bits set before its own.
+    Bits are kept only from the first to the last taken row, so making them reads no other rows.
     """
     block = F.shiftright(name, 6).alias("_block")
     place = F.col(name).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    extent = Observation()
+    ends = F.min("_block").alias("first"), F.max("_block").alias("last")
+    size = F.sum(F.bit_count("_taken")).alias("rows")
+    taken = numbers.groupBy(block).agg(F.bit_or(bit).alias("_taken"))
+    taken = materialize(taken.observe(extent, *ends, size), "taken")
+    first_block, last_block, n_taken = (extent.get[key] for key in ("first", "last", "rows"))
+    if not n_taken:
+        return numbered.limit(0), numbered
+
     masks = (
-        numbers.select(block, bit.alias("_taken"))
-        .union(numbered.select(block, F.lit(0)))
+        taken.union(numbered.sparkSession.range(first_block, last_block + 1).select("id", F.lit(0)))
         .groupBy("_block")
         .agg(F.bit_or("_taken").alias("_taken"))
     )
     counted = with_running(masks, [], ["_block"], sums={"_through": F.bit_count("_taken")})
     blocks = broadcast_if_fits(materialize(counted, "blocks"))
-    marked = numbered.select("*", block).join(blocks, "_block")
-    is_taken = F.getbit("_taken", place) == 1
+    marked = numbered.select("*", block).join(blocks, "_block", "left")
+    is_taken = F.isnotnull("_taken") & (F.getbit("_taken", place) == 1)
     later = F.bit_count(F.call_function("shiftrightunsigned", F.col("_taken"), place))
-    others = marked.where(~is_taken).withColumn(name, F.col(name) - (F.col("_through") - later))
+    all_or_none = F.when(F.col("_block") > last_block, n_taken).otherwise(0)
+    taken_before = F.coalesce(F.col("_through") - later, all_or_none)
+    others = marked.where(~is_taken).withColumn(name, F.col(name) - taken_before)
     return marked.where(is_taken).drop(*blocks.columns), others.drop(*blocks.columns)
 
 

@@ -18,9 +18,9 @@ from tallyhouse.warehouse import deliveries, loader
 log = logging.getLogger(__name__)
 
 
-def _is_among(appended: DataFrame) -> Column:
-    """Whether a fact is one of those appended last, which have the highest keys."""
-    return F.coalesce(F.col("sale_id") >= appended.agg(F.min("sale_id")).scalar(), F.lit(False))
+def _is_among(keys_from: Column | int) -> Column:
+    """Whether a fact is one of those appended last, which have the keys from the given one on."""
+    return F.coalesce(F.col("sale_id") >= keys_from, F.lit(False))
 
 
 def load_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def load_star_incremental(
     warehouse = copied_warehouse(spark, data_dir, output)
     with warehouse.change() as change:
         appended = loader.load_sales(change, sales_to_load(spark, data_dir))
-    is_new = _is_among(appended).alias("is_new")
+    is_new = _is_among(keys_from=appended.agg(F.min("sale_id")).scalar()).alias("is_new")
     return warehouse.star().flatten().select(*LABELLED_SALE, is_new)
 
 
@@ -53,9 +53,11 @@ def upsert_facts(spark: SparkSession, data_dir: str, output: str | None = None)
     """Merge the clean sales into the stored facts, and return each fact with its outcome."""
     warehouse = copied_warehouse(spark, data_dir, output)
     with warehouse.change() as change:
-        inserted, updated = loader.upsert_sales(change, sales_to_load(spark, data_dir))
+        change.list_by_key("fact_sales", "sale_id")
+        is_inserted = _is_among(keys_from=loader.last_sale_id(change) + 1)
+        _, updated = loader.upsert_sales(change, sales_to_load(spark, data_dir))
     flags = broadcast_if_fits(updated.selectExpr("sale_id", "true AS is_updated"))
-    outcome = F.when(_is_among(inserted), "inserted").when(F.col("is_updated"), "updated")
+    outcome = F.when(is_inserted, "inserted").when(F.col("is_updated"), "updated")
     return (
         warehouse.read("fact_sales")
         .join(flags, "sale_id", "left")

@@ -44,7 +44,8 @@ def import_tables(change: Change, tables: dict[str, DataFrame]) -> None:
 
 def last_sale_id(snapshot: Snapshot) -> int:
     """The key after which new facts are numbered."""
-    return _last_key(snapshot, "fact_sales", "sale_id")
+    listed = snapshot.highest_listed("fact_sales", "sale_id")
+    return _last_key(snapshot, "fact_sales", "sale_id") if listed is None else listed
 
 
 def new_rows(snapshot: Snapshot, dimension: str, sales: DataFrame, position: Column) -> DataFrame:
@@ -140,6 +141,9 @@ def upsert_sales(change: Change, sales: DataFrame) -> Upserted:
 
     A restated fact keeps its ``sale_id`` and ``created_at``. Files without one are not rewritten.
     """
+    create_star_tables(change)
+    # The rewrite needs the files' key ranges anyway, and they also tell where new keys start.
+    change.list_by_key("fact_sales", "sale_id")
     numbered = number_sales(change, loadable(sales))
     extend_dimensions(change, numbered)
     stored = change.read("fact_sales")

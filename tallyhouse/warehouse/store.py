@@ -61,6 +61,12 @@ class Snapshot:
         """Whether the table may have rows. It takes no job to tell."""
         return self.has(name) and bool(self._table(name)["series"] or self._table(name)["files"])
 
+    def highest_listed(self, name: str, key: str) -> str | int | None:
+        """The table's highest key, if all its files are listed by that key. It takes no job."""
+        if not self.has(name) or self._table(name)["key"] != key or self._appended(name):
+            return None
+        return max((file.high for file in self._ranged(name)), default=None)
+
     def size(self, name: str) -> int:
         """The bytes that the table takes."""
         return sum(Folder(self.spark, f"{self.root}/{path}").size() for path in self.paths(name))
@@ -156,6 +162,15 @@ class Change(Snapshot):
         """Replace several tables side by side."""
         return for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
+    def list_by_key(self, name: str, key: str) -> list[RangedFile]:
+        """List each of the table's files with its range of keys, reading those that lack one."""
+        table = self._table(name)
+        known = self._ranged(name) if table["key"] == key else []
+        unknown = self._appended(name) if known else self.paths(name)
+        files = sorted(known + self._describe(unknown, self._schema(name), key))
+        table.update(series=[], files=files, key=key)
+        return files
+
     def upsert(
         self,
         name: str,
@@ -174,9 +189,7 @@ class Change(Snapshot):
         """
         rows = self._conformed(name, rows)
         table, schema = self._table(name), self._schema(name)
-        known = self._ranged(name) if table["key"] == key else []
-        unknown = self._appended(name) if known else self.paths(name)
-        files = sorted(known + self._describe(unknown, schema, key))
+        files = self.list_by_key(name, key)
         touched = files_near(files, rows, key)
         kept = sorted(set(files) - set(touched))
 

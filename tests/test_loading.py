@@ -2,7 +2,7 @@ import datetime
 
 import pytest
 
-from tallyhouse.operators import integrity
+from tallyhouse.operators import dimensions, integrity
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.plans import loading
 from tallyhouse.schemas import STAR_TABLES
@@ -98,6 +98,29 @@ def test_an_upsert_stores_its_sales_only_once(load, written):
     assert written["issue_date"] == len(FEBRUARY)
 
 
+def test_an_upsert_scans_no_facts_to_find_where_new_keys_start(spark, odd_dir, monkeypatch, capsys):
+    highest, searched = dimensions.highest, []
+
+    def watched_highest(table, key):
+        searched.append(key)
+        return highest(table, key)
+
+    monkeypatch.setattr(dimensions, "highest", watched_highest)
+    loading.upsert_facts(spark, odd_dir).explain()
+    assert "sale_id" not in searched and "Subquery" not in capsys.readouterr().out
+
+
+def test_keys_continue_through_upserts_and_loads_of_odd_rows(warehouse, load):
+    load([*JANUARY, *JANUARY], loader.upsert_sales)
+    load(JANUARY)
+    assert rows_of(load([(6,)]), "sale_id") == [(7,)]
+    assert all(facts.isEmpty() for facts in load([], loader.upsert_sales))
+    inserted, updated = load([*FEBRUARY, (6,)], loader.upsert_sales)
+    assert rows_of(inserted, "sale_id", "invoice_id") == [(8, "R-11"), (9, None)]
+    assert rows_of(updated, "sale_id", "status") == [(2, "paid"), (5, "paid")]
+    assert rows_of(warehouse.read("fact_sales"), "sale_id") == list(zip(range(1, 10)))
+
+
 def test_a_load_that_fails_at_the_facts_leaves_nothing(warehouse, load, monkeypatch):
     load(JANUARY)
     before, append = counts(warehouse), Change.append

@@ -82,3 +82,14 @@ def test_rows_move_up_for_those_taken_out(entries, after):
     assert rows_of(taken) == [(moment, after + 1 + moment) for moment in sorted(chosen)]
     left = sorted(set(range(600)) - chosen)
     assert rows_of(others, "number", "moment") == list(enumerate(left, after + 1))
+
+
+@pytest.mark.parametrize("chosen", [[], [130, 130, 131, 400]])
+def test_taking_out_reads_no_rows_until_a_part_is_used(spark, chosen):
+    numbered = spark.range(600).selectExpr("id AS number", "id AS moment")
+    numbers = frame(spark, "number long", zip(chosen))
+    take_out(numbered.where("assert_true(number < 0, 'rows were read') IS NULL"), "number", numbers)
+
+    taken, others = take_out(numbered, "number", numbers)
+    assert rows_of(taken, "moment") == sorted(zip(set(chosen)))
+    assert rows_of(others) == list(enumerate(sorted(set(range(600)) - set(chosen))))
